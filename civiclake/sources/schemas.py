@@ -125,7 +125,61 @@ SCHEMAS: dict[str, StructType] = {
         _text("id_evento", "sigla", "data_chegada", "data_inicio", "data_fim", "descricao", "status", "created_at")
         + DATE_TEXT
     ),
+    "satellite_water_feed": StructType(_text("horario", "latitude", "longitude", "tpw") + YM_DATE_HOUR),
+    "satellite_infrared_feed": StructType(_text("horario", "latitude", "longitude", "cmi") + YM_DATE_HOUR),
     "rain_station_registry": StructType(_text(*REGISTRY_COLUMNS)),
+    "network2_station_registry": StructType(_text("id_estacao", "estacao", "latitude", "longitude")),
+    "siren_station_registry": StructType(_text("id_estacao", "estacao", "latitude", "longitude")),
+    "state_rain_station_registry": StructType(
+        _text(
+            "id_estacao",
+            "estacao",
+            "tipo_estacao",
+            "regiao_hidrografica",
+            "bacia",
+            "latitude",
+            "longitude",
+            "altitude",
+            "data_implantacao",
+        )
+    ),
+    "state_river_station_registry": StructType(
+        _text(
+            "id_estacao",
+            "estacao",
+            "tipo_estacao",
+            "reservatorio_monitorado",
+            "regiao_hidrografica",
+            "bacia",
+            "latitude",
+            "longitude",
+            "altitude",
+            "data_implantacao",
+        )
+    ),
+    "synoptic_station_registry": StructType(
+        _text(
+            "id_estacao",
+            "estacao",
+            "latitude",
+            "longitude",
+            "situacao",
+            "tipo_estacao",
+            "entidade_responsavel",
+            "data_inicio_operacao",
+            "data_fim_operacao",
+            "data_atualizacao",
+        )
+    ),
+    "airfield_station_registry": StructType(
+        _text("id_estacao", "estacao", "latitude", "longitude", "altitude", "data_atualizacao")
+    ),
+    "wind_band_table": StructType(
+        _text("intensidade_vento", "velocidade_minima", "velocidade_maxima", "data_atualizacao")
+    ),
+    "camera_registry": StructType(
+        _text("id_camera", "endereco_camera", "latitude", "longitude", "posicao_camera")
+    ),
     "procedure_catalog": StructType(_text("id_pop", "pop_titulo")),
     "procedure_agency": StructType(_text("id_pop", "sigla", "orgao", "acao")),
 }

@@ -20,7 +20,7 @@ simply run again and gives the same table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,41 +96,52 @@ def _month_dir(data: str, month: dt.date | None) -> str:
     return f"{data}/{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month.isoformat()}"
 
 
-def upsert_monthly(
+def rewrite_months(
     batch: DataFrame,
     path: str,
-    key: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
     date_col: str = "data_particao",
+    key: str | None = None,
     key_fixes_month: bool = True,
 ) -> None:
-    """Upserts ``batch`` into the monthly table at ``path`` by ``key``.
+    """Merges ``batch`` into the monthly table at ``path``, one month set at a time.
 
-    ``key_fixes_month`` says that a key always lands in the same month (the
-    key contains the reading date), so only the batch's months are read and
-    rewritten. Otherwise the months holding the batch's keys are rewritten
-    too, so a row whose date moved leaves no copy behind.
+    ``merge(old, new)`` receives the stored rows of the affected months and
+    the staged batch (both with the ``month`` column) and returns the rows
+    those months should hold. The affected months are the batch's months,
+    plus, when ``key_fixes_month`` is false, the months currently holding the
+    batch's ``key`` values, so a row whose date moved leaves no copy behind.
     """
     spark = batch.sparkSession
     data = f"{path}/data"
-    staging = scratch_path(spark, "upsert")
+    staging = scratch_path(spark, "merge")
     # Stage the batch once: every later step reads these files, not the feed.
-    with_month(batch, date_col).write.mode("overwrite").partitionBy(MONTH).parquet(f"{staging}/batch")
-    staged = spark.read.option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
+    monthly = with_month(batch, date_col)
+    monthly.write.mode("overwrite").partitionBy(MONTH).parquet(f"{staging}/batch")
+    # An explicit schema lets an empty batch (no files written) read back as empty.
+    staged = spark.read.schema(monthly.schema).option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
     existing = read_monthly(spark, path, keep_month=True)
     if existing is None:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(data)
+        if staged.isEmpty():
+            _remove_own(spark, staging)
+            return
+        first = merge(staged.where(F.lit(False)), staged)
+        first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(data)
         _remove_own(spark, staging)
         return
     # Months are a small, bounded set (one per calendar month), safe to collect.
     affected = {r[0] for r in staged.select(MONTH).distinct().collect()}
-    if not key_fixes_month:
+    if not key_fixes_month and key is not None:
         holders = existing.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
         affected |= {r[0] for r in holders.select(MONTH).distinct().collect()}
     affected_list = sorted(affected, key=lambda m: (m is None, m or dt.date.min))
     old = existing.where(_month_filter(affected_list))
-    merged = keyed_upsert(old, staged.select(*old.columns), key)
+    merged = merge(old, staged.select(*old.columns))
+    if not affected_list:
+        _remove_own(spark, staging)
+        return
     merged.write.mode("overwrite").partitionBy(MONTH).parquet(f"{staging}/merged")
-    result = spark.read.option("basePath", f"{staging}/merged").parquet(f"{staging}/merged")
+    result = spark.read.schema(merged.schema).option("basePath", f"{staging}/merged").parquet(f"{staging}/merged")
     written = {r[0] for r in result.select(MONTH).distinct().collect()}
     result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(data)
     empty = spark.createDataFrame([], StructType([f for f in result.schema.fields if f.name != MONTH]))
@@ -140,6 +151,30 @@ def upsert_monthly(
     _remove_own(spark, staging)
 
 
+def upsert_monthly(
+    batch: DataFrame,
+    path: str,
+    key: str,
+    date_col: str = "data_particao",
+    key_fixes_month: bool = True,
+) -> None:
+    """Upserts ``batch`` into the monthly table at ``path`` by ``key``.
+
+    ``key_fixes_month`` says that a key always lands in the same month (the
+    key contains the reading date), so only the batch's months are read and
+    rewritten. Otherwise the months holding the batch's keys are rewritten
+    too.
+    """
+    rewrite_months(
+        batch,
+        path,
+        lambda old, new: keyed_upsert(old, new, key),
+        date_col=date_col,
+        key=key,
+        key_fixes_month=key_fixes_month,
+    )
+
+
 CURSOR_SCHEMA = StructType([StructField("cursor", TimestampNTZType())])
 
 
