@@ -42,9 +42,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str, allow_nan: bool = True) -> Column:
-    """Plain decimal text as a double; NaN text as NaN when allowed; else NULL."""
+    """Plain decimal text as a double; NaN text as NaN when allowed; else NULL.
+
+    ``-0`` gives ``0.0``: adding zero folds the signed zero, so equal values
+    look alike whether or not a later step de-duplicates them.
+    """
     c = _col(c)
-    parsed = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    parsed = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double") + F.lit(0.0))
     if allow_nan:
         parsed = parsed.when(c.rlike(NAN_PATTERN), F.lit(float("nan")))
     return parsed

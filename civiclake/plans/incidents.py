@@ -171,7 +171,7 @@ _INSTANT = (
     "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}') "
     "THEN TRY_CAST({c} AS TIMESTAMPTZ) END"
 )
-_DBL = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) END"
+_DBL = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) END"
 
 INCIDENT_VERSIONS_SQL = f"""
 SELECT DISTINCT id_evento, pop, bairro, {_INSTANT.format(c="data_inicio")} AS data_inicio,

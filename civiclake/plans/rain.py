@@ -138,7 +138,7 @@ def rain_5min_since_cursor_componentwise(
 
 
 # DuckDB reference SQL over the raw feeds, used by the tests.
-_DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
+_DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
 
 
 def _sql_masked(c: str) -> str:

@@ -202,7 +202,7 @@ _DT = (
     "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') "
     "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_CAST({c} AS DATE) AS TIMESTAMP) END"
 )
-_DBL = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) END"
+_DBL = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) END"
 
 CITY_GAUGES_SQL = f"""
 SELECT DISTINCT id_estacao, estacao, {", ".join(_DBL.format(c=c) + " AS " + c for c in ("latitude", "longitude", "cota", "x", "y"))},

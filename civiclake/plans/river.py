@@ -49,7 +49,7 @@ SELECT DISTINCT
   id_estacao,
   CASE WHEN regexp_full_match(data_medicao, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
        THEN try_strptime(data_medicao, '%Y-%m-%d %H:%M:%S') END AS data_medicao,
-  CASE WHEN regexp_full_match(altura_agua, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(altura_agua AS DOUBLE)
+  CASE WHEN regexp_full_match(altura_agua, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(altura_agua AS DOUBLE) + 0.0)
        WHEN lower(altura_agua) = 'nan' THEN 'NaN'::DOUBLE END AS altura_agua,
   CAST(CASE WHEN regexp_full_match(data_medicao, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
        THEN try_strptime(data_medicao, '%Y-%m-%d %H:%M:%S') END AS DATE) AS data_particao

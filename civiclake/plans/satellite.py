@@ -100,9 +100,9 @@ def satellite_duplicate_scans(spark: SparkSession, root: str) -> DataFrame:
 
 _GRID_SELECT = """
   CAST(data_particao AS VARCHAR) || '_' || horario || '_' || latitude || '_' || longitude AS primary_key,
-  CASE WHEN regexp_full_match(longitude, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(longitude AS DOUBLE) END AS longitude,
-  CASE WHEN regexp_full_match(latitude, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(latitude AS DOUBLE) END AS latitude,
-  CASE WHEN regexp_full_match(rrqpe, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(rrqpe AS DOUBLE)
+  CASE WHEN regexp_full_match(longitude, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(longitude AS DOUBLE) + 0.0) END AS longitude,
+  CASE WHEN regexp_full_match(latitude, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(latitude AS DOUBLE) + 0.0) END AS latitude,
+  CASE WHEN regexp_full_match(rrqpe, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(rrqpe AS DOUBLE) + 0.0)
        WHEN lower(rrqpe) = 'nan' THEN 'NaN'::DOUBLE END AS rrqpe,
   CASE WHEN regexp_full_match(horario, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN horario END AS horario,
   data_particao
@@ -120,9 +120,9 @@ SATELLITE_SINCE_CURSOR_COMPONENTWISE_SQL = (
 SATELLITE_RAIN_RATE_HOURLY_SQL = """
 SELECT
   CAST(data_particao AS VARCHAR) || '_' || CAST(hora AS VARCHAR) || ':00:00' || '_' || latitude || '_' || longitude AS primary_key,
-  CASE WHEN regexp_full_match(longitude, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(longitude AS DOUBLE) END AS longitude,
-  CASE WHEN regexp_full_match(latitude, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(latitude AS DOUBLE) END AS latitude,
-  CASE WHEN regexp_full_match(rrqpe, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(rrqpe AS DOUBLE)
+  CASE WHEN regexp_full_match(longitude, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(longitude AS DOUBLE) + 0.0) END AS longitude,
+  CASE WHEN regexp_full_match(latitude, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(latitude AS DOUBLE) + 0.0) END AS latitude,
+  CASE WHEN regexp_full_match(rrqpe, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST(rrqpe AS DOUBLE) + 0.0)
        WHEN lower(rrqpe) = 'nan' THEN 'NaN'::DOUBLE END AS rrqpe,
   lpad(CAST(hora AS VARCHAR), 2, '0') || ':00:00' AS horario,
   data_particao

@@ -135,7 +135,7 @@ def weather_synoptic_backfill(spark: SparkSession, root: str, run_date: dt.date
 
 
 # DuckDB reference SQL over the raw feed, used by the tests.
-_DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
+_DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
 _RND = "CASE WHEN isnan({d}) THEN NULL ELSE CAST(round({d}) AS BIGINT) END"
 _TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 _DATE10 = "CASE WHEN regexp_full_match(substr({c}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
