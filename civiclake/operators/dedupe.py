@@ -32,16 +32,38 @@ def collapse_min(df: DataFrame, keys: Sequence[str], measures: Iterable[str]) ->
 
 
 def latest_per_key(
-    df: DataFrame, key: str, order_by: str, columns: Sequence[str] | None = None
+    df: DataFrame, key: str | Sequence[str], order_by: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Keeps, per ``key``, a row with the greatest ``order_by`` value.
 
-    ``order_by`` is compared as given (text stays text). Ties on it are broken
-    by the remaining columns, so the winner is the same under any
-    partitioning and exact repeats count once. Implemented as ``max`` over a
-    struct whose first field is ``order_by``: an aggregation with a partial
-    step, not a window sort of each key's whole history.
+    ``key`` is one column or several. ``order_by`` is compared as given
+    (text stays text). Ties on it are broken by the remaining columns, so the
+    winner is the same under any partitioning and exact repeats count once.
+    Implemented as ``max`` over a struct whose first field is ``order_by``:
+    an aggregation with a partial step, not a window sort of each key's
+    whole history.
     """
-    rest = [c for c in (columns or df.columns) if c not in (key, order_by)]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in (columns or df.columns) if c not in (*keys, order_by)]
     best = F.max(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in [order_by, *rest]])
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_by, *rest]])
+
+
+def collapse_min_of_latest(df: DataFrame, keys: Sequence[str], latest: str, measures: Iterable[str]) -> DataFrame:
+    """Per key, each measure's minimum over only the rows with the greatest ``latest``.
+
+    Same NULL and NaN rules as ``collapse_min``. One aggregation: for each
+    measure the maximum of ``(latest, measure is not NULL, -measure)`` picks
+    the newest rows first, then a non-NULL value, then the smallest value
+    (NaN, the greatest double, wins when present). The result carries
+    ``latest`` as well.
+    """
+    measures = list(measures)
+    aggs = [
+        F.max(F.struct(F.col(latest).alias("t"), F.col(m).isNotNull().alias("known"), (-F.col(m)).alias("neg"))).alias(
+            f"_{i}"
+        )
+        for i, m in enumerate(measures)
+    ]
+    reduced = df.groupBy(*keys).agg(F.max(latest).alias(latest), *aggs)
+    return reduced.select(*keys, latest, *[(-F.col(f"_{i}.neg")).alias(m) for i, m in enumerate(measures)])

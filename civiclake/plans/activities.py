@@ -99,29 +99,57 @@ def activities_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     (incident, agency, description). A key keeps the row from the last run
     it won; a winner whose key is NULL never matches and is inserted once
     per run it wins. Computed in one pass: each version is expanded to the
-    31 runs whose window holds it (a fixed factor, not pairs of rows), the
-    winner of every (incident, run) is an aggregation with a partial step,
-    and each key keeps its latest winning run.
+    31 runs whose window holds it (a fixed factor, not pairs of rows) after
+    first keeping only each incident's newest version per day; the winner of
+    every (incident, run) is an aggregation with a partial step, and each key
+    keeps its latest winning run.
     """
     use_utc(spark)
     feed = read_feed(spark, root, "agency_activity_feed").select(*ACTIVITY_COLUMNS)
     day = F.col("data_particao").try_cast("date")
-    # Run T's window holds the versions dated T-30..T, so each version is
-    # ranked in runs dp..dp+30; all of them lie inside the replayed range.
-    runs = feed.where(day.isNotNull()).withColumn("_run", F.explode(F.sequence(day, F.date_add(day, 30))))
-    rest = [c for c in ACTIVITY_COLUMNS if c not in ("id_evento", "created_at")]
-    winners = (
-        runs.groupBy("id_evento", "_run")
-        .agg(F.max(F.struct("created_at", *rest)).alias("w"))
-        .select("id_evento", "_run", *[F.col(f"w.{c}").alias(c) for c in ["created_at", *rest]])
-    )
+    # Runs rank whole days, so only each incident's newest version per day
+    # can ever win: reduce to those first (a partial aggregation), then
+    # expand each to the runs dp..dp+30 whose window holds it.
+    per_day = latest_per_key(feed.where(day.isNotNull()).withColumn("_day", day), ["id_evento", "_day"], "created_at")
+    runs = per_day.withColumn("_run", F.explode(F.sequence(F.col("_day"), F.date_add(F.col("_day"), 30)))).drop("_day")
+    winners = latest_per_key(runs, ["id_evento", "_run"], "created_at", ["id_evento", "_run", *ACTIVITY_COLUMNS])
     typed = type_activity(winners, unaccent=True, extra=("_run",))
     keyed = typed.where(F.col("primary_key").isNotNull())
     cols = [c for c in typed.columns if c not in ("primary_key", "_run")]
-    latest = (
-        keyed.groupBy("primary_key")
-        .agg(F.max(F.struct("_run", *cols)).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in cols], "primary_key")
-    )
+    latest = latest_per_key(keyed, "primary_key", "_run", ["primary_key", "_run", *cols]).select(*cols, "primary_key")
     unkeyed = typed.where(F.col("primary_key").isNull()).drop("_run")
     return latest.unionByName(unkeyed)
+
+
+# DuckDB reference SQL over the raw feed, used by the tests. Ties on
+# created_at are broken on the remaining raw columns, newest first and NULL
+# lowest: the same total order ``latest_per_key`` uses.
+_INSTANT = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+    "THEN TRY_CAST({c} || '+00:00' AS TIMESTAMPTZ) "
+    "WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}') "
+    "THEN TRY_CAST({c} AS TIMESTAMPTZ) END"
+)
+_TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in ACTIVITY_COLUMNS if c not in ("id_evento", "created_at"))
+
+
+def _newest_activity_sql(unaccent: bool, where: str = "", rank: bool = False) -> str:
+    text = "strip_accents({c}) AS {c}" if unaccent else "{c}"
+    return f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY created_at DESC, {_TIEBREAK}) AS rn
+  FROM agency_activity_feed {where}
+)
+SELECT id_evento, sigla, {_INSTANT.format(c="data_chegada")} AS data_chegada,
+  {_INSTANT.format(c="data_inicio")} AS data_inicio, {_INSTANT.format(c="data_fim")} AS data_fim,
+  {text.format(c="descricao")}, {text.format(c="status")}, TRY_CAST(data_particao AS DATE) AS data_particao,
+  id_evento || '_' || sigla || '_' || descricao AS primary_key{", CAST(rn AS BIGINT) AS last_update" if rank else ""}
+FROM ranked WHERE rn = 1
+"""
+
+
+ACTIVITIES_CURRENT_SQL = _newest_activity_sql(unaccent=True)
+ACTIVITIES_VERBATIM_SQL = _newest_activity_sql(unaccent=False, rank=True)
+ACTIVITIES_LAST_30_DAYS_SQL = _newest_activity_sql(
+    unaccent=True, where="WHERE data_particao BETWEEN '2024-03-01' AND '2024-03-31'"
+)

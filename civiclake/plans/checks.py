@@ -84,3 +84,43 @@ def weather_key_checks(spark: SparkSession, root: str) -> DataFrame:
 def weather_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Street weather keys held by two or more stored rows, with ``n``."""
     return duplicate_keys(weather.weather_street(spark, root), "primary_key")
+
+
+# DuckDB reference SQL over the raw feeds, used by the tests.
+def _checks_sql(table: str, body: str, checks: list[Check]) -> str:
+    parts = []
+    for c in checks:
+        if c.kind == "unique":
+            failures = (
+                f"(SELECT count(*) FROM (SELECT {c.column} FROM t WHERE {c.column} IS NOT NULL "
+                f"GROUP BY {c.column} HAVING count(*) > 1))"
+            )
+        else:
+            failures = f"(SELECT count(*) FROM t WHERE {c.column} IS NULL)"
+        parts.append(f"SELECT '{table}' AS table_name, '{c.name}' AS check_name, '{c.severity}' AS severity, {failures} AS failures")
+    return f"(WITH t AS ({body}) " + " UNION ALL ".join(parts) + ")"
+
+
+def _declared(table: str) -> list[Check]:
+    return [c for c in DECLARED_CHECKS if c.table == table]
+
+
+RAIN_KEY_CHECKS_SQL = " UNION ALL ".join(
+    _checks_sql(t, sql, _declared(t))
+    for t, sql in [
+        ("rain_15min", rain.CLEANED_RAIN_15MIN_SQL),
+        ("rain_5min", rain.CLEANED_RAIN_5MIN_SQL),
+        ("rain_network2", rain.CLEANED_RAIN_NETWORK2_SQL),
+    ]
+)
+WEATHER_KEY_CHECKS_SQL = " UNION ALL ".join(
+    _checks_sql(t, sql, _declared(t))
+    for t, sql in [
+        ("weather_street", weather.CLEANED_WEATHER_STREET_SQL),
+        ("weather_synoptic", weather.CLEANED_WEATHER_SYNOPTIC_SQL),
+    ]
+)
+WEATHER_DUPLICATE_KEYS_SQL = f"""
+SELECT primary_key, count(*) AS n FROM ({weather.CLEANED_WEATHER_STREET_SQL})
+WHERE primary_key IS NOT NULL GROUP BY primary_key HAVING count(*) > 1
+"""

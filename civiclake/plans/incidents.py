@@ -140,16 +140,18 @@ def incidents_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     it to the month of its new date. The last run that sees an incident is
     the one 30 days after its latest partition date, and that run sees only
     the versions dated on that latest date. The replayed table is therefore
-    computed in one pass: per incident, keep the versions of its latest
-    partition date, then the newest of those. ``civiclake.plans.replay``
-    runs the day-by-day job itself and tests check the two agree.
+    computed in one pass: per incident, the newest version among those of
+    its latest partition date, which is one aggregation keyed by incident
+    and ordered by (date, ``created_at`` text). Versions whose date does not
+    parse are never loaded by a daily run. ``civiclake.plans.replay`` runs
+    the day-by-day job itself and tests check the two agree.
     """
     use_utc(spark)
-    feed = read_feed(spark, root, "incident_feed").select(*INCIDENT_COLUMNS)
-    day = F.col("data_particao").try_cast("date")
-    latest_day = feed.groupBy("id_evento").agg(F.max(day).alias("_latest"))
-    on_latest = feed.join(latest_day, "id_evento").where(day == F.col("_latest")).drop("_latest")
-    return clean_incidents_current(on_latest)
+    feed = read_feed(spark, root, "incident_feed")
+    rest = [c for c in INCIDENT_COLUMNS if c not in ("id_evento", "created_at")]
+    dated = feed.select("id_evento", F.col("data_particao").try_cast("date").alias("_day"), "created_at", *rest)
+    newest = latest_per_key(dated.where(F.col("_day").isNotNull()), "id_evento", "_day")
+    return type_incident(newest)
 
 
 def incidents_local_start(spark: SparkSession, root: str, zone: str = "America/Sao_Paulo") -> DataFrame:
@@ -193,3 +195,34 @@ SELECT id_evento, data_inicio,
   CAST(timezone('America/Sao_Paulo', data_inicio) AS DATE) AS data_local
 FROM s WHERE data_inicio IS NOT NULL
 """
+
+# Ties on the ordering text are broken on the remaining raw columns, newest
+# first, NULL lowest: the same total order ``latest_per_key`` uses.
+_INCIDENT_TIEBREAK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in INCIDENT_COLUMNS if c not in ("id_evento", "created_at")
+)
+_INCIDENT_TYPED = f"""
+  CAST(TRY_CAST(round({_DBL.format(c="id_pop")}) AS BIGINT) AS VARCHAR) AS id_pop, id_evento, bairro,
+  {_INSTANT.format(c="data_inicio")} AS data_inicio, {_INSTANT.format(c="data_fim")} AS data_fim, prazo, descricao,
+  gravidade, {_DBL.format(c="latitude")} AS latitude, {_DBL.format(c="longitude")} AS longitude, status, tipo,
+  TRY_CAST(data_particao AS DATE) AS data_particao
+"""
+
+
+def _newest_incident_sql(where: str = "", order: str = "created_at DESC") -> str:
+    return f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_evento ORDER BY {order}, {_INCIDENT_TIEBREAK}) AS rn
+  FROM incident_feed {where}
+)
+SELECT {_INCIDENT_TYPED} FROM ranked WHERE rn = 1
+"""
+
+
+INCIDENTS_CURRENT_SQL = _newest_incident_sql()
+INCIDENTS_LAST_30_DAYS_SQL = _newest_incident_sql(
+    "WHERE TRY_CAST(data_particao AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"
+)
+INCIDENTS_DAILY_REPLAY_SQL = _newest_incident_sql(
+    "WHERE TRY_CAST(data_particao AS DATE) IS NOT NULL", "TRY_CAST(data_particao AS DATE) DESC, created_at DESC"
+)

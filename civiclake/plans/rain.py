@@ -49,7 +49,11 @@ def clean_rain_15min(feed: DataFrame) -> DataFrame:
     Columns: primary_key, id_estacao, the five accumulations, horario,
     data_particao.
     """
-    reduced = _collapse(feed, strip_id_suffix("id_estacao"), RAIN_15MIN_MEASURES)
+    return finish_rain_15min(_collapse(feed, strip_id_suffix("id_estacao"), RAIN_15MIN_MEASURES))
+
+
+def finish_rain_15min(reduced: DataFrame) -> DataFrame:
+    """Output columns of the 15-minute table from one reduced row per station and raw time."""
     reading = parse_local_datetime("data_medicao")
     return reduced.select(
         concat_key("id_estacao", "data_medicao").alias("primary_key"),
@@ -138,7 +142,14 @@ def rain_5min_since_cursor_componentwise(
 
 
 # DuckDB reference SQL over the raw feeds, used by the tests.
-_DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
+_DEC = (
+    "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) "
+    "WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
+)
+_READING = (
+    "CASE WHEN regexp_full_match(data_medicao, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(data_medicao, '%Y-%m-%d %H:%M:%S') END"
+)
 
 
 def _sql_masked(c: str) -> str:
@@ -150,66 +161,79 @@ def _sql_min(c: str) -> str:
     return f"CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE ELSE min({c}) END AS {c}"
 
 
-CLEANED_RAIN_15MIN_SQL = f"""
-WITH parsed AS (
-  SELECT regexp_replace(id_estacao, '\\.0$', '') AS id_estacao, data_medicao,
-         {", ".join(_sql_masked(m) for m in RAIN_15MIN_MEASURES)}
-  FROM rain_gauge_feed
-), reduced AS (
-  SELECT id_estacao, data_medicao, {", ".join(_sql_min(m) for m in RAIN_15MIN_MEASURES)}
-  FROM parsed GROUP BY id_estacao, data_medicao
-), timed AS (
-  SELECT *, CASE WHEN regexp_full_match(data_medicao, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                 THEN try_strptime(data_medicao, '%Y-%m-%d %H:%M:%S') END AS ts
-  FROM reduced
-)
-SELECT id_estacao || '_' || data_medicao AS primary_key, id_estacao, {", ".join(RAIN_15MIN_MEASURES)},
-       strftime(ts, '%H:%M:%S') AS horario, CAST(ts AS DATE) AS data_particao
-FROM timed
-"""
+def reduced_rain_sql(
+    feed: str,
+    measures: list[str],
+    strip_ids: bool,
+    columns: str,
+    where: str = "",
+    latest: str | None = None,
+) -> str:
+    """Reference SQL of a rain job over ``feed``.
 
-CLEANED_RAIN_5MIN_SQL = f"""
+    ``columns`` is the final select list over the reduced rows (``ts`` is the
+    parsed reading time); ``latest`` keeps, per group, only the rows with its
+    greatest value before reducing.
+    """
+    station = "regexp_replace(id_estacao, '\\.0$', '')" if strip_ids else "id_estacao"
+    rank = f", {latest} AS _latest" if latest else ""
+    keep = "WHERE _latest = _top" if latest else ""
+    return f"""
 WITH parsed AS (
-  SELECT regexp_replace(id_estacao, '\\.0$', '') AS id_estacao, data_medicao,
-         {", ".join(_sql_masked(m) for m in RAIN_5MIN_MEASURES)}
-  FROM rain_fast_feed
+  SELECT {station} AS id_estacao, data_medicao{rank}, {", ".join(_sql_masked(m) for m in measures)}
+  FROM {feed} {where}
+), kept AS (
+  SELECT *{", max(_latest) OVER (PARTITION BY id_estacao, data_medicao) AS _top" if latest else ""} FROM parsed
 ), reduced AS (
-  SELECT id_estacao, data_medicao, {", ".join(_sql_min(m) for m in RAIN_5MIN_MEASURES)}
-  FROM parsed GROUP BY id_estacao, data_medicao
+  SELECT id_estacao, data_medicao, {", ".join(_sql_min(m) for m in measures)}
+  FROM kept {keep} GROUP BY id_estacao, data_medicao
 ), timed AS (
-  SELECT *, CASE WHEN regexp_full_match(data_medicao, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                 THEN try_strptime(data_medicao, '%Y-%m-%d %H:%M:%S') END AS ts
-  FROM reduced
+  SELECT *, {_READING} AS ts FROM reduced
 )
-SELECT id_estacao, ts AS data_medicao, {", ".join(RAIN_5MIN_MEASURES)}, CAST(ts AS DATE) AS data_particao,
-       id_estacao || '_' || data_medicao AS primary_key
-FROM timed
+SELECT {columns} FROM timed
 """
 
-CLEANED_RAIN_NETWORK2_SQL = f"""
-WITH parsed AS (
-  SELECT id_estacao, data_medicao, {", ".join(_sql_masked(m) for m in RAIN_NETWORK2_MEASURES)}
-  FROM rain_network2_feed
-), reduced AS (
-  SELECT id_estacao, data_medicao, {", ".join(_sql_min(m) for m in RAIN_NETWORK2_MEASURES)}
-  FROM parsed GROUP BY id_estacao, data_medicao
-), timed AS (
-  SELECT *, CASE WHEN regexp_full_match(data_medicao, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                 THEN try_strptime(data_medicao, '%Y-%m-%d %H:%M:%S') END AS ts
-  FROM reduced
+
+_COLUMNS_15MIN = (
+    f"id_estacao || '_' || data_medicao AS primary_key, id_estacao, {', '.join(RAIN_15MIN_MEASURES)}, "
+    "strftime(ts, '%H:%M:%S') AS horario, CAST(ts AS DATE) AS data_particao"
 )
-SELECT id_estacao, ts AS data_medicao, {", ".join(RAIN_NETWORK2_MEASURES)}, CAST(ts AS DATE) AS data_particao,
-       id_estacao || '_' || data_medicao AS primary_key
-FROM timed
-"""
 
-RAIN_SINCE_CURSOR_SQL = CLEANED_RAIN_15MIN_SQL.replace(
-    "FROM rain_gauge_feed", "FROM rain_gauge_feed WHERE make_date(ano, mes, dia) >= DATE '2024-03-31'"
+
+def timed_rain_columns(measures: list[str]) -> str:
+    return (
+        f"id_estacao, ts AS data_medicao, {', '.join(measures)}, CAST(ts AS DATE) AS data_particao, "
+        "id_estacao || '_' || data_medicao AS primary_key"
+    )
+
+
+def _rain_15min_sql(where: str = "", latest: str | None = None, keyed: bool = False) -> str:
+    sql = reduced_rain_sql("rain_gauge_feed", RAIN_15MIN_MEASURES, True, _COLUMNS_15MIN, where, latest)
+    return f"SELECT * FROM ({sql}) WHERE primary_key IS NOT NULL" if keyed else sql
+
+
+def _rain_5min_sql(where: str = "") -> str:
+    return reduced_rain_sql("rain_fast_feed", RAIN_5MIN_MEASURES, True, timed_rain_columns(RAIN_5MIN_MEASURES), where)
+
+
+CLEANED_RAIN_15MIN_SQL = _rain_15min_sql()
+CLEANED_RAIN_5MIN_SQL = _rain_5min_sql()
+CLEANED_RAIN_NETWORK2_SQL = reduced_rain_sql(
+    "rain_network2_feed", RAIN_NETWORK2_MEASURES, False, timed_rain_columns(RAIN_NETWORK2_MEASURES)
 )
-RAIN_SINCE_CURSOR_COMPONENTWISE_SQL = CLEANED_RAIN_15MIN_SQL.replace(
-    "FROM rain_gauge_feed", "FROM rain_gauge_feed WHERE ano >= 2024 AND mes >= 3 AND dia >= 31"
+RAIN_SINCE_CURSOR_SQL = _rain_15min_sql("WHERE make_date(ano, mes, dia) >= DATE '2024-03-31'")
+RAIN_SINCE_CURSOR_COMPONENTWISE_SQL = _rain_15min_sql("WHERE ano >= 2024 AND mes >= 3 AND dia >= 31")
+RAIN_5MIN_SINCE_CURSOR_COMPONENTWISE_SQL = _rain_5min_sql(
+    "WHERE ano_particao >= '2024' AND mes_particao >= '3' AND data_particao >= '2024-03-31'"
 )
-RAIN_5MIN_SINCE_CURSOR_COMPONENTWISE_SQL = CLEANED_RAIN_5MIN_SQL.replace(
-    "FROM rain_fast_feed",
-    "FROM rain_fast_feed WHERE ano_particao >= '2024' AND mes_particao >= '3' AND data_particao >= '2024-03-31'",
+# Daily replay: each key ends with the transform of its rows of its latest delivery day.
+RAIN_DAILY_REPLAY_SQL = _rain_15min_sql(latest="make_date(ano, mes, dia)", keyed=True)
+# Rerun after a stop at cursor 2024-03-31: keys delivered again from the cursor on take
+# only those rows; the others keep the first load's rows.
+RAIN_RERUN_AFTER_STOP_SQL = _rain_15min_sql(
+    latest="CAST(make_date(ano, mes, dia) >= DATE '2024-03-31' AS INTEGER)", keyed=True
 )
+RAIN_MONTHLY_LAYOUT_SQL = f"""
+SELECT CAST(date_trunc('month', data_particao) AS DATE) AS month, count(*) AS rows
+FROM ({CLEANED_RAIN_15MIN_SQL}) GROUP BY 1
+"""

@@ -14,13 +14,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from civiclake.functions.columns import strip_id_suffix
+from civiclake.functions.columns import mask_negative, parse_decimal, strip_id_suffix
+from civiclake.operators.dedupe import collapse_min_of_latest
 from civiclake.plans import rain
 from civiclake.plans.jobs import JOBS, CuratedJob, RunResult, read_table, run_job, table_path
 from civiclake.session import scratch_path, use_utc
 from civiclake.sources.scan import read_feed
+from civiclake.sources.schemas import RAIN_15MIN_MEASURES
 from civiclake.sources.store import MONTH, monthly_write, read_monthly, save_cursor
 
 
@@ -62,18 +63,22 @@ def rain_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     day) and replaces each key it holds. The last run to touch a key is the
     day after its latest delivery, which sees only that day's rows of the
     key, so the final row of a key is the transform of its rows delivered on
-    its latest delivery date. Computed in one pass: a window on the
-    (station, reading time) group marks each group's latest delivery, and the
-    reduction that follows reuses the same partitioning, so there is one
-    shuffle. ``replay_daily`` runs the schedule day by day and tests check
-    that both agree.
+    its latest delivery date. Computed in one pass as one aggregation with a
+    map-side partial step (``collapse_min_of_latest``), so a reading repeated
+    in a large share of the feed is combined inside each input task.
+    ``replay_daily`` runs the schedule day by day and tests check that both
+    agree.
     """
     use_utc(spark)
     feed = read_feed(spark, root, "rain_gauge_feed").where(F.col("data_medicao").isNotNull())
-    feed = feed.withColumn("id_estacao", strip_id_suffix("id_estacao")).withColumn("_delivered", gauge_delivery_date())
-    group = Window.partitionBy("id_estacao", "data_medicao")
-    latest = feed.withColumn("_latest", F.max("_delivered").over(group)).where(F.col("_delivered") == F.col("_latest"))
-    return rain.clean_rain_15min(latest.drop("_delivered", "_latest"))
+    parsed = feed.select(
+        strip_id_suffix("id_estacao").alias("id_estacao"),
+        "data_medicao",
+        gauge_delivery_date().alias("_delivered"),
+        *[mask_negative(parse_decimal(m)).alias(m) for m in RAIN_15MIN_MEASURES],
+    )
+    reduced = collapse_min_of_latest(parsed, ["id_estacao", "data_medicao"], "_delivered", RAIN_15MIN_MEASURES)
+    return rain.finish_rain_15min(reduced)
 
 
 def rain_rerun_after_stop(spark: SparkSession, root: str, cursor: dt.date = dt.date(2024, 3, 31)) -> DataFrame:

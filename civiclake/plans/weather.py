@@ -136,7 +136,7 @@ def weather_synoptic_backfill(spark: SparkSession, root: str, run_date: dt.date
 
 # DuckDB reference SQL over the raw feed, used by the tests.
 _DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) WHEN lower({c}) = 'nan' THEN 'NaN'::DOUBLE END"
-_RND = "CASE WHEN isnan({d}) THEN NULL ELSE CAST(round({d}) AS BIGINT) END"
+_RND = "CASE WHEN isnan({d}) THEN NULL ELSE TRY_CAST(round({d}) AS BIGINT) END"
 _TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
 _DATE10 = "CASE WHEN regexp_full_match(substr({c}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
 
@@ -180,3 +180,13 @@ WEATHER_SYNOPTIC_BACKFILL_SQL = CLEANED_WEATHER_SYNOPTIC_SQL.replace(
     "FROM weather_station_feed WHERE make_date(CAST(ano AS INT), CAST(mes AS INT), CAST(dia AS INT)) >= DATE '2024-06-01'",
 )
 
+WEATHER_STREET_SINCE_CURSOR_SQL = CLEANED_WEATHER_STREET_SQL.replace(
+    "FROM street_weather_feed",
+    "FROM street_weather_feed WHERE TRY_CAST(data_particao AS DATE) >= DATE '2024-03-31' "
+    f"AND {_TS.format(c='data_medicao')} > TIMESTAMP '2024-03-31 00:00:00'",
+)
+WEATHER_SYNOPTIC_SINCE_CURSOR_SQL = CLEANED_WEATHER_SYNOPTIC_SQL.replace(
+    "FROM weather_station_feed",
+    "FROM weather_station_feed WHERE make_date(CAST(ano AS INT), CAST(mes AS INT), CAST(dia AS INT)) >= DATE '2024-03-31' "
+    "AND " + _TS.format(c="data || ' ' || horario") + " > TIMESTAMP '2024-03-31 00:00:00'",
+)
