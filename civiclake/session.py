@@ -26,18 +26,20 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session does not name one (a local test session), a fresh
-    folder is created and registered, so later calls agree.
+    When the session names none (a local test session), the context's
+    checkpoint folder is used, and failing that a fresh local folder is
+    registered as the checkpoint folder, so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
         if current:
+            # The context keeps its checkpoints in a unique child of the folder it was given.
             root = current.rsplit("/", 1)[0]
         else:
             root = tempfile.mkdtemp(prefix="civiclake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    elif not current:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -47,10 +49,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/civiclake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(master: str = "local[*]", app: str = "civiclake", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs expect (UTC, AQE, no UI)."""
+def build_session(
+    master: str = "local[*]",
+    app: str = "civiclake",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs expect (UTC, AQE, no UI).
+
+    ``checkpoint_dir`` names the shared folder for staged rows and stream
+    checkpoints; on a cluster, pass a folder on shared storage.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -81,7 +81,9 @@ def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     run that carries them. Repeated batch keys are all inserted.
     """
     keys = batch.select(key).where(F.col(key).isNotNull())
-    return existing.join(keys, key, "left_anti").unionByName(batch)
+    # A join on a column name moves that column first; keep the table's order.
+    kept = existing.join(keys, key, "left_anti").select(*existing.columns)
+    return kept.unionByName(batch)
 
 
 def _month_filter(months: Sequence[dt.date | None]):
