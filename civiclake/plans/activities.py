@@ -114,11 +114,15 @@ def activities_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     runs = per_day.withColumn("_run", F.explode(F.sequence(F.col("_day"), F.date_add(F.col("_day"), 30)))).drop("_day")
     winners = latest_per_key(runs, ["id_evento", "_run"], "created_at", ["id_evento", "_run", *ACTIVITY_COLUMNS])
     typed = type_activity(winners, unaccent=True, extra=("_run",))
-    keyed = typed.where(F.col("primary_key").isNotNull())
+    # A key keeps its latest winning run. A NULL key never matches, so each
+    # (incident, run) that won with one stays as its own row: group those by
+    # their run instead, all in the same aggregation.
+    unmatched = F.when(F.col("primary_key").isNull(), F.struct("id_evento", "_run"))
     cols = [c for c in typed.columns if c not in ("primary_key", "_run")]
-    latest = latest_per_key(keyed, "primary_key", "_run", ["primary_key", "_run", *cols]).select(*cols, "primary_key")
-    unkeyed = typed.where(F.col("primary_key").isNull()).drop("_run")
-    return latest.unionByName(unkeyed)
+    latest = latest_per_key(
+        typed.withColumn("_unmatched", unmatched), ["primary_key", "_unmatched"], "_run", ["primary_key", "_unmatched", "_run", *cols]
+    )
+    return latest.select(*cols, "primary_key")
 
 
 # DuckDB reference SQL over the raw feed, used by the tests. Ties on

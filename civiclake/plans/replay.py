@@ -70,7 +70,8 @@ def rain_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     agree.
     """
     use_utc(spark)
-    feed = read_feed(spark, root, "rain_gauge_feed").where(F.col("data_medicao").isNotNull())
+    # A NULL id or time gives a NULL key, which the upserting job never keeps.
+    feed = read_feed(spark, root, "rain_gauge_feed").where(F.col("data_medicao").isNotNull() & F.col("id_estacao").isNotNull())
     parsed = feed.select(
         strip_id_suffix("id_estacao").alias("id_estacao"),
         "data_medicao",
