@@ -141,6 +141,15 @@ def rain_5min_since_cursor_componentwise(
     return clean_rain_5min(feed)
 
 
+def rain_network2_since_cursor_componentwise(
+    spark: SparkSession, root: str, cursor: dt.date = dt.date(2024, 3, 31)
+) -> DataFrame:
+    """Second network run with year, month and date partitions compared as text."""
+    use_utc(spark)
+    feed = since_cursor_date(read_feed(spark, root, "rain_network2_feed"), cursor, componentwise=True)
+    return clean_rain_network2(feed)
+
+
 # DuckDB reference SQL over the raw feeds, used by the tests.
 _DEC = (
     "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN (CAST({c} AS DOUBLE) + 0.0) "
@@ -237,3 +246,10 @@ RAIN_MONTHLY_LAYOUT_SQL = f"""
 SELECT CAST(date_trunc('month', data_particao) AS DATE) AS month, count(*) AS rows
 FROM ({CLEANED_RAIN_15MIN_SQL}) GROUP BY 1
 """
+RAIN_NETWORK2_SINCE_CURSOR_COMPONENTWISE_SQL = reduced_rain_sql(
+    "rain_network2_feed",
+    RAIN_NETWORK2_MEASURES,
+    False,
+    timed_rain_columns(RAIN_NETWORK2_MEASURES),
+    "WHERE ano_particao >= '2024' AND mes_particao >= '3' AND data_particao >= '2024-03-31'",
+)

@@ -43,6 +43,19 @@ def river_since_cursor(spark: SparkSession, root: str, cursor: dt.date = dt.date
     return clean_river_level(since_cursor_date(read_feed(spark, root, "river_level_feed"), cursor))
 
 
+def river_since_cursor_componentwise(
+    spark: SparkSession, root: str, cursor: dt.date = dt.date(2024, 3, 31)
+) -> DataFrame:
+    """One incremental run with year, month and date partitions each compared as text.
+
+    This is how the original feed was filtered: month text is unpadded, so
+    '10' to '12' sort before '3' and October to December are skipped.
+    """
+    use_utc(spark)
+    feed = since_cursor_date(read_feed(spark, root, "river_level_feed"), cursor, componentwise=True)
+    return clean_river_level(feed)
+
+
 CLEANED_RIVER_LEVEL_SQL = """
 SELECT DISTINCT
   id_estacao || '_' || data_medicao AS primary_key,
@@ -59,3 +72,7 @@ FROM river_level_feed
 RIVER_SINCE_CURSOR_SQL = CLEANED_RIVER_LEVEL_SQL.replace(
     "FROM river_level_feed", "FROM river_level_feed WHERE TRY_CAST(data_particao AS DATE) >= DATE '2024-03-31'"
 )
+RIVER_SINCE_CURSOR_COMPONENTWISE_SQL = CLEANED_RIVER_LEVEL_SQL.replace(
+    "FROM river_level_feed",
+    "FROM river_level_feed WHERE ano_particao >= '2024' AND mes_particao >= '3' AND data_particao >= '2024-03-31'",
+)

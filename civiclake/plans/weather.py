@@ -127,6 +127,28 @@ def weather_synoptic_since_cursor(
     return clean_weather_synoptic(feed)
 
 
+def weather_street_since_cursor_componentwise(
+    spark: SparkSession, root: str, cursor: dt.datetime = dt.datetime(2024, 3, 31, 18)
+) -> DataFrame:
+    """Street run under the original rule: partitions compared part by part as text."""
+    use_utc(spark)
+    day = cursor.date()
+    feed = since_cursor_date(read_feed(spark, root, "street_weather_feed"), day, componentwise=True)
+    feed = after_event_time(feed, parse_local_datetime("data_medicao"), day)
+    return clean_weather_street(feed)
+
+
+def weather_synoptic_since_cursor_componentwise(
+    spark: SparkSession, root: str, cursor: dt.datetime = dt.datetime(2024, 3, 31, 18)
+) -> DataFrame:
+    """Synoptic run under the original rule: unpadded year, month and day texts compared as text."""
+    use_utc(spark)
+    day = cursor.date()
+    feed = since_cursor_ymd(read_feed(spark, root, "weather_station_feed"), day, componentwise=True, text_parts=True)
+    feed = after_event_time(feed, synoptic_reading_time(feed), day)
+    return clean_weather_synoptic(feed)
+
+
 def weather_synoptic_backfill(spark: SparkSession, root: str, run_date: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
     """Synoptic history reloaded from ``run_date`` on, with no cursor involved."""
     use_utc(spark)
@@ -190,3 +212,13 @@ WEATHER_SYNOPTIC_SINCE_CURSOR_SQL = CLEANED_WEATHER_SYNOPTIC_SQL.replace(
     "FROM weather_station_feed WHERE make_date(CAST(ano AS INT), CAST(mes AS INT), CAST(dia AS INT)) >= DATE '2024-03-31' "
     "AND " + _TS.format(c="data || ' ' || horario") + " > TIMESTAMP '2024-03-31 00:00:00'",
 )
+WEATHER_STREET_SINCE_CURSOR_COMPONENTWISE_SQL = CLEANED_WEATHER_STREET_SQL.replace(
+    "FROM street_weather_feed",
+    "FROM street_weather_feed WHERE ano_particao >= '2024' AND mes_particao >= '3' AND data_particao >= '2024-03-31' "
+    f"AND {_TS.format(c='data_medicao')} > TIMESTAMP '2024-03-31 00:00:00'",
+)
+WEATHER_SYNOPTIC_SINCE_CURSOR_COMPONENTWISE_SQL = CLEANED_WEATHER_SYNOPTIC_SQL.replace(
+    "FROM weather_station_feed",
+    "FROM weather_station_feed WHERE ano >= '2024' AND mes >= '3' AND dia >= '31' "
+    "AND " + _TS.format(c="data || ' ' || horario") + " > TIMESTAMP '2024-03-31 00:00:00'",
+)

@@ -18,7 +18,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from civiclake.functions.columns import parse_date
 from civiclake.operators.dedupe import collapse_min, latest_per_key
 from civiclake.plans import activities, incidents, rain, satellite, weather
@@ -27,7 +26,11 @@ from civiclake.sources.store import read_monthly, rewrite_months, upsert_monthly
 
 
 def read_new_files(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over ``source`` with the declared schema of ``feed``."""
+    """A file stream over ``source`` with the declared schema of ``feed``.
+
+    ``files_per_batch`` bounds the files one micro-batch takes (by default,
+    all files that have arrived), which bounds the months a batch rewrites.
+    """
     reader = spark.readStream.schema(SCHEMAS[feed])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -108,7 +111,9 @@ def stream_latest(
 # ---------------------------------------------------------------- jobs
 
 
-def rain_stream_min(spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def rain_stream_min(
+    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Streams the 15-minute gauge feed into its table; returns the stored rows."""
     stream = read_new_files(spark, source, "rain_gauge_feed", files_per_batch)
     stream_collapse_min(
@@ -118,7 +123,7 @@ def rain_stream_min(spark: SparkSession, source: str, path: str, checkpoint: str
 
 
 def weather_stream_distinct(
-    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streams the street weather feed, dropping rows already stored."""
     stream = read_new_files(spark, source, "street_weather_feed", files_per_batch)
@@ -127,7 +132,7 @@ def weather_stream_distinct(
 
 
 def satellite_stream_upsert(
-    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streams grid files and upserts each scan by its cell key."""
     stream = read_new_files(spark, source, "satellite_grid_feed", files_per_batch)
@@ -136,7 +141,7 @@ def satellite_stream_upsert(
 
 
 def incidents_stream_latest(
-    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streams incident versions; the table holds each incident's newest version."""
     stream = read_new_files(spark, source, "incident_feed", files_per_batch)
@@ -145,7 +150,7 @@ def incidents_stream_latest(
 
 
 def activities_stream_latest(
-    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streams agency activities; the table holds each incident's newest activity."""
     stream = read_new_files(spark, source, "agency_activity_feed", files_per_batch)

@@ -28,6 +28,19 @@ QUERIES = {
     "weather_key_checks": (checks.weather_key_checks, checks.WEATHER_KEY_CHECKS_SQL),
     "river_level": (river.river_level, river.CLEANED_RIVER_LEVEL_SQL),
     "river_since_cursor": (river.river_since_cursor, river.RIVER_SINCE_CURSOR_SQL),
+    "river_since_cursor_componentwise": (river.river_since_cursor_componentwise, river.RIVER_SINCE_CURSOR_COMPONENTWISE_SQL),
+    "rain_network2_since_cursor_componentwise": (
+        rain.rain_network2_since_cursor_componentwise,
+        rain.RAIN_NETWORK2_SINCE_CURSOR_COMPONENTWISE_SQL,
+    ),
+    "weather_street_since_cursor_componentwise": (
+        weather.weather_street_since_cursor_componentwise,
+        weather.WEATHER_STREET_SINCE_CURSOR_COMPONENTWISE_SQL,
+    ),
+    "weather_synoptic_since_cursor_componentwise": (
+        weather.weather_synoptic_since_cursor_componentwise,
+        weather.WEATHER_SYNOPTIC_SINCE_CURSOR_COMPONENTWISE_SQL,
+    ),
     "satellite_rain_rate": (satellite.satellite_rain_rate, satellite.CLEANED_SATELLITE_RAIN_RATE_SQL),
     "satellite_rain_rate_hourly": (satellite.satellite_rain_rate_hourly, satellite.SATELLITE_RAIN_RATE_HOURLY_SQL),
     "satellite_since_cursor": (satellite.satellite_since_cursor, satellite.SATELLITE_SINCE_CURSOR_SQL),

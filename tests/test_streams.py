@@ -24,9 +24,9 @@ def test_rain_stream_keeps_minimums_across_batches_and_restarts(spark, work_dir)
     src, table, ckpt = f"{work_dir}/src", f"{work_dir}/table", f"{work_dir}/ckpt"
     half = len(data) // 2
     _stage(spark, data[:half], SCHEMAS["rain_gauge_feed"], src, 3)
-    streams.rain_stream_min(spark, src, table, ckpt)
+    streams.rain_stream_min(spark, src, table, ckpt, files_per_batch=1)
     _stage(spark, data[half:], SCHEMAS["rain_gauge_feed"], src, 3)  # arrives after a restart
-    got = streams.rain_stream_min(spark, src, table, ckpt)
+    got = streams.rain_stream_min(spark, src, table, ckpt, files_per_batch=1)
     batch = rain.clean_rain_15min(spark.createDataFrame(data, SCHEMAS["rain_gauge_feed"]))
     assert rows(got) == rows(batch)
 
@@ -41,7 +41,7 @@ def test_weather_stream_distinct(spark, work_dir):
     data = raw + raw  # every delivery repeated in a later batch
     src = f"{work_dir}/src"
     _stage(spark, data, SCHEMAS["street_weather_feed"], src, 4)
-    got = streams.weather_stream_distinct(spark, src, f"{work_dir}/table", f"{work_dir}/ckpt")
+    got = streams.weather_stream_distinct(spark, src, f"{work_dir}/table", f"{work_dir}/ckpt", files_per_batch=1)
     batch = weather.clean_weather_street(spark.createDataFrame(data, SCHEMAS["street_weather_feed"]))
     assert got.count() == 4
     assert rows(got.select(*batch.columns)) == rows(batch)
@@ -52,7 +52,7 @@ def test_incident_stream_rejects_older_arrivals(spark, work_dir):
     data.sort(key=lambda r: r[13], reverse=True)  # newest versions arrive first
     src = f"{work_dir}/src"
     _stage(spark, data, SCHEMAS["incident_feed"], src, 4)
-    got = streams.incidents_stream_latest(spark, src, f"{work_dir}/table", f"{work_dir}/ckpt")
+    got = streams.incidents_stream_latest(spark, src, f"{work_dir}/table", f"{work_dir}/ckpt", files_per_batch=1)
     batch = incidents.clean_incidents_current(spark.createDataFrame(data, SCHEMAS["incident_feed"]))
     assert rows(got) == rows(batch)
 
@@ -63,7 +63,7 @@ def test_satellite_stream_upserts_scans_delivered_twice(spark, work_dir):
     scan += [("03:00:00", "-25", "-43.2", "nan", 2024, 1, day, 3)]
     src = f"{work_dir}/src"
     _stage(spark, scan + scan, SCHEMAS["satellite_grid_feed"], src, 2)
-    got = streams.satellite_stream_upsert(spark, src, f"{work_dir}/table", f"{work_dir}/ckpt")
+    got = streams.satellite_stream_upsert(spark, src, f"{work_dir}/table", f"{work_dir}/ckpt", files_per_batch=1)
     batch = satellite.clean_satellite_grid(spark.createDataFrame(scan, SCHEMAS["satellite_grid_feed"]))
     assert got.count() == batch.select("primary_key").distinct().count() == 2
     assert got.where(F.col("primary_key").endswith("-22.96_-43.2")).first().rrqpe in (0.0, 1.5)
