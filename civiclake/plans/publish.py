@@ -32,7 +32,7 @@ def publish_all(
             feed = read_feed(spark, feed_root, job.feed)
         table = job.transform(feed)
         if job.incremental:
-            table = with_month(table)
+            table = with_month(table).drop("day")
         documented_publish(
             table, job.dataset, job.table, TABLE_DOCS[job.name], column_doc, location, MONTH if job.incremental else None
         )

@@ -2,19 +2,25 @@
 
 Layout of a curated table at ``path``::
 
-    path/data/month=2024-03-01/part-*.parquet   rows, day-level data_particao kept
-    path/data/month=__HIVE_DEFAULT_PARTITION__  rows whose date is NULL
-    path/cursor/                                one row: the load cursor
-
-An upsert rewrites only the months it touches: the months of the incoming
-rows, plus (for tables whose key does not fix the month, such as incidents
-that move to a newer day) the months that currently hold those keys. The
-merged months are first written to a staging folder under the shared
-``spark.checkpoint.dir`` and only then swapped in with dynamic partition
-overwrite, so a failed run leaves the table as it was and the staged rows
-survive until the swap ends. A month that ends up empty is overwritten with
-an empty file set. The cursor is written last; a run stopped before that is
-simply run again and gives the same table.
+    path/data/month=2024-03-01/day=2024-03-31/part-*.parquet   rows of that day
+    path/data/month=__HIVE_DEFAULT_PARTITION__/day=__HIVE_...  rows whose date is NULL
+    path/cursor/                                               one row: the load cursor
+
+Tables are stored by month, with each month split into its days, and the
+row's own ``data_particao`` is kept. An upsert rewrites only the days it
+touches: the days of the incoming rows, plus (for tables whose key does not
+fix the date, such as incidents that move to a newer day) the days that
+currently hold those keys. A daily or hourly run therefore rewrites a day or
+two, not a month. The merged days are first written to a staging folder
+under the shared ``spark.checkpoint.dir`` and only then swapped in with
+dynamic partition overwrite, so a failed run leaves the table as it was and
+the staged rows survive until the swap ends. A day that ends up empty is
+overwritten with an empty file set. The cursor is written last; a run
+stopped before that is simply run again and gives the same table.
+
+Writes cluster rows by day with a range partitioning (day, then a row hash),
+so a task writes a contiguous run of days, a large day is split across
+tasks, and the file count stays near the task count plus the day count.
 """
 
 from __future__ import annotations
@@ -30,6 +36,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from civiclake.session import scratch_path
 
 MONTH = "month"
+DAY = "day"
+PARTITIONS = [MONTH, DAY]
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -40,8 +48,14 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def with_month(df: DataFrame, date_col: str = "data_particao") -> DataFrame:
-    """Adds the storage helper column: first day of the month of ``date_col``."""
-    return df.withColumn(MONTH, F.trunc(F.col(date_col), "month"))
+    """Adds the storage helper columns: ``month`` (first day of the month of
+    ``date_col``) and ``day`` (``date_col`` itself)."""
+    return df.withColumn(MONTH, F.trunc(F.col(date_col), "month")).withColumn(DAY, F.col(date_col).cast("date"))
+
+
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned by day, then by a hash of the whole row."""
+    return df.repartitionByRange(F.col(DAY), F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
@@ -58,20 +72,23 @@ def full_refresh(df: DataFrame, path: str) -> None:
 
 
 def monthly_write(df: DataFrame, path: str, date_col: str = "data_particao") -> None:
-    """Stores ``df`` partitioned by month of ``date_col``, replacing the table."""
-    with_month(df, date_col).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        MONTH
+    """Stores ``df`` partitioned by month and day of ``date_col``, replacing the table."""
+    _clustered(with_month(df, date_col)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *PARTITIONS
     ).parquet(f"{path}/data")
 
 
 def read_monthly(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame | None:
-    """Reads a monthly table back; ``None`` when it was never written."""
+    """Reads a monthly table back; ``None`` when it was never written.
+
+    ``keep_month`` keeps the ``month`` and ``day`` storage columns.
+    """
     data = f"{path}/data"
     try:
         df = spark.read.option("basePath", data).parquet(data)
     except AnalysisException:
         return None
-    return df if keep_month else df.drop(MONTH)
+    return df if keep_month else df.drop(*PARTITIONS)
 
 
 def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -86,16 +103,18 @@ def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch)
 
 
-def _month_filter(months: Sequence[dt.date | None]):
-    known = [m for m in months if m is not None]
-    cond = F.col(MONTH).isin(known) if known else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(MONTH).isNull()
+def _day_filter(days: Sequence[dt.date | None]):
+    known = [d for d in days if d is not None]
+    cond = F.col(DAY).isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(DAY).isNull()
     return cond
 
 
-def _month_dir(data: str, month: dt.date | None) -> str:
-    return f"{data}/{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month.isoformat()}"
+def _day_dir(data: str, day: dt.date | None) -> str:
+    if day is None:
+        return f"{data}/{MONTH}=__HIVE_DEFAULT_PARTITION__/{DAY}=__HIVE_DEFAULT_PARTITION__"
+    return f"{data}/{MONTH}={day.replace(day=1).isoformat()}/{DAY}={day.isoformat()}"
 
 
 def rewrite_months(
@@ -106,50 +125,50 @@ def rewrite_months(
     key: str | None = None,
     key_fixes_month: bool = True,
 ) -> None:
-    """Merges ``batch`` into the monthly table at ``path``, one month set at a time.
+    """Merges ``batch`` into the monthly table at ``path``, rewriting only affected days.
 
-    ``merge(old, new)`` receives the stored rows of the affected months and
-    the staged batch (both with the ``month`` column) and returns the rows
-    those months should hold. The affected months are the batch's months,
-    plus, when ``key_fixes_month`` is false, the months currently holding the
+    ``merge(old, new)`` receives the stored rows of the affected days and the
+    staged batch (both with the ``month`` and ``day`` columns) and returns
+    the rows those days should hold. The affected days are the batch's days,
+    plus, when ``key_fixes_month`` is false, the days currently holding the
     batch's ``key`` values, so a row whose date moved leaves no copy behind.
     """
     spark = batch.sparkSession
     data = f"{path}/data"
     staging = scratch_path(spark, "merge")
     # Stage the batch once: every later step reads these files, not the feed.
-    monthly = with_month(batch, date_col)
-    monthly.write.mode("overwrite").partitionBy(MONTH).parquet(f"{staging}/batch")
+    dated = with_month(batch, date_col)
+    dated.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/batch")
     # An explicit schema lets an empty batch (no files written) read back as empty.
-    staged = spark.read.schema(monthly.schema).option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
+    staged = spark.read.schema(dated.schema).option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
     existing = read_monthly(spark, path, keep_month=True)
     if existing is None:
-        if staged.isEmpty():
-            _remove_own(spark, staging)
-            return
-        first = merge(staged.where(F.lit(False)), staged)
-        first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(data)
+        if not staged.isEmpty():
+            first = merge(staged.where(F.lit(False)), staged)
+            _clustered(first).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                *PARTITIONS
+            ).parquet(data)
         _remove_own(spark, staging)
         return
-    # Months are a small, bounded set (one per calendar month), safe to collect.
-    affected = {r[0] for r in staged.select(MONTH).distinct().collect()}
+    # Days are a small, bounded set (one per calendar day), safe to collect.
+    affected = {r[0] for r in staged.select(DAY).distinct().collect()}
     if not key_fixes_month and key is not None:
         holders = existing.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-        affected |= {r[0] for r in holders.select(MONTH).distinct().collect()}
-    affected_list = sorted(affected, key=lambda m: (m is None, m or dt.date.min))
-    old = existing.where(_month_filter(affected_list))
-    merged = merge(old, staged.select(*old.columns))
-    if not affected_list:
+        affected |= {r[0] for r in holders.select(DAY).distinct().collect()}
+    if not affected:
         _remove_own(spark, staging)
         return
-    merged.write.mode("overwrite").partitionBy(MONTH).parquet(f"{staging}/merged")
+    affected_days = sorted(affected, key=lambda d: (d is None, d or dt.date.min))
+    old = existing.where(_day_filter(affected_days))
+    merged = merge(old, staged.select(*old.columns))
+    _clustered(merged).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/merged")
     result = spark.read.schema(merged.schema).option("basePath", f"{staging}/merged").parquet(f"{staging}/merged")
-    written = {r[0] for r in result.select(MONTH).distinct().collect()}
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(data)
-    empty = spark.createDataFrame([], StructType([f for f in result.schema.fields if f.name != MONTH]))
-    for month in affected_list:
-        if month not in written:
-            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_month_dir(data, month))
+    written = {r[0] for r in result.select(DAY).distinct().collect()}
+    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(data)
+    empty = spark.createDataFrame([], StructType([f for f in result.schema.fields if f.name not in PARTITIONS]))
+    for day in affected_days:
+        if day not in written:
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_day_dir(data, day))
     _remove_own(spark, staging)
 
 
@@ -162,9 +181,9 @@ def upsert_monthly(
 ) -> None:
     """Upserts ``batch`` into the monthly table at ``path`` by ``key``.
 
-    ``key_fixes_month`` says that a key always lands in the same month (the
-    key contains the reading date), so only the batch's months are read and
-    rewritten. Otherwise the months holding the batch's keys are rewritten
+    ``key_fixes_month`` says that a key always lands on the same day (the
+    key contains the reading date), so only the batch's days are read and
+    rewritten. Otherwise the days holding the batch's keys are rewritten
     too.
     """
     rewrite_months(

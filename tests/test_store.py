@@ -31,14 +31,16 @@ def test_keyed_upsert_replaces_whole_rows_and_reinserts_null_keys(spark):
 
 
 def test_monthly_table_keeps_days_and_null_dates(spark, work_dir):
+    """Stored by month, each month split into days; the row's own date is kept."""
     data = [("a", "1", dt.date(2024, 1, 31)), ("b", "1", dt.date(2024, 2, 1)), ("c", "1", None)]
     monthly_write(spark.createDataFrame(data, SCHEMA), work_dir)
     stored = read_monthly(spark, work_dir, keep_month=True)
-    assert rows(stored.select("k", "data_particao", "month")) == [
-        ("a", dt.date(2024, 1, 31), dt.date(2024, 1, 1)),
-        ("b", dt.date(2024, 2, 1), dt.date(2024, 2, 1)),
-        ("c", None, None),
+    assert rows(stored.select("k", "data_particao", "month", "day")) == [
+        ("a", dt.date(2024, 1, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 31)),
+        ("b", dt.date(2024, 2, 1), dt.date(2024, 2, 1), dt.date(2024, 2, 1)),
+        ("c", None, None, None),
     ]
+    assert read_monthly(spark, work_dir).columns == ["k", "v", "data_particao"]
 
 
 def test_upsert_moves_a_key_to_its_new_month(spark, work_dir):
