@@ -54,15 +54,20 @@ def build_session(
     app: str = "civiclake",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """A session with the settings the jobs expect (UTC, AQE, no UI).
 
     ``checkpoint_dir`` names the shared folder for staged rows and stream
     checkpoints; on a cluster, pass a folder on shared storage.
+    ``driver_memory`` sizes the driver's heap, which in local mode is also
+    where every task runs; it applies only when this call starts the JVM.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
         builder.master(master)
         .appName(app)
