@@ -94,6 +94,21 @@ def since_cursor_hour(
     return df.where((F.col(d) > F.lit(day)) | ((F.col(d) == F.lit(day)) & (F.col(h) >= cursor.hour)))
 
 
+def backfill_from(
+    df: DataFrame,
+    run_date: dt.date,
+    parts: tuple[str, str, str] = ("ano", "mes", "dia"),
+    text_parts: bool = True,
+    componentwise: bool = False,
+) -> DataFrame:
+    """Keeps deliveries on or after a run date the caller gives, with no upper bound.
+
+    The cursor rule of ``since_cursor_ymd`` with a date from the caller in
+    place of a saved cursor: nothing is read from or saved to a cursor table.
+    """
+    return since_cursor_ymd(df, run_date, parts, componentwise=componentwise, text_parts=text_parts)
+
+
 def after_event_time(df: DataFrame, reading_time: Column, cursor: dt.date, inclusive: bool = False) -> DataFrame:
     """Keeps readings after midnight of the cursor date (strictly by default).
 

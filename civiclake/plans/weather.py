@@ -29,7 +29,7 @@ from civiclake.functions.columns import (
     strip_id_suffix,
 )
 from civiclake.operators.dedupe import distinct_rows
-from civiclake.operators.incremental import after_event_time, since_cursor_date, since_cursor_ymd
+from civiclake.operators.incremental import after_event_time, backfill_from, since_cursor_date, since_cursor_ymd
 from civiclake.session import use_utc
 from civiclake.sources.scan import read_feed
 from civiclake.sources.schemas import SYNOPTIC_INTEGER_MEASURES, SYNOPTIC_MEASURES
@@ -153,7 +153,7 @@ def weather_synoptic_backfill(spark: SparkSession, root: str, run_date: dt.date
     """Synoptic history reloaded from ``run_date`` on, with no cursor involved."""
     use_utc(spark)
     feed = read_feed(spark, root, "weather_station_feed")
-    return clean_weather_synoptic(since_cursor_ymd(feed, run_date, text_parts=True))
+    return clean_weather_synoptic(backfill_from(feed, run_date))
 
 
 # DuckDB reference SQL over the raw feed, used by the tests.
