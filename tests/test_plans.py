@@ -1,6 +1,8 @@
 """Physical plans: one shuffle per reduction, pruned partitions and columns, no Python rows."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -10,7 +12,11 @@ from tests.feeds import incident_rows, rain_gauge_rows
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def scans(df) -> list[str]:

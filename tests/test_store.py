@@ -106,3 +106,13 @@ def test_stopped_run_is_rerun_to_the_same_table(spark, work_dir):
     assert read_cursor(spark, table_path(f"{work_dir}/stopped", job)) == first
     run_job(spark, job, root, f"{work_dir}/stopped", later)
     assert rows(read_table(spark, f"{work_dir}/stopped", "rain_15min")) == rows(read_table(spark, f"{work_dir}/clean", "rain_15min"))
+
+
+def test_upsert_is_idempotent_for_unique_keys(spark, work_dir):
+    base = [("a", "1", dt.date(2024, 1, 31)), ("b", "1", dt.date(2024, 2, 1))]
+    batch = spark.createDataFrame([("a", "2", dt.date(2024, 1, 31)), ("c", "2", dt.date(2024, 2, 3))], SCHEMA)
+    monthly_write(spark.createDataFrame(base, SCHEMA), work_dir)
+    upsert_monthly(batch, work_dir, "k")
+    once = rows(read_monthly(spark, work_dir))
+    upsert_monthly(batch, work_dir, "k")
+    assert rows(read_monthly(spark, work_dir)) == once
