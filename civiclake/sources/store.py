@@ -18,9 +18,9 @@ the staged rows survive until the swap ends. A day that ends up empty is
 overwritten with an empty file set. The cursor is written last; a run
 stopped before that is simply run again and gives the same table.
 
-Writes cluster rows by day with a range partitioning (day, then a row hash),
-so a task writes a contiguous run of days, a large day is split across
-tasks, and the file count stays near the task count plus the day count.
+Writes rebalance rows by day: adaptive execution splits a large day across
+tasks and packs small days together, so the file count stays near the day
+count plus the splits of large days.
 """
 
 from __future__ import annotations
@@ -54,8 +54,13 @@ def with_month(df: DataFrame, date_col: str = "data_particao") -> DataFrame:
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Rows range-partitioned by day, then by a hash of the whole row."""
-    return df.repartitionByRange(F.col(DAY), F.xxhash64(*[F.col(c) for c in df.columns]))
+    """Rows grouped by day for writing, in partitions of a reasonable size.
+
+    A ``rebalance`` by day: adaptive execution splits a large day across
+    tasks and packs small days together, without a sampling pass over the
+    input (which a range partitioning would need).
+    """
+    return df.hint("rebalance", DAY)
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
