@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civiclake.sources.schemas import SCHEMAS
+from civiclake.sources.schemas import LAYOUTS, SCHEMAS
 
 
 def feed_path(root: str, name: str) -> str:
@@ -29,6 +29,21 @@ def staging_scan(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def partitioned_scan(spark: SparkSession, path: str, schema: StructType, layout: str) -> DataFrame:
+    """Reads a feed stored in delivery-partition folders of a named layout.
+
+    ``layout`` is a key of ``civiclake.sources.schemas.LAYOUTS``. The schema
+    must carry the layout's columns with the layout's types, so partition
+    discovery types them as declared (``01`` stays text where the layout is
+    text) and filters on them prune folders before any file is opened.
+    """
+    fields = {f.name: f.dataType for f in schema.fields}
+    for part in LAYOUTS[layout]:
+        if fields.get(part.name) != part.dataType:
+            raise ValueError(f"schema lacks partition column {part.name} {part.dataType.simpleString()}")
+    return staging_scan(spark, path, schema)
+
+
 def read_feed(spark: SparkSession, root: str, name: str, schema_name: str | None = None) -> DataFrame:
     """Reads staging table ``name`` under ``root`` with its declared schema."""
     return staging_scan(spark, feed_path(root, name), SCHEMAS[schema_name or name])

@@ -29,6 +29,16 @@ YM_DATE_TYPED = [
 YM_DATE_HOUR = YM_DATE_TYPED + [StructField("hora", IntegerType())]
 DATE_TEXT = _text("data_particao")
 
+# The delivery partition layouts by name.
+LAYOUTS: dict[str, list[StructField]] = {
+    "year_month_day_int": YMD_INT,
+    "year_month_day_text": YMD_TEXT,
+    "year_month_date_text": YM_DATE_TEXT,
+    "year_month_date_typed": YM_DATE_TYPED,
+    "year_month_date_hour": YM_DATE_HOUR,
+    "date_text": DATE_TEXT,
+}
+
 RAIN_15MIN_MEASURES = [
     "acumulado_chuva_15_min",
     "acumulado_chuva_1_h",

@@ -143,7 +143,7 @@ def rewrite_months(
     staging = scratch_path(spark, "merge")
     # Stage the batch once: every later step reads these files, not the feed.
     dated = with_month(batch, date_col)
-    dated.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/batch")
+    _clustered(dated).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/batch")
     # An explicit schema lets an empty batch (no files written) read back as empty.
     staged = spark.read.schema(dated.schema).option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
     existing = read_monthly(spark, path, keep_month=True)

@@ -82,3 +82,18 @@ def test_lookback_window_prunes_date_partitions(spark, work_dir):
     feed.write.partitionBy("data_particao").parquet(f"{root}/incident_feed.parquet")
     [scan] = scans(incidents.incidents_last_30_days(spark, root, dt.date(2024, 2, 1)))
     assert "data_particao" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_partitioned_scan_types_partitions_as_declared(spark, work_dir):
+    from civiclake.sources.scan import partitioned_scan
+    from civiclake.sources.schemas import SCHEMAS
+
+    path = f"{work_dir}/river_level_feed.parquet"
+    rows = [("1", "2024-03-01 00:00:00", "1.5", "2024", "03", "2024-03-01")]
+    spark.createDataFrame(rows, SCHEMAS["river_level_feed"]).write.partitionBy(
+        "ano_particao", "mes_particao", "data_particao"
+    ).parquet(path)
+    df = partitioned_scan(spark, path, SCHEMAS["river_level_feed"], "year_month_date_text")
+    assert df.first().mes_particao == "03"
+    with pytest.raises(ValueError, match="partition column"):
+        partitioned_scan(spark, path, SCHEMAS["river_level_feed"], "year_month_day_int")
