@@ -9,7 +9,7 @@ file they become pushed Parquet filters that skip row groups.
 Two comparison rules are offered. The default compares calendar positions
 chronologically, so a cursor of 2024-03-31 admits 2024-04-01. With
 ``componentwise=True`` each part is compared on its own (year >= y AND
-month >= m AND day >= d), which is how the original feeds were filtered and
+month >= m AND day >= d), which is how the legacy loads filtered the feeds and
 which skips, for example, every day of April after a 31 March cursor.
 """
 

@@ -252,8 +252,8 @@ def run_job(
     """One scheduled run of ``job`` at wall-clock time ``now``.
 
     ``overlap`` re-reads that much before the cursor to pick up late
-    deliveries; ``componentwise`` applies the original part-by-part partition
-    comparison. ``save=False`` stops after the data write, before the cursor
+    deliveries; ``componentwise`` applies the part-by-part partition comparison of
+    the legacy loads. ``save=False`` stops after the data write, before the cursor
     is saved (a rerun then repeats the same load). ``feed`` replaces the
     staging table (for example, the feed as it stood on a past day).
     """

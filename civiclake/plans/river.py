@@ -48,7 +48,7 @@ def river_since_cursor_componentwise(
 ) -> DataFrame:
     """One incremental run with year, month and date partitions each compared as text.
 
-    This is how the original feed was filtered: month text is unpadded, so
+    The legacy load rule: month text is unpadded, so
     '10' to '12' sort before '3' and October to December are skipped.
     """
     use_utc(spark)

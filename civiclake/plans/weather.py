@@ -130,7 +130,7 @@ def weather_synoptic_since_cursor(
 def weather_street_since_cursor_componentwise(
     spark: SparkSession, root: str, cursor: dt.datetime = dt.datetime(2024, 3, 31, 18)
 ) -> DataFrame:
-    """Street run under the original rule: partitions compared part by part as text."""
+    """Street run under the legacy load rule: partitions compared part by part as text."""
     use_utc(spark)
     day = cursor.date()
     feed = since_cursor_date(read_feed(spark, root, "street_weather_feed"), day, componentwise=True)
@@ -141,7 +141,7 @@ def weather_street_since_cursor_componentwise(
 def weather_synoptic_since_cursor_componentwise(
     spark: SparkSession, root: str, cursor: dt.datetime = dt.datetime(2024, 3, 31, 18)
 ) -> DataFrame:
-    """Synoptic run under the original rule: unpadded year, month and day texts compared as text."""
+    """Synoptic run under the legacy load rule: unpadded year, month and day texts compared as text."""
     use_utc(spark)
     day = cursor.date()
     feed = since_cursor_ymd(read_feed(spark, root, "weather_station_feed"), day, componentwise=True, text_parts=True)

@@ -101,7 +101,7 @@ def test_since_cursor_date_text_partitions(spark):
     df = spark.createDataFrame(parts, "ano_particao string, mes_particao string, data_particao string")
     c = dt.date(2024, 3, 31)
     assert _days(incremental.since_cursor_date(df, c).select("data_particao")) == ["2024-03-31", "2024-04-01", "2024-10-05"]
-    # Month text '10' sorts before '3', so the original rule skips October.
+    # Month text '10' sorts before '3', so the legacy part-by-part rule skips October.
     assert _days(incremental.since_cursor_date(df, c, componentwise=True).select("data_particao")) == [
         "2024-03-31",
         "2024-04-01",
