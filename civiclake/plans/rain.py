@@ -141,6 +141,18 @@ def rain_5min_since_cursor_componentwise(
     return clean_rain_5min(feed)
 
 
+def rain_5min_since_cursor(spark: SparkSession, root: str, cursor: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """5-minute run: delivery dates on or after ``cursor``, compared as dates."""
+    use_utc(spark)
+    return clean_rain_5min(since_cursor_date(read_feed(spark, root, "rain_fast_feed"), cursor))
+
+
+def rain_network2_since_cursor(spark: SparkSession, root: str, cursor: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Second network run: delivery dates on or after ``cursor``, compared as dates."""
+    use_utc(spark)
+    return clean_rain_network2(since_cursor_date(read_feed(spark, root, "rain_network2_feed"), cursor))
+
+
 def rain_network2_since_cursor_componentwise(
     spark: SparkSession, root: str, cursor: dt.date = dt.date(2024, 3, 31)
 ) -> DataFrame:
@@ -253,3 +265,11 @@ RAIN_NETWORK2_SINCE_CURSOR_COMPONENTWISE_SQL = reduced_rain_sql(
     timed_rain_columns(RAIN_NETWORK2_MEASURES),
     "WHERE ano_particao >= '2024' AND mes_particao >= '3' AND data_particao >= '2024-03-31'",
 )
+RAIN_5MIN_SINCE_CURSOR_SQL = _rain_5min_sql("WHERE TRY_CAST(data_particao AS DATE) >= DATE '2024-03-31'")
+RAIN_NETWORK2_SINCE_CURSOR_SQL = reduced_rain_sql(
+    "rain_network2_feed",
+    RAIN_NETWORK2_MEASURES,
+    False,
+    timed_rain_columns(RAIN_NETWORK2_MEASURES),
+    "WHERE TRY_CAST(data_particao AS DATE) >= DATE '2024-03-31'",
+)

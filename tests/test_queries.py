@@ -29,6 +29,8 @@ QUERIES = {
     "river_level": (river.river_level, river.CLEANED_RIVER_LEVEL_SQL),
     "river_since_cursor": (river.river_since_cursor, river.RIVER_SINCE_CURSOR_SQL),
     "river_since_cursor_componentwise": (river.river_since_cursor_componentwise, river.RIVER_SINCE_CURSOR_COMPONENTWISE_SQL),
+    "rain_5min_since_cursor": (rain.rain_5min_since_cursor, rain.RAIN_5MIN_SINCE_CURSOR_SQL),
+    "rain_network2_since_cursor": (rain.rain_network2_since_cursor, rain.RAIN_NETWORK2_SINCE_CURSOR_SQL),
     "rain_network2_since_cursor_componentwise": (
         rain.rain_network2_since_cursor_componentwise,
         rain.RAIN_NETWORK2_SINCE_CURSOR_COMPONENTWISE_SQL,
