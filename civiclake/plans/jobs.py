@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -316,17 +317,21 @@ def refresh_all(
     warehouse: str,
     now: dt.datetime,
     feeds: Mapping[str, DataFrame] | None = None,
+    parallelism: int = 2,
 ) -> DataFrame:
     """Runs every curated job once for ``now``; returns one row per job.
 
     ``feeds`` supplies staging tables by name in place of reading them from
-    ``feed_root``. Columns: job, dataset, table_name, mode, cursor, rows
-    (rows stored after the run, counted by Spark from the written table).
+    ``feed_root``. The jobs are independent, so ``parallelism`` of them are
+    submitted at a time from separate threads and Spark runs their stages
+    side by side. Columns: job, dataset, table_name, mode, cursor, rows (rows
+    stored after the run, counted by Spark from the written table).
     """
     feeds = feeds or {}
-    results = [
-        run_job(spark, job, feed_root, warehouse, now, feed=feeds.get(job.feed)) for job in JOBS.values()
-    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(
+            pool.map(lambda job: run_job(spark, job, feed_root, warehouse, now, feed=feeds.get(job.feed)), JOBS.values())
+        )
     parts = []
     for r in results:
         job = JOBS[r.job]
