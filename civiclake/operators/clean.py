@@ -137,7 +137,9 @@ def combine_date_time(df: DataFrame, date: str, time: str, name: str) -> DataFra
     return df.withColumn(name, C.parse_local_datetime(F.concat(F.col(date), F.lit(" "), F.col(time))))
 
 
-def derive_partition_date(df: DataFrame, col: str, name: str = "data_particao", strict_parse: bool = False) -> DataFrame:
+def derive_partition_date(
+    df: DataFrame, col: str, name: str = "data_particao", strict_parse: bool = False
+) -> DataFrame:
     """Adds the calendar date of exact-form datetime text.
 
     With ``strict_parse`` a non-NULL text that is not a valid datetime fails

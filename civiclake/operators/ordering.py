@@ -14,7 +14,8 @@ def integer_id_or_fail(col: str):
     """The id read as a long; a non-NULL id that is not integer text fails."""
     c = F.col(col)
     as_long = c.try_cast("long")
-    return F.when(c.isNotNull() & as_long.isNull(), F.raise_error(F.concat(F.lit(f"{col} is not integer text: "), c))).otherwise(as_long)
+    failure = F.raise_error(F.concat(F.lit(f"{col} is not integer text: "), c))
+    return F.when(c.isNotNull() & as_long.isNull(), failure).otherwise(as_long)
 
 
 def sort_numeric_strict(df: DataFrame, col: str) -> DataFrame:

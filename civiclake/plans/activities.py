@@ -119,9 +119,8 @@ def activities_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     # their run instead, all in the same aggregation.
     unmatched = F.when(F.col("primary_key").isNull(), F.struct("id_evento", "_run"))
     cols = [c for c in typed.columns if c not in ("primary_key", "_run")]
-    latest = latest_per_key(
-        typed.withColumn("_unmatched", unmatched), ["primary_key", "_unmatched"], "_run", ["primary_key", "_unmatched", "_run", *cols]
-    )
+    keys = ["primary_key", "_unmatched"]
+    latest = latest_per_key(typed.withColumn("_unmatched", unmatched), keys, "_run", [*keys, "_run", *cols])
     return latest.select(*cols, "primary_key")
 
 

@@ -97,7 +97,10 @@ def _checks_sql(table: str, body: str, checks: list[Check]) -> str:
             )
         else:
             failures = f"(SELECT count(*) FROM t WHERE {c.column} IS NULL)"
-        parts.append(f"SELECT '{table}' AS table_name, '{c.name}' AS check_name, '{c.severity}' AS severity, {failures} AS failures")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c.name}' AS check_name, '{c.severity}' AS severity, "
+            f"{failures} AS failures"
+        )
     return f"(WITH t AS ({body}) " + " UNION ALL ".join(parts) + ")"
 
 

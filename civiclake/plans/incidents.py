@@ -164,7 +164,9 @@ def incidents_local_start(spark: SparkSession, root: str, zone: str = "America/S
         )
     )
     local = wall_clock("data_inicio", zone)
-    return starts.select("id_evento", "data_inicio", local.alias("inicio_local"), local.cast("date").alias("data_local"))
+    return starts.select(
+        "id_evento", "data_inicio", local.alias("inicio_local"), local.cast("date").alias("data_local")
+    )
 
 
 _INSTANT = (

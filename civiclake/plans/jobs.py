@@ -116,16 +116,86 @@ def _registry(name, dataset, table, feed, transform) -> CuratedJob:
 JOBS: dict[str, CuratedJob] = {
     j.name: j
     for j in [
-        _ts("rain_15min", "clima_pluviometro", "taxa_precipitacao_alertario", "rain_gauge_feed", rain.clean_rain_15min, _ymd_int),
-        _ts("rain_5min", "clima_pluviometro", "taxa_precipitacao_alertario_5min", "rain_fast_feed", rain.clean_rain_5min, _delivery_date),
-        _ts("rain_network2", "clima_pluviometro", "taxa_precipitacao_cemaden", "rain_network2_feed", rain.clean_rain_network2, _delivery_date),
-        _ts("rain_state_network", "clima_pluviometro", "taxa_precipitacao_inea", "rain_state_feed", rain.clean_rain_state, _delivery_date),
-        _ts("rain_siren_network", "clima_pluviometro", "taxa_precipitacao_websirene", "rain_siren_feed", rain.clean_rain_siren, _delivery_date),
-        _ts("weather_street", "clima_estacao_meteorologica", "meteorologia_alertario", "street_weather_feed", weather.clean_weather_street, _street_after),
-        _ts("weather_synoptic", "clima_estacao_meteorologica", "meteorologia_inmet", "weather_station_feed", weather.clean_weather_synoptic, _synoptic_after),
-        _ts("weather_airfield", "clima_estacao_meteorologica", "meteorologia_redemet", "airfield_weather_feed", weather.clean_weather_airfield, _delivery_date),
-        _ts("river_level", "clima_fluviometro", "lamina_agua_inea", "river_level_feed", river.clean_river_level, _delivery_date),
-        _ts("satellite_rain_rate", "clima_satelite", "taxa_precipitacao_goes_16", "satellite_grid_feed", satellite.clean_satellite_grid, _scan_hour),
+        _ts(
+            "rain_15min",
+            "clima_pluviometro",
+            "taxa_precipitacao_alertario",
+            "rain_gauge_feed",
+            rain.clean_rain_15min,
+            _ymd_int,
+        ),
+        _ts(
+            "rain_5min",
+            "clima_pluviometro",
+            "taxa_precipitacao_alertario_5min",
+            "rain_fast_feed",
+            rain.clean_rain_5min,
+            _delivery_date,
+        ),
+        _ts(
+            "rain_network2",
+            "clima_pluviometro",
+            "taxa_precipitacao_cemaden",
+            "rain_network2_feed",
+            rain.clean_rain_network2,
+            _delivery_date,
+        ),
+        _ts(
+            "rain_state_network",
+            "clima_pluviometro",
+            "taxa_precipitacao_inea",
+            "rain_state_feed",
+            rain.clean_rain_state,
+            _delivery_date,
+        ),
+        _ts(
+            "rain_siren_network",
+            "clima_pluviometro",
+            "taxa_precipitacao_websirene",
+            "rain_siren_feed",
+            rain.clean_rain_siren,
+            _delivery_date,
+        ),
+        _ts(
+            "weather_street",
+            "clima_estacao_meteorologica",
+            "meteorologia_alertario",
+            "street_weather_feed",
+            weather.clean_weather_street,
+            _street_after,
+        ),
+        _ts(
+            "weather_synoptic",
+            "clima_estacao_meteorologica",
+            "meteorologia_inmet",
+            "weather_station_feed",
+            weather.clean_weather_synoptic,
+            _synoptic_after,
+        ),
+        _ts(
+            "weather_airfield",
+            "clima_estacao_meteorologica",
+            "meteorologia_redemet",
+            "airfield_weather_feed",
+            weather.clean_weather_airfield,
+            _delivery_date,
+        ),
+        _ts(
+            "river_level",
+            "clima_fluviometro",
+            "lamina_agua_inea",
+            "river_level_feed",
+            river.clean_river_level,
+            _delivery_date,
+        ),
+        _ts(
+            "satellite_rain_rate",
+            "clima_satelite",
+            "taxa_precipitacao_goes_16",
+            "satellite_grid_feed",
+            satellite.clean_satellite_grid,
+            _scan_hour,
+        ),
         _ts(
             "satellite_water",
             "clima_satelite",
@@ -158,8 +228,22 @@ JOBS: dict[str, CuratedJob] = {
             lambda f: satellite.clean_satellite_grid_hourly(f, "tpw"),
             _scan_hour,
         ),
-        _lookback("incidents_current", "ocorrencias", "incident_feed", incidents.clean_incidents_current, "id_evento", _last_30_days),
-        _lookback("incidents_versions", "ocorrencias_nova_api", "incident_feed", incidents.clean_incidents_versions, "id_evento", _last_30_days),
+        _lookback(
+            "incidents_current",
+            "ocorrencias",
+            "incident_feed",
+            incidents.clean_incidents_current,
+            "id_evento",
+            _last_30_days,
+        ),
+        _lookback(
+            "incidents_versions",
+            "ocorrencias_nova_api",
+            "incident_feed",
+            incidents.clean_incidents_versions,
+            "id_evento",
+            _last_30_days,
+        ),
         _lookback(
             "activities_current",
             "ocorrencias_orgaos_responsaveis",
@@ -176,7 +260,13 @@ JOBS: dict[str, CuratedJob] = {
             "primary_key",
             _activities_30_days,
         ),
-        _registry("stations_city_gauges", "clima_pluviometro", "estacoes_alertario", "rain_station_registry", registries.clean_city_gauges),
+        _registry(
+            "stations_city_gauges",
+            "clima_pluviometro",
+            "estacoes_alertario",
+            "rain_station_registry",
+            registries.clean_city_gauges,
+        ),
         _registry(
             "stations_street_weather",
             "clima_estacao_meteorologica",
@@ -184,15 +274,63 @@ JOBS: dict[str, CuratedJob] = {
             "rain_station_registry",
             registries.clean_street_weather_stations,
         ),
-        _registry("stations_network2", "clima_pluviometro", "estacoes_cemaden", "network2_station_registry", registries.clean_station_positions),
-        _registry("stations_siren", "clima_pluviometro", "estacoes_websirene", "siren_station_registry", registries.clean_station_positions),
-        _registry("stations_state_rain", "clima_pluviometro", "estacoes_inea", "state_rain_station_registry", registries.clean_state_rain_stations),
-        _registry("stations_state_river", "clima_fluviometro", "estacoes_inea_flu", "state_river_station_registry", registries.clean_state_river_stations),
-        _registry("stations_synoptic", "clima_estacao_meteorologica", "estacoes_inmet", "synoptic_station_registry", registries.clean_synoptic_stations),
-        _registry("stations_airfield", "clima_estacao_meteorologica", "estacoes_redemet", "airfield_station_registry", registries.clean_airfield_stations),
-        _registry("wind_bands", "clima_estacao_meteorologica", "intensidade_vento", "wind_band_table", registries.clean_wind_bands),
+        _registry(
+            "stations_network2",
+            "clima_pluviometro",
+            "estacoes_cemaden",
+            "network2_station_registry",
+            registries.clean_station_positions,
+        ),
+        _registry(
+            "stations_siren",
+            "clima_pluviometro",
+            "estacoes_websirene",
+            "siren_station_registry",
+            registries.clean_station_positions,
+        ),
+        _registry(
+            "stations_state_rain",
+            "clima_pluviometro",
+            "estacoes_inea",
+            "state_rain_station_registry",
+            registries.clean_state_rain_stations,
+        ),
+        _registry(
+            "stations_state_river",
+            "clima_fluviometro",
+            "estacoes_inea_flu",
+            "state_river_station_registry",
+            registries.clean_state_river_stations,
+        ),
+        _registry(
+            "stations_synoptic",
+            "clima_estacao_meteorologica",
+            "estacoes_inmet",
+            "synoptic_station_registry",
+            registries.clean_synoptic_stations,
+        ),
+        _registry(
+            "stations_airfield",
+            "clima_estacao_meteorologica",
+            "estacoes_redemet",
+            "airfield_station_registry",
+            registries.clean_airfield_stations,
+        ),
+        _registry(
+            "wind_bands",
+            "clima_estacao_meteorologica",
+            "intensidade_vento",
+            "wind_band_table",
+            registries.clean_wind_bands,
+        ),
         _registry("cameras", "fiscalizacao_rua", "enderecos_cameras", "camera_registry", registries.clean_cameras),
-        _registry("procedures", "adm_cor_comando", "procedimento_operacional_padrao", "procedure_catalog", registries.clean_procedures),
+        _registry(
+            "procedures",
+            "adm_cor_comando",
+            "procedimento_operacional_padrao",
+            "procedure_catalog",
+            registries.clean_procedures,
+        ),
         _registry(
             "procedures_unaccented",
             "adm_cor_comando",
@@ -291,7 +429,8 @@ def backfill_synoptic(spark: SparkSession, feed_root: str, warehouse: str, run_d
     """Reloads synoptic readings delivered on or after ``run_date`` into the backfill table."""
     job = SYNOPTIC_BACKFILL
     path = table_path(warehouse, job)
-    batch = job.transform(job.load_filter(read_feed(spark, feed_root, job.feed), dt.datetime.combine(run_date, dt.time()), False))
+    feed = read_feed(spark, feed_root, job.feed)
+    batch = job.transform(job.load_filter(feed, dt.datetime.combine(run_date, dt.time()), False))
     if read_monthly(spark, path) is None:
         monthly_write(batch, path)
     else:
@@ -329,9 +468,11 @@ def refresh_all(
     """
     feeds = feeds or {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(
-            pool.map(lambda job: run_job(spark, job, feed_root, warehouse, now, feed=feeds.get(job.feed)), JOBS.values())
-        )
+
+        def run(job: CuratedJob) -> RunResult:
+            return run_job(spark, job, feed_root, warehouse, now, feed=feeds.get(job.feed))
+
+        results = list(pool.map(run, JOBS.values()))
     parts = []
     for r in results:
         job = JOBS[r.job]
