@@ -32,7 +32,11 @@ def collapse_min(df: DataFrame, keys: Sequence[str], measures: Iterable[str]) ->
 
 
 def latest_per_key(
-    df: DataFrame, key: str | Sequence[str], order_by: str, columns: Sequence[str] | None = None
+    df: DataFrame,
+    key: str | Sequence[str],
+    order_by: str,
+    columns: Sequence[str] | None = None,
+    rank_col: str | None = None,
 ) -> DataFrame:
     """Keeps, per ``key``, a row with the greatest ``order_by`` value.
 
@@ -41,12 +45,14 @@ def latest_per_key(
     winner is the same under any partitioning and exact repeats count once.
     Implemented as ``max`` over a struct whose first field is ``order_by``:
     an aggregation with a partial step, not a window sort of each key's
-    whole history.
+    whole history. ``rank_col`` adds the kept row's rank within its key,
+    which is always 1, for tables that store it.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in (columns or df.columns) if c not in (*keys, order_by)]
     best = F.max(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_by, *rest]])
+    out = df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_by, *rest]])
+    return out.withColumn(rank_col, F.lit(1).cast("long")) if rank_col else out
 
 
 def collapse_min_of_latest(df: DataFrame, keys: Sequence[str], latest: str, measures: Iterable[str]) -> DataFrame:

@@ -32,13 +32,18 @@ ACTIVITY_COLUMNS = [
 ]
 
 
-def newest_activity(feed: DataFrame) -> DataFrame:
+def newest_activity(feed: DataFrame, rank_col: str | None = None) -> DataFrame:
     """Raw rows: one per incident, the activity version with the greatest ``created_at``."""
-    return latest_per_key(feed.select(*ACTIVITY_COLUMNS), "id_evento", "created_at")
+    return latest_per_key(feed.select(*ACTIVITY_COLUMNS), "id_evento", "created_at", rank_col=rank_col)
 
 
-def type_activity(rows: DataFrame, unaccent: bool, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed activity columns; ``unaccent`` strips accents from description and status."""
+def type_activity(
+    rows: DataFrame, unaccent: bool, extra: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed activity columns; ``unaccent`` strips accents from description and status.
+
+    ``extra`` columns are carried first and ``keep`` columns last.
+    """
     text = strip_accents if unaccent else F.col
     return rows.select(
         *extra,
@@ -51,6 +56,7 @@ def type_activity(rows: DataFrame, unaccent: bool, extra: tuple[str, ...] = ())
         text("status").alias("status"),
         parse_date("data_particao").alias("data_particao"),
         concat_key("id_evento", "sigla", "descricao").alias("primary_key"),
+        *keep,
     )
 
 
@@ -61,7 +67,7 @@ def clean_activities_current(feed: DataFrame) -> DataFrame:
 
 def clean_activities_verbatim(feed: DataFrame) -> DataFrame:
     """Newest activity per incident, text kept as delivered, plus its rank (1)."""
-    return type_activity(newest_activity(feed), unaccent=False).withColumn("last_update", F.lit(1).cast("long"))
+    return type_activity(newest_activity(feed, rank_col="last_update"), unaccent=False, keep=("last_update",))
 
 
 def activities_window(feed: DataFrame, today: dt.date, days: int = 30) -> DataFrame:

@@ -165,3 +165,10 @@ def test_quality_checks_count_failures(spark):
     ]
     report = {(r.check_name, r.severity): r.failures for r in quality.run_checks({"t": df}, checks).collect()}
     assert report == {("k_unique", "error"): 1, ("k_not_null", "error"): 2, ("j_unique", "warn"): 1}
+
+
+def test_latest_per_key_rank_column(spark):
+    df = spark.createDataFrame([("e1", "1", "a"), ("e1", "2", "b"), ("e2", "1", "c")], "k string, c string, v string")
+    out = dedupe.latest_per_key(df, "k", "c", rank_col="rank")
+    assert out.columns == ["k", "c", "v", "rank"]
+    assert rows(out) == [("e1", "2", "b", 1), ("e2", "1", "c", 1)]
