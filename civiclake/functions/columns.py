@@ -29,12 +29,8 @@ DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Valid time of day HH:MM:SS.
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-# Instant text: date, space or T, time, optional fraction, optional zone.
-INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
-)
-INSTANT_ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# Instant text with an offset: date, T, time, then +HH:MM or -HH:MM.
+OFFSET_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -124,14 +120,16 @@ def hour_to_time(h: Column | str) -> Column:
 
 
 def parse_instant(c: Column | str) -> Column:
-    """Text as an instant (``timestamp``).
+    """Text as an instant (``timestamp``), in one of two forms.
 
-    Text without a zone is UTC; a trailing ``Z`` or ``+HH:MM`` offset is
-    honoured. The result does not depend on the session time zone.
+    ``YYYY-MM-DD HH:MM:SS`` is UTC; ``YYYY-MM-DDTHH:MM:SS+HH:MM`` (or ``-HH:MM``)
+    honours its offset. Any other text gives NULL. The result does not
+    depend on the session time zone.
     """
     c = _col(c)
-    zoned = F.when(c.rlike(INSTANT_ZONE_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
-    return F.when(c.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
+    return F.when(c.rlike(DATETIME_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp")).when(
+        c.rlike(OFFSET_INSTANT_PATTERN), c.try_cast("timestamp")
+    )
 
 
 def wall_clock(ts: Column | str, zone: str) -> Column:

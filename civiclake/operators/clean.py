@@ -90,7 +90,7 @@ def parse_local_datetimes(df: DataFrame, cols: Iterable[str], exact: bool = True
 
 
 def parse_instants(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Text to instants: no zone means UTC, a ``Z`` or ``+HH:MM`` offset is honoured."""
+    """Text to instants: ``YYYY-MM-DD HH:MM:SS`` is UTC, the ``T`` form with a ``+HH:MM`` offset honours it."""
     return _replace(df, cols, C.parse_instant)
 
 

@@ -115,8 +115,8 @@ def test_parse_instant_zones(spark):
     utc = one(spark, C.parse_instant, "2024-01-05 10:00:00")
     offset = one(spark, C.parse_instant, "2024-01-05T07:00:00-03:00")
     assert utc is not None and utc == offset
-    assert one(spark, C.parse_instant, "") is None
-    assert one(spark, C.parse_instant, "yesterday") is None
+    for other in ("", "yesterday", "2024-01-05T10:00:00", "2024-01-05 10:00:00.5", "2024-01-05T10:00:00Z", "2024-02-30 10:00:00"):
+        assert one(spark, C.parse_instant, other) is None, other
 
 
 def test_wall_clock_sao_paulo(spark):
