@@ -82,6 +82,16 @@ def canonical_numeric_id(c: Column | str) -> Column:
     return round_half_away(parse_decimal(c, allow_nan=False)).cast("string")
 
 
+def calendar_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """Date of year, month and day parts (integers or integer text).
+
+    NULL when a part is missing or they do not form a valid date; unlike
+    ``make_date`` under ANSI mode, a bad partition value never fails a job.
+    """
+    parts = [_col(p).try_cast("int") for p in (year, month, day)]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
 def parse_local_datetime(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` as a wall-clock ``timestamp_ntz``; else NULL."""
     c = _col(c)

@@ -20,9 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _as_int(c: str) -> Column:
-    return F.col(c).try_cast("int")
+from civiclake.functions.columns import calendar_date
 
 
 def since_cursor_ymd(
@@ -46,9 +44,7 @@ def since_cursor_ymd(
                 & (F.col(d) >= F.lit(str(cursor.day)))
             )
         return df.where((F.col(y) >= cursor.year) & (F.col(m) >= cursor.month) & (F.col(d) >= cursor.day))
-    if text_parts:
-        return df.where(F.make_date(_as_int(y), _as_int(m), _as_int(d)) >= F.lit(cursor))
-    return df.where(F.make_date(F.col(y), F.col(m), F.col(d)) >= F.lit(cursor))
+    return df.where(calendar_date(y, m, d) >= F.lit(cursor))
 
 
 def since_cursor_date(

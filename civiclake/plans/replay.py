@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.columns import mask_negative, parse_decimal, strip_id_suffix
+from civiclake.functions.columns import calendar_date, mask_negative, parse_decimal, strip_id_suffix
 from civiclake.operators.dedupe import collapse_min_of_latest
 from civiclake.plans import rain
 from civiclake.plans.jobs import JOBS, CuratedJob, RunResult, read_table, run_job, table_path
@@ -53,7 +53,7 @@ def replay_daily(
 
 def gauge_delivery_date() -> Column:
     """Delivery day of a 15-minute gauge row (its ``ano``, ``mes``, ``dia``)."""
-    return F.make_date("ano", "mes", "dia")
+    return calendar_date("ano", "mes", "dia")
 
 
 def rain_daily_replay(spark: SparkSession, root: str) -> DataFrame:

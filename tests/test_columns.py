@@ -147,3 +147,10 @@ def test_strip_accents(spark):
     for x, y, z in twice.collect():
         assert y == cases[x]
         assert z == y
+
+
+def test_calendar_date_never_fails(spark):
+    df = spark.createDataFrame([(2024, 3, 31), (2024, 2, 30), (None, 1, 1)], "y int, m int, d int")
+    assert [r[0] for r in df.select(C.calendar_date("y", "m", "d")).collect()] == [dt.date(2024, 3, 31), None, None]
+    text = spark.createDataFrame([("2024", "3", "31"), ("2024", "x", "1")], "y string, m string, d string")
+    assert [r[0] for r in text.select(C.calendar_date("y", "m", "d")).collect()] == [dt.date(2024, 3, 31), None]

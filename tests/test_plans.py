@@ -69,7 +69,8 @@ def test_cursor_filter_prunes_delivery_partitions(spark, work_dir):
     feed.write.partitionBy("ano", "mes", "dia").parquet(f"{root}/rain_gauge_feed.parquet")
     df = rain.rain_since_cursor(spark, root, dt.date(2024, 1, 31))
     [scan] = scans(df)
-    assert "PartitionFilters: [" in scan and "make_date(ano" in scan.split("PartitionFilters: [")[1]
+    partition_filters = scan.split("PartitionFilters: [")[1].split("], ")[0]
+    assert "ano#" in partition_filters and "dia#" in partition_filters
     expected = rain.clean_rain_15min(read_feed(spark, root, "rain_gauge_feed").where("make_date(ano, mes, dia) >= date'2024-01-31'"))
     assert sorted(map(str, df.collect())) == sorted(map(str, expected.collect()))
 

@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.functions.columns import calendar_date
+
 from civiclake.plans import rain, registries
 from civiclake.plans.jobs import JOBS, read_table, run_job, table_path
 from civiclake.sources.scan import read_feed
@@ -85,7 +87,7 @@ def test_incremental_runs_match_one_full_load(spark, work_dir):
     job = JOBS["rain_15min"]
     days = sorted({dt.date(r[7], r[8], r[9]) for r in data})
     for d in days:
-        visible = feed.where(F.make_date("ano", "mes", "dia") <= F.lit(d))
+        visible = feed.where(calendar_date("ano", "mes", "dia") <= F.lit(d))
         run_job(spark, job, root, f"{work_dir}/wh", dt.datetime.combine(d, dt.time(23, 59)), feed=visible)
     assert read_cursor(spark, table_path(f"{work_dir}/wh", job)) == dt.datetime.combine(days[-1], dt.time(23, 59))
     assert rows(read_table(spark, f"{work_dir}/wh", "rain_15min")) == rows(rain.clean_rain_15min(feed))
@@ -97,7 +99,7 @@ def test_stopped_run_is_rerun_to_the_same_table(spark, work_dir):
     job = JOBS["rain_15min"]
     first = dt.datetime(2024, 1, 31, 12)
     feed = read_feed(spark, root, "rain_gauge_feed")
-    early = feed.where(F.make_date("ano", "mes", "dia") < F.lit(first.date()))
+    early = feed.where(calendar_date("ano", "mes", "dia") < F.lit(first.date()))
     for wh in ("clean", "stopped"):
         run_job(spark, job, root, f"{work_dir}/{wh}", first, feed=early)
     later = first + dt.timedelta(days=3)
