@@ -44,7 +44,12 @@ def since_cursor_ymd(
                 & (F.col(d) >= F.lit(str(cursor.day)))
             )
         return df.where((F.col(y) >= cursor.year) & (F.col(m) >= cursor.month) & (F.col(d) >= cursor.day))
-    return df.where(calendar_date(y, m, d) >= F.lit(cursor))
+    on_or_after = calendar_date(y, m, d) >= F.lit(cursor)
+    if dict(df.dtypes).get(y) in ("int", "bigint", "smallint"):
+        # Implied by the date test, and simple enough for the Parquet reader to
+        # skip row groups and files of earlier years.
+        on_or_after = (F.col(y) >= cursor.year) & on_or_after
+    return df.where(on_or_after)
 
 
 def since_cursor_date(

@@ -98,3 +98,8 @@ def test_partitioned_scan_types_partitions_as_declared(spark, work_dir):
     assert df.first().mes_particao == "03"
     with pytest.raises(ValueError, match="partition column"):
         partitioned_scan(spark, path, SCHEMAS["river_level_feed"], "year_month_day_int")
+
+
+def test_cursor_year_reaches_the_parquet_reader(spark, data_dir):
+    [scan] = scans(rain.rain_since_cursor(spark, f"{data_dir}/sf0.001", dt.date(2024, 3, 31)))
+    assert "GreaterThanOrEqual(ano,2024)" in scan.split("PushedFilters: [")[1]
