@@ -96,13 +96,24 @@ def read_monthly(spark: SparkSession, path: str, keep_month: bool = False) -> Da
     return df if keep_month else df.drop(*PARTITIONS)
 
 
-def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str, repeated: str = "replace") -> DataFrame:
     """Replaces matched rows whole and inserts the rest; never deletes.
 
     Rows with a NULL key never match, so they are inserted again on every
-    run that carries them. Repeated batch keys are all inserted.
+    run that carries them. A key repeated in the batch is inserted as every
+    copy. When such a repeated key also matches a stored row, ``repeated``
+    decides: ``"replace"`` swaps the stored row for all copies, ``"fail"``
+    raises before anything is written, as a warehouse ``MERGE`` does.
     """
     keys = batch.select(key).where(F.col(key).isNotNull())
+    if repeated == "fail":
+        twice = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+        clash = twice.join(existing.select(key), key, "left_semi")
+        if not clash.isEmpty():
+            example = clash.first()[0]
+            raise ValueError(f"{key} {example!r} matches a stored row and occurs more than once in the batch")
+    elif repeated != "replace":
+        raise ValueError(f"repeated must be 'replace' or 'fail', not {repeated!r}")
     # A join on a column name moves that column first; keep the table's order.
     kept = existing.join(keys, key, "left_anti").select(*existing.columns)
     return kept.unionByName(batch)
@@ -139,8 +150,26 @@ def rewrite_months(
     batch's ``key`` values, so a row whose date moved leaves no copy behind.
     """
     spark = batch.sparkSession
-    data = f"{path}/data"
     staging = scratch_path(spark, "merge")
+    try:
+        _merge_days(spark, batch, path, staging, merge, date_col, key, key_fixes_month)
+    finally:
+        # A rerun recomputes the batch from its source, so staged rows are only
+        # needed while this run writes.
+        _remove_own(spark, staging)
+
+
+def _merge_days(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    staging: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    date_col: str,
+    key: str | None,
+    key_fixes_month: bool,
+) -> None:
+    data = f"{path}/data"
     # Stage the batch once: every later step reads these files, not the feed.
     dated = with_month(batch, date_col)
     _clustered(dated).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/batch")
@@ -153,7 +182,6 @@ def rewrite_months(
             _clustered(first).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
                 *PARTITIONS
             ).parquet(data)
-        _remove_own(spark, staging)
         return
     # Days are a small, bounded set (one per calendar day), safe to collect.
     affected = {r[0] for r in staged.select(DAY).distinct().collect()}
@@ -161,7 +189,6 @@ def rewrite_months(
         holders = existing.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
         affected |= {r[0] for r in holders.select(DAY).distinct().collect()}
     if not affected:
-        _remove_own(spark, staging)
         return
     affected_days = sorted(affected, key=lambda d: (d is None, d or dt.date.min))
     old = existing.where(_day_filter(affected_days))
@@ -174,7 +201,6 @@ def rewrite_months(
     for day in affected_days:
         if day not in written:
             empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_day_dir(data, day))
-    _remove_own(spark, staging)
 
 
 def upsert_monthly(
@@ -183,18 +209,19 @@ def upsert_monthly(
     key: str,
     date_col: str = "data_particao",
     key_fixes_month: bool = True,
+    repeated: str = "replace",
 ) -> None:
     """Upserts ``batch`` into the monthly table at ``path`` by ``key``.
 
     ``key_fixes_month`` says that a key always lands on the same day (the
     key contains the reading date), so only the batch's days are read and
     rewritten. Otherwise the days holding the batch's keys are rewritten
-    too.
+    too. ``repeated`` is passed to ``keyed_upsert``.
     """
     rewrite_months(
         batch,
         path,
-        lambda old, new: keyed_upsert(old, new, key),
+        lambda old, new: keyed_upsert(old, new, key, repeated),
         date_col=date_col,
         key=key,
         key_fixes_month=key_fixes_month,

@@ -118,3 +118,16 @@ def test_upsert_is_idempotent_for_unique_keys(spark, work_dir):
     once = rows(read_monthly(spark, work_dir))
     upsert_monthly(batch, work_dir, "k")
     assert rows(read_monthly(spark, work_dir)) == once
+
+
+def test_upsert_can_refuse_a_repeated_key_that_matches_a_stored_row(spark, work_dir):
+    monthly_write(spark.createDataFrame([("a", "1", dt.date(2024, 1, 31))], SCHEMA), work_dir)
+    clash = spark.createDataFrame([("a", "2", dt.date(2024, 1, 31)), ("a", "3", dt.date(2024, 1, 31))], SCHEMA)
+    with pytest.raises(ValueError, match="more than once"):
+        upsert_monthly(clash, work_dir, "k", repeated="fail")
+    assert rows(read_monthly(spark, work_dir)) == [("a", "1", dt.date(2024, 1, 31))]
+    fresh = spark.createDataFrame([("b", "2", dt.date(2024, 1, 31)), ("b", "3", dt.date(2024, 1, 31))], SCHEMA)
+    upsert_monthly(fresh, work_dir, "k", repeated="fail")
+    assert [r.k for r in read_monthly(spark, work_dir).collect()].count("b") == 2
+    upsert_monthly(clash, work_dir, "k")
+    assert sorted(r.v for r in read_monthly(spark, work_dir).where("k = 'a'").collect()) == ["2", "3"]
