@@ -80,7 +80,7 @@ class CuratedJob:
     transform: Callable[[DataFrame], DataFrame]
     key: str | None = None
     load_filter: LoadFilter | None = None
-    key_fixes_month: bool = True
+    key_fixes_day: bool = True
     saves_cursor: bool = True
     lookback: bool = False
 
@@ -102,7 +102,7 @@ def _lookback(name, table, feed, transform, key, load_filter) -> CuratedJob:
         transform,
         key=key,
         load_filter=load_filter,
-        key_fixes_month=False,
+        key_fixes_day=False,
         saves_cursor=False,
         lookback=True,
     )
@@ -408,7 +408,7 @@ def run_job(
             monthly_write(job.transform(feed), path)
             return RunResult(job.name, "full", None)
         upsert_monthly(
-            job.transform(job.load_filter(feed, now, componentwise)), path, job.key, key_fixes_month=job.key_fixes_month
+            job.transform(job.load_filter(feed, now, componentwise)), path, job.key, key_fixes_day=job.key_fixes_day
         )
         return RunResult(job.name, "lookback", now)
     cursor = None if full or not exists else read_cursor(spark, path)
@@ -418,7 +418,7 @@ def run_job(
     else:
         cursor = min(cursor, now) - overlap
         batch = job.transform(job.load_filter(feed, cursor, componentwise))
-        upsert_monthly(batch, path, job.key, key_fixes_month=job.key_fixes_month)
+        upsert_monthly(batch, path, job.key, key_fixes_day=job.key_fixes_day)
         mode = "incremental"
     if save and job.saves_cursor:
         save_cursor(spark, path, now)

@@ -133,26 +133,26 @@ def _day_dir(data: str, day: dt.date | None) -> str:
     return f"{data}/{MONTH}={day.replace(day=1).isoformat()}/{DAY}={day.isoformat()}"
 
 
-def rewrite_months(
+def rewrite_days(
     batch: DataFrame,
     path: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     date_col: str = "data_particao",
     key: str | None = None,
-    key_fixes_month: bool = True,
+    key_fixes_day: bool = True,
 ) -> None:
     """Merges ``batch`` into the monthly table at ``path``, rewriting only affected days.
 
     ``merge(old, new)`` receives the stored rows of the affected days and the
     staged batch (both with the ``month`` and ``day`` columns) and returns
     the rows those days should hold. The affected days are the batch's days,
-    plus, when ``key_fixes_month`` is false, the days currently holding the
+    plus, when ``key_fixes_day`` is false, the days currently holding the
     batch's ``key`` values, so a row whose date moved leaves no copy behind.
     """
     spark = batch.sparkSession
     staging = scratch_path(spark, "merge")
     try:
-        _merge_days(spark, batch, path, staging, merge, date_col, key, key_fixes_month)
+        _merge_days(spark, batch, path, staging, merge, date_col, key, key_fixes_day)
     finally:
         # A rerun recomputes the batch from its source, so staged rows are only
         # needed while this run writes.
@@ -167,7 +167,7 @@ def _merge_days(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     date_col: str,
     key: str | None,
-    key_fixes_month: bool,
+    key_fixes_day: bool,
 ) -> None:
     data = f"{path}/data"
     # Stage the batch once: every later step reads these files, not the feed.
@@ -185,7 +185,7 @@ def _merge_days(
         return
     # Days are a small, bounded set (one per calendar day), safe to collect.
     affected = {r[0] for r in staged.select(DAY).distinct().collect()}
-    if not key_fixes_month and key is not None:
+    if not key_fixes_day and key is not None:
         holders = existing.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
         affected |= {r[0] for r in holders.select(DAY).distinct().collect()}
     if not affected:
@@ -208,23 +208,23 @@ def upsert_monthly(
     path: str,
     key: str,
     date_col: str = "data_particao",
-    key_fixes_month: bool = True,
+    key_fixes_day: bool = True,
     repeated: str = "replace",
 ) -> None:
     """Upserts ``batch`` into the monthly table at ``path`` by ``key``.
 
-    ``key_fixes_month`` says that a key always lands on the same day (the
+    ``key_fixes_day`` says that a key always lands on the same day (the
     key contains the reading date), so only the batch's days are read and
     rewritten. Otherwise the days holding the batch's keys are rewritten
     too. ``repeated`` is passed to ``keyed_upsert``.
     """
-    rewrite_months(
+    rewrite_days(
         batch,
         path,
         lambda old, new: keyed_upsert(old, new, key, repeated),
         date_col=date_col,
         key=key,
-        key_fixes_month=key_fixes_month,
+        key_fixes_day=key_fixes_day,
     )
 
 

@@ -3,7 +3,7 @@
 Each stream reads newly arrived staging files with an explicit schema and
 applies every micro-batch to the month-partitioned table through
 ``foreachBatch``. The stored table itself is the state: a batch reads back
-only the months it touches, merges, and rewrites them, so state size never
+only the days it touches, merges, and rewrites them, so state size never
 limits the stream, no lateness limit is needed, and nothing is dropped as
 late. Every merge is idempotent (a minimum, a distinct union, a newest
 version, or an upsert by key), so a micro-batch that is retried after a
@@ -22,14 +22,14 @@ from civiclake.functions.columns import parse_date
 from civiclake.operators.dedupe import collapse_min, latest_per_key
 from civiclake.plans import activities, incidents, rain, satellite, weather
 from civiclake.sources.schemas import RAIN_15MIN_MEASURES, SCHEMAS
-from civiclake.sources.store import read_monthly, rewrite_months, upsert_monthly
+from civiclake.sources.store import read_monthly, rewrite_days, upsert_monthly
 
 
 def read_new_files(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over ``source`` with the declared schema of ``feed``.
 
     ``files_per_batch`` bounds the files one micro-batch takes (by default,
-    all files that have arrived), which bounds the months a batch rewrites.
+    all files that have arrived), which bounds the days a batch rewrites.
     """
     reader = spark.readStream.schema(SCHEMAS[feed])
     if files_per_batch:
@@ -72,7 +72,7 @@ def stream_collapse_min(
         return collapse_min(old.unionByName(new), [*keys, *rest], measures).select(*old.columns)
 
     def apply(batch: DataFrame) -> None:
-        rewrite_months(clean(batch), path, merge)
+        rewrite_days(clean(batch), path, merge)
 
     run_stream(stream, checkpoint, apply)
 
@@ -81,7 +81,7 @@ def stream_distinct(stream: DataFrame, clean: Callable[[DataFrame], DataFrame],
     """Keeps a row only if no equal row was stored by this or an earlier batch."""
 
     def apply(batch: DataFrame) -> None:
-        rewrite_months(clean(batch), path, lambda old, new: old.unionByName(new).distinct())
+        rewrite_days(clean(batch), path, lambda old, new: old.unionByName(new).distinct())
 
     run_stream(stream, checkpoint, apply)
 
@@ -92,7 +92,7 @@ def stream_latest(
     """Keeps each key's newest raw row by ``order_by``, whatever order versions arrive in.
 
     The stored rows keep ``order_by`` so an older arrival never replaces a
-    newer stored version; a key whose newest version changed month moves.
+    newer stored version; a key whose newest version changed day moves.
     """
 
     def apply(batch: DataFrame) -> None:
@@ -103,7 +103,7 @@ def stream_latest(
         def merge(old: DataFrame, new: DataFrame) -> DataFrame:
             return latest_per_key(old.unionByName(new), key, order_by).select(*old.columns)
 
-        rewrite_months(newest, path, merge, date_col="_day", key=key, key_fixes_month=False)
+        rewrite_days(newest, path, merge, date_col="_day", key=key, key_fixes_day=False)
 
     run_stream(stream, checkpoint, apply)
 

@@ -48,10 +48,10 @@ def test_monthly_table_keeps_days_and_null_dates(spark, work_dir):
 def test_upsert_moves_a_key_to_its_new_month(spark, work_dir):
     monthly_write(spark.createDataFrame([("a", "1", dt.date(2024, 1, 31)), ("b", "1", dt.date(2024, 1, 5))], SCHEMA), work_dir)
     moved = spark.createDataFrame([("a", "2", dt.date(2024, 2, 2))], SCHEMA)
-    upsert_monthly(moved, work_dir, "k", key_fixes_month=False)
+    upsert_monthly(moved, work_dir, "k", key_fixes_day=False)
     assert rows(read_monthly(spark, work_dir)) == [("a", "2", dt.date(2024, 2, 2)), ("b", "1", dt.date(2024, 1, 5))]
     # The only row of January moves too: the month ends up empty, not stale.
-    upsert_monthly(spark.createDataFrame([("b", "3", dt.date(2024, 3, 1))], SCHEMA), work_dir, "k", key_fixes_month=False)
+    upsert_monthly(spark.createDataFrame([("b", "3", dt.date(2024, 3, 1))], SCHEMA), work_dir, "k", key_fixes_day=False)
     assert rows(read_monthly(spark, work_dir)) == [("a", "2", dt.date(2024, 2, 2)), ("b", "3", dt.date(2024, 3, 1))]
 
 
