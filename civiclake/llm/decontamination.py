@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.tables import broadcast_if_small, kept, may_contain, membership_filter
+from civiclake.llm.tables import kept, kept_for_join, may_contain, membership_filter
 from civiclake.llm.text import ALPHANUMERIC, Texts, blocks, row_of, scramble, windows
 
 WINDOW = 13
@@ -139,7 +139,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("size"), F.xxhash64("doc_id", "text_hash").alias("hash"))
     place = F.explode(F.when(F.size("places") > 0, F.col("places")).otherwise(F.array(none))).alias("place")
     placed = scanned.select("doc_id", "text_hash", "n_words", place).select("doc_id", "text_hash", "n_words", "place.*")
-    known = broadcast_if_small(kept(items.select("size", "hash", "item_id", F.lit(True).alias("known")).distinct()))
+    known = kept_for_join(items.select("size", "hash", "item_id", F.lit(True).alias("known")).distinct())
     span = F.when(F.col("known"), F.struct("start", (F.col("start") + F.col("size")).alias("end")))
     hits = (
         placed.join(known, ["size", "hash"], "left")
@@ -158,7 +158,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
     bad = find_contamination(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("bad_id"), "text_hash")
-    bad = broadcast_if_small(kept(bad))
+    bad = kept_for_join(bad)
     same = F.expr("xxhash64(row.text) = text_hash AND row.doc_id <=> bad_id")
     return docs.select(F.struct("*").alias("row")).join(bad, same, "left_anti").select("row.*")
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.tables import broadcast_if_small, kept, may_contain, membership_filter
+from civiclake.llm.tables import kept, kept_for_join, may_contain, membership_filter
 from civiclake.llm.text import NOT_SPACE, Texts, blocks, scramble, windows
 
 SHINGLE_WORDS = 5
@@ -104,39 +104,40 @@ def _buckets(sets: DataFrame) -> DataFrame:
     rows = sets.select("set_id", F.explode(runs).alias("path")).withColumn("bucket", F.col("path")[0])
     for level in range(1, levels):
         large = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets")).filter(F.col("sets") > BUCKET_SETS)
-        large = broadcast_if_small(kept(large.select("bucket", F.lit(True).alias("large"))))
+        large = kept_for_join(large.select("bucket", F.lit(True).alias("large")))
         deeper = F.when(F.col("large"), F.col("path")[level]).otherwise(F.col("bucket"))
         rows = rows.join(large, "bucket", "left").select("set_id", "path", deeper.alias("bucket"))
     return rows.select("bucket", "set_id")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on a single smaller one that itself hangs on none."""
+    ends = edges.selectExpr("inline(array(named_struct('id', a, 'up', 1), named_struct('id', b, 'up', 0)))")
+    return ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).filter("ups > 1 OR (ups = 1 AND least = 0)").isEmpty()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``id, label`` of every node in ``a, b`` edges: the label is the smallest id it is connected with.
 
     Each pass links a node's larger neighbours, then its smaller ones, to the
-    smallest of them. Paths shrink by half or more, so few passes are needed,
-    and only edges are shuffled.
+    smallest of them, until every node hangs on its label. Paths shrink by half
+    or more, so few passes are needed, and only edges are shuffled.
     """
 
     def to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        else:
-            both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        down = F.struct(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        up = F.struct(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        both = edges.select(F.inline(F.array(down, up) if larger else F.array(down)))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        linked = both.join(lowest, "a")
-        moved = linked.filter("b > a" if larger else "b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        return moved if larger else moved.union(lowest.select("a", F.col("low").alias("b")))
+        moved = F.struct(F.col("b").alias("a"), F.col("low").alias("b"))
+        if larger:
+            return both.join(lowest, "a").filter("b > a").select("b", "low").toDF("a", "b")
+        return both.join(lowest, "a").select(F.inline(F.array(moved, F.struct("a", F.col("low").alias("b")))))
 
-    current = kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-    mark = None
-    while True:
-        state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == mark:
-            break
-        mark = state
+    current = kept(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _settled(current):
         current = kept(to_smallest(to_smallest(current, True), False).filter("a <> b").distinct())
-    return current.select(F.col("a").alias("id"), F.col("b").alias("label")).union(current.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
+    return current.selectExpr("inline(array(named_struct('id', a, 'label', b), named_struct('id', b, 'label', b)))").distinct()
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -253,11 +254,11 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     compared = kept(_compare_groups(dealt.withColumn("key", F.xxhash64("group")).drop("group")))
     classes = connected(compared.select(F.col("set_id").alias("a"), F.col("label").alias("b")))
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = broadcast_if_small(kept(links.join(classes, F.col("set_id") == F.col("id")).select("set_id", "links", "label")))
-    copies = broadcast_if_small(kept(sets.filter("copies > 1").select("set_id", "copies")))
+    linked = kept_for_join(links.join(classes, F.col("set_id") == F.col("id")).select("set_id", "links", "label"))
+    copies = kept_for_join(sets.filter("copies > 1").select("set_id", "copies"))
     placed = signed.select("doc_id", "text_hash", "set_id").join(linked, "set_id", "left").join(copies, "set_id", "left")
     placed = placed.withColumn("label", F.coalesce("label", F.when(F.col("copies") > 1, F.col("set_id"))))
-    first = broadcast_if_small(kept(placed.filter("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("first"))))
+    first = kept_for_join(placed.filter("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("first")))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     return placed.join(first, "label", "left").select("doc_id", "text_hash", F.coalesce("first", "doc_id").alias("class_id"), n_links.alias("n_links"))
 
@@ -268,9 +269,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of linked rows that repeat an id and text, one stays.
     """
     found = kept(find_near_duplicates(docs))
-    others = kept(found.filter("n_links > 0 AND NOT doc_id <=> class_id").select(F.col("doc_id").alias("other_id"), "text_hash").distinct())
+    others = kept_for_join(found.filter("n_links > 0 AND NOT doc_id <=> class_id").select(F.col("doc_id").alias("other_id"), "text_hash").distinct())
     same = F.expr("xxhash64(row.text) = text_hash AND row.doc_id <=> other_id")
-    left = docs.select(F.struct("*").alias("row")).join(broadcast_if_small(others), same, "left_anti").select("row.*")
+    left = docs.select(F.struct("*").alias("row")).join(others, same, "left_anti").select("row.*")
     repeats = found.filter("n_links > 0").groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
     return left if repeats.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.tables import broadcast_if_small, kept
+from civiclake.llm.tables import kept, kept_for_join
 
 # Pages aligned with one seed; a larger host has several groups of about this size.
 GROUP_PAGES = 200
@@ -242,7 +242,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     sized = pages.select("page_id", "url", "html", host.alias("host"))
     large = sized.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") > GROUP_PAGES)
-    large = broadcast_if_small(kept(large.select("host", F.ceil(F.col("pages") / GROUP_PAGES).alias("groups"))))
+    large = kept_for_join(large.select("host", F.ceil(F.col("pages") / GROUP_PAGES).alias("groups")))
     group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))).alias("group")
     dealt = sized.join(large, "host", "left").select("page_id", "url", "html", "host", group)
 

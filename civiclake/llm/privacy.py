@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.tables import broadcast_if_small, kept, may_contain, membership_filter
+from civiclake.llm.tables import kept, kept_for_join, may_contain, membership_filter
 from civiclake.llm.text import ALPHANUMERIC, Texts, blocks
 
 # Kinds found by form, then words that disclose an entity; also the order of spans with one start.
@@ -170,14 +170,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text has no spans.
     """
     scanned = kept(_scan(docs))
-    risky = broadcast_if_small(kept(disclosing_words(docs, scanned)))
+    risky = kept_for_join(disclosing_words(docs, scanned))
     near = scanned.filter(F.size("beside") > 0).select("doc_id", "text_hash", F.explode("beside").alias("near"))
     words = (
         near.select("doc_id", "text_hash", "near.*").join(risky, ["entity", "word"])
         .groupBy(F.col("doc_id").alias("word_id"), F.col("text_hash").alias("word_hash"), "start", "end").agg(F.max("kind").alias("kind"))
         .groupBy("word_id", "word_hash").agg(F.collect_list(F.struct("start", "end", "kind")).alias("words"))
     )
-    words = broadcast_if_small(kept(words))
+    words = kept_for_join(words)
     joined = scanned.join(words, F.expr("text_hash = word_hash AND doc_id <=> word_id"), "left")
     kinds = F.array(*map(F.lit, KINDS))
     ranked = F.transform(

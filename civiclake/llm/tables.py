@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civiclake.session import shared_root
 
 # Rows up to which a gathered table of narrow rows (under 100 bytes each) is sent to every task.
 BROADCAST_ROWS = 1 << 17
+# Rows that a partition of a stored table holds at least, if there are as many.
+PARTITION_ROWS = 1 << 15
 # Bits of a membership filter: 8 MB, whatever the number of members.
 FILTER_BITS = 26
 
 
+def _stored(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame in the shared checkpoint folder, in partitions that are worth a task each, and its rows."""
+    shared_root(frame.sparkSession)
+    seen = Observation()
+    stored = frame.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint()
+    rows = seen.get["rows"]
+    return stored.coalesce(1 + rows // PARTITION_ROWS), rows
+
+
 def kept(frame: DataFrame) -> DataFrame:
     """The frame, computed once and stored in the shared checkpoint folder."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    return _stored(frame)[0]
 
 
-def broadcast_if_small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Marks a stored table for broadcast if it has at most ``rows`` rows; a larger one is joined by shuffle."""
-    return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
+def kept_for_join(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """The same, marked for broadcast if it has at most ``limit`` rows; a larger one is joined by shuffle."""
+    stored, rows = _stored(frame)
+    return F.broadcast(stored) if rows <= limit else stored
 
 
 def membership_filter(frame: DataFrame, hashed: Column) -> np.ndarray:
