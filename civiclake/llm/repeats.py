@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.tables import broadcast_if_small, kept, may_contain, membership_filter
+from civiclake.llm.tables import kept, may_contain, membership_filter
 from civiclake.llm.text import BLOCK_BYTES, Texts, blocks, row_of, scramble
 
 LENGTH = 400
@@ -336,7 +336,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = keyed.join(broadcast_if_small(kept(ranges)), "row_hash", "left").select("doc_id", "text", "ranges")
+    joined = keyed.join(ranges, "row_hash", "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
