@@ -8,12 +8,16 @@ sure the word predictor is, learned online from documents the predictors have
 not seen, and the mix is refined by how often each combination proved right.
 The score is the log10 probability of all decisions, end of text included.
 
+A text is a gap, then words and gaps in turn: a gap is white space and ends with
+a sign that a word or the end follows. Contexts do not reach across these
+pieces, so each distinct piece is coded once for the whole corpus, and a text
+adds up what its pieces cost.
+
 Beside it stands a plain baseline, the smoothed frequency of each word.
 """
 
 from __future__ import annotations
 
-import functools
 import heapq
 from collections.abc import Iterator
 
@@ -25,14 +29,15 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.repeats import Hashed
 from civiclake.llm.tables import kept
-from civiclake.llm.text import NOT_SPACE, Texts, blocks
+from civiclake.llm.text import NOT_SPACE, Texts, blocks, scramble
 
-END = 255  # never a byte of UTF-8
+# Byte values that UTF-8 never uses: the end of a piece, the end of the text, and what stands before a word or gap.
+MORE, END, WORD, GAP = 254, 255, 253, 252
 FOLDS = 10
 HELD_OUT, MIXER_FOLD = 0, 9
 SMOOTHING = 0.1
-# Text scored together with one table of word counts.
-GROUP_BYTES = 24 << 20
+# Text scored together with one table of piece counts and costs.
+GROUP_BYTES = 16 << 20
 
 # Contexts of the three-byte predictor, and decisions (context and tree node) of the word predictor: fixed sizes, shared by hash.
 LONG_CONTEXTS = 1 << 14
@@ -40,7 +45,7 @@ WORD_SLOTS = 1 << 22
 CHUNK = 1 << 18
 LEVELS = 64
 _MIX = np.uint32(0x9E3779B1)
-_END_TOKEN = np.uint64(1)
+_LAST = np.uint64(0x5851F42D4C957F2D)
 
 
 class Code:
@@ -72,30 +77,88 @@ class Code:
                 self.turns[turn, value, node] = 1
 
 
-def coded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased bytes of all rows, each row followed by the end symbol, and where the rows begin."""
-    texts = texts.lower()
+def pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all pieces of lower-cased rows, and where each row's begin: gap, word, gap and so on."""
+    starts, ends = texts.words(NOT_SPACE)
+    first = np.searchsorted(starts, texts.bounds)
     rows = np.arange(len(texts))
-    data = np.full(len(texts.data) + len(texts), END, np.uint8)
-    inside = np.ones(len(data), bool)
-    inside[texts.bounds[1:] + rows] = False
-    data[inside] = texts.data
-    return data, texts.bounds + np.arange(len(texts) + 1)
+    begin = 2 * first + np.arange(len(first))
+    total = begin[-1]
+    word = np.ones(total, bool)
+    place = np.arange(len(starts)) * 2 + 1 + np.repeat(rows, np.diff(first))
+    word[:] = False
+    word[place] = True
+    start, end = np.zeros(total, np.int64), np.zeros(total, np.int64)
+    start[place], end[place] = starts, ends
+    gap = np.flatnonzero(~word)
+    is_first = np.zeros(total, bool)
+    is_first[begin[:-1]] = True
+    is_last = np.zeros(total, bool)
+    is_last[begin[1:] - 1] = True
+    start[gap] = np.where(is_first[gap], 0, end[gap - 1])
+    start[begin[:-1]] = texts.bounds[:-1]
+    end[gap] = np.where(is_last[gap], 0, start[np.minimum(gap + 1, total - 1)])
+    end[begin[1:] - 1] = texts.bounds[1:]
+    hashes = texts.hashes(start, end)
+    hashes[is_last] = scramble(hashes[is_last] ^ _LAST)
+    return start, end, hashes, begin
+
+
+def vocabulary(texts: DataFrame) -> DataFrame:
+    """``piece, n, mixer, content``: every distinct piece with its count in the training texts and in the mixer's fold.
+
+    ``content`` is what the piece is coded as. ``texts`` has ``fold`` and ``text``.
+    """
 
+    def merge(parts: list[pa.Table]) -> pa.Table:
+        joined = pa.concat_tables(parts).group_by("piece").aggregate([("n", "sum"), ("mixer", "sum"), ("content", "min")])
+        return joined.rename_columns({"n_sum": "n", "mixer_sum": "mixer", "content_min": "content"}).select(["piece", "n", "mixer", "content"])
 
-def contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per byte: the byte before it, a hash of the three before, and one of the word so far; none reaches into another row."""
-    before = np.full((3, len(data)), END, np.uint32)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for block in blocks(batches, "text"):
+            column = Texts(block.column("text")).lower()
+            start, end, hashes, begin = pieces(column)
+            fold = np.repeat(block.column("fold").to_numpy(), np.diff(begin))
+            found, where, place = np.unique(hashes, return_index=True, return_inverse=True)
+            counts = [np.bincount(place, chosen, len(found)).astype(np.int64) for chosen in (fold != HELD_OUT, fold == MIXER_FOLD)]
+            stop = np.full(len(hashes), MORE, np.uint8)
+            stop[begin[1:] - 1] = END
+            data = column.data.tobytes()
+            content = [data[a:b] + bytes([c]) for a, b, c in zip(start[where].tolist(), end[where].tolist(), stop[where].tolist(), strict=True)]
+            parts.append(pa.table({"piece": found.view(np.int64), "n": counts[0], "mixer": counts[1], "content": pa.array(content, pa.binary())}))
+            if sum(map(len, parts)) > 1 << 20:
+                parts = [merge(parts)]
+                if len(parts[0]) > 1 << 19:
+                    yield from parts.pop().combine_chunks().to_batches()
+        if parts:
+            yield from merge(parts).combine_chunks().to_batches()
+
+    rows = texts.mapInArrow(run, "piece long, n long, mixer long, content binary")
+    return rows.groupBy("piece").agg(F.sum("n").alias("n"), F.sum("mixer").alias("mixer"), F.min("content").alias("content"))
+
+
+def _coded(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of coded pieces, where they begin, and which are words."""
+    contents = Texts(column)
+    first = contents.data[contents.bounds[:-1]]
+    return contents.data, contents.bounds, NOT_SPACE[first] & (first < MORE)
+
+
+def contexts(data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per byte: the byte before it, a hash of the three before, and one of the piece so far; none reaches into another piece."""
+    before = np.zeros((3, len(data)), np.uint32)
+    outside = np.where(word, WORD, GAP).astype(np.uint32)
     for back in range(3):
         before[back, back + 1 :] = data[: max(0, len(data) - back - 1)]
         for step in range(back + 1):
             at = bounds[:-1] + step
-            before[back, at[at < bounds[1:]]] = END
+            inside = at < bounds[1:]
+            before[back, at[inside]] = outside[inside]
     long = (before[0] | before[1] << np.uint32(8) | before[2] << np.uint32(16)) * _MIX >> np.uint32(32 - LONG_CONTEXTS.bit_length() + 1)
-    fresh = ~NOT_SPACE[before[0]] | (before[0] == END)
-    begin = np.maximum.accumulate(np.where(fresh, np.arange(len(data)), 0))
-    word = Hashed(data).of(begin, np.arange(len(data)))
-    return before[0], long, word.astype(np.uint32)
+    begin = np.repeat(bounds[:-1], np.diff(bounds))
+    so_far = Hashed(data).of(begin, np.arange(len(data))) + np.repeat(outside, np.diff(bounds))
+    return before[0], long, so_far.astype(np.uint32)
 
 
 def decisions(code: Code, data: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -110,7 +173,7 @@ def decisions(code: Code, data: np.ndarray, word: np.ndarray) -> tuple[np.ndarra
 
 def _level(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
     """Counts as one of ``LEVELS`` steps of log odds; few observations stay near the middle."""
-    odds = np.log((ones + 0.4) / (zeros + 0.4))
+    odds = np.log((ones + 0.1) / (zeros + 0.1))
     return np.clip(np.rint(odds * 4) + LEVELS // 2, 0, LEVELS - 1).astype(np.uint8)
 
 
@@ -119,54 +182,6 @@ def fold(column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % FOLDS, F.lit(1))
 
 
-def _token_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of lower-cased rows, and where each row's begin."""
-    texts = texts.lower()
-    starts, ends = texts.words(NOT_SPACE)
-    return texts.hashes(starts, ends), np.searchsorted(starts, texts.bounds)
-
-
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, counts, len(found)).astype(np.int64)
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all texts: 64-bit hashes of the words and of the end that follows each text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for block in blocks(batches, "text"):
-            hashes, _ = _token_hashes(Texts(block.column("text")))
-            parts += [(np.array([_END_TOKEN]), np.array([len(block)])), np.unique(hashes, return_counts=True)]
-            if sum(len(keys) for keys, _ in parts) > 1 << 22:
-                parts = [_merge(parts)]
-                if len(parts[0][0]) > 1 << 21:
-                    yield pa.RecordBatch.from_arrays([pa.array(parts[0][0].view(np.int64)), pa.array(parts[0][1])], names=["word", "n"])
-                    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        keys, counts = _merge(parts)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
-
-    return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def byte_counts(texts: DataFrame) -> np.ndarray:
-    """How often each byte value occurs in the coded texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for block in blocks(batches, "text"):
-            total += np.bincount(coded(Texts(block.column("text")))[0], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["value", "n"])
-
-    rows = texts.mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(256, np.int64)
-    for row in rows:
-        counts[row["value"]] = row["n"]
-    return counts
-
-
 class Model:
     """The predictors as tables of log-odds levels, and the mix of any three levels."""
 
@@ -176,15 +191,15 @@ class Model:
         self.short, self.long, self.word = levels[:short], levels[short : short + long], levels[short + long :]
         self.costs = np.zeros(2 * LEVELS**3, np.float32)
 
-    def combinations(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def combinations(self, data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every decision as turn and the three levels in one number, and the decisions of each byte."""
-        last, long, word = contexts(data, bounds)
-        length, node, turn, slot = decisions(self.code, data, word)
+        last, long, so_far = contexts(data, bounds, word)
+        length, node, turn, slot = decisions(self.code, data, so_far)
         place = turn * np.uint32(LEVELS) + self.word.take(slot)
         place = place * np.uint32(LEVELS) + self.long.take(np.repeat(long * np.uint32(256), length) + node)
         return place * np.uint32(LEVELS) + self.short.take(np.repeat(last * np.uint32(256), length) + node), length
 
-    def fit_mix(self, counts: np.ndarray, passes: int = 20, rate: float = 0.02, trust: float = 30.0) -> None:
+    def fit_mix(self, counts: np.ndarray, passes: int = 60, rate: float = 0.05, trust: float = 8.0) -> None:
         """Learns the gated weights online from ``counts`` of combinations, then refines each combination."""
         zeros, ones = counts.reshape(2, -1).astype(float)
         seen = np.flatnonzero(zeros + ones)
@@ -206,46 +221,58 @@ class Model:
         refined = np.clip((ones + trust * mixed) / (ones + zeros + trust), 1e-6, 1 - 1e-6)
         self.costs = np.log10(np.concatenate([1 - refined, refined])).astype(np.float32)
 
-    def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log10 probability of every row."""
-        place, length = self.combinations(data, bounds)
+    def scores(self, data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log10 probability of every piece."""
+        place, length = self.combinations(data, bounds, word)
         total = np.concatenate([[0.0], np.cumsum(self.costs.take(place), dtype=np.float64)])
         ends = np.concatenate([[0], np.cumsum(length)])[bounds]
         return total[ends[1:]] - total[ends[:-1]]
 
 
-def _counted(model_or_code: Code, data: np.ndarray, bounds: np.ndarray, total: np.ndarray) -> None:
-    last, long, word = contexts(data, bounds)
-    _, _, turn, slot = decisions(model_or_code, data, word)
-    short, wide = 256 * 256, LONG_CONTEXTS * 256
-    total[:short] += np.bincount(last * np.uint32(256) + data, minlength=short).astype(np.int32)
-    total[short : short + wide] += np.bincount(long * np.uint32(256) + data, minlength=wide).astype(np.int32)
-    total[short + wide :] += np.bincount(slot * np.uint32(2) + turn, minlength=2 * WORD_SLOTS).astype(np.int32)
-
-
-def train(texts: DataFrame) -> Model:
-    """Fits the predictors on all folds but two, and the mix on ``MIXER_FOLD``; ``texts`` has ``fold`` and ``text``.
+def train(words: DataFrame) -> Model:
+    """Fits the predictors to all training folds but one, and the mix to that one, from the vocabulary's counts.
 
     Tasks count into arrays of fixed size, which are added up in pieces; only
     the finished tables, 8 MB for any corpus, reach the driver.
     """
-    spark = texts.sparkSession
-    code = Code(byte_counts(texts.filter(F.col("fold") != HELD_OUT).select("text")))
-    size = 256 * 256 + LONG_CONTEXTS * 256 + 2 * WORD_SLOTS
-    split = size - 2 * WORD_SLOTS
+    spark = words.sparkSession
+    short, wide = 256 * 256, LONG_CONTEXTS * 256
+    split = short + wide
+    size = split + 2 * WORD_SLOTS
+
+    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256)
+        for block in blocks(batches, "content"):
+            data, bounds, _ = _coded(block.column("content"))
+            total += np.bincount(data, np.repeat(block.column("n").to_numpy(), np.diff(bounds)), 256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total.astype(np.int64))], names=["value", "n"])
+
+    frequency = np.zeros(256, np.int64)
+    for row in words.select("n", "content").mapInArrow(count_bytes, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).collect():
+        frequency[row["value"]] = row["n"]
+    code = Code(frequency)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int32)
-        for block in blocks(batches, "text"):
-            _counted(code, *coded(Texts(block.column("text"))), total)
+        total = np.zeros(size, np.int64)
+        for block in blocks(batches, "content"):
+            data, bounds, word = _coded(block.column("content"))
+            weight = np.repeat((block.column("n").to_numpy() - block.column("mixer").to_numpy()).astype(float), np.diff(bounds))
+            last, long, so_far = contexts(data, bounds, word)
+            length, _, turn, slot = decisions(code, data, so_far)
+            for begin, place, each, room in (
+                (0, last * np.uint32(256) + data, weight, short),
+                (short, long * np.uint32(256) + data, weight, wide),
+                (split, slot * np.uint32(2) + turn, np.repeat(weight, length), 2 * WORD_SLOTS),
+            ):
+                total[begin : begin + room] += np.bincount(place, each, room).astype(np.int64)
         for begin in [*range(0, split, CHUNK), *range(split, size, CHUNK)]:
             part = total[begin : min(begin + CHUNK, split if begin < split else size)]
             if part.any():
                 yield pa.RecordBatch.from_arrays([pa.array([begin]), pa.array([zstandard.compress(part.tobytes(), 1)])], names=["begin", "counts"])
 
-    def add(pieces: pa.Table) -> pa.Table:
-        begin = pieces.column("begin")[0].as_py()
-        total = sum(np.frombuffer(zstandard.decompress(x.as_py()), np.int32).astype(np.int64) for x in pieces.column("counts"))
+    def add(parts: pa.Table) -> pa.Table:
+        begin = parts.column("begin")[0].as_py()
+        total = sum(np.frombuffer(zstandard.decompress(x.as_py()), np.int64) for x in parts.column("counts"))
         if begin >= split:
             levels = _level(total[1::2], total[::2])
         else:
@@ -253,88 +280,108 @@ def train(texts: DataFrame) -> Model:
             levels = _level(per_context @ code.turns[1], per_context @ code.turns[0]).reshape(-1)
         return pa.table({"begin": [begin], "levels": [levels.tobytes()]})
 
-    learned = texts.filter(~F.col("fold").isin(HELD_OUT, MIXER_FOLD)).select("text")
     levels = np.full(split + WORD_SLOTS, LEVELS // 2, np.uint8)
-    for row in learned.mapInArrow(count, "begin long, counts binary").groupBy("begin").applyInArrow(add, "begin long, levels binary").collect():
+    learned = words.filter("n > mixer").mapInArrow(count, "begin long, counts binary")
+    for row in learned.groupBy("begin").applyInArrow(add, "begin long, levels binary").collect():
         begin = row["begin"] if row["begin"] < split else split + (row["begin"] - split) // 2
         levels[begin : begin + len(row["levels"])] = np.frombuffer(row["levels"], np.uint8)
     model = Model(code, levels)
     shared = spark.sparkContext.broadcast(model)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * LEVELS**3, np.int64)
-        for block in blocks(batches, "text"):
-            total += np.bincount(shared.value.combinations(*coded(Texts(block.column("text"))))[0], minlength=len(total))
+        total = np.zeros(2 * LEVELS**3)
+        for block in blocks(batches, "content"):
+            data, bounds, word = _coded(block.column("content"))
+            place, length = shared.value.combinations(data, bounds, word)
+            weight = np.repeat(block.column("mixer").to_numpy().astype(float), np.diff(bounds))
+            total += np.bincount(place, np.repeat(weight, length), len(total))
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["place", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen].astype(np.int64))], names=["place", "n"])
 
     counts = np.zeros(2 * LEVELS**3, np.int64)
-    fitting = texts.filter(F.col("fold") == MIXER_FOLD).select("text").mapInArrow(combine, "place long, n long")
-    found = fitting.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = words.filter("mixer > 0").mapInArrow(combine, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
     model.fit_mix(counts)
     return model
 
 
-def _words_of_groups(grouped: DataFrame) -> DataFrame:
-    """The distinct words of every group of texts."""
+def _costs(words: DataFrame, model: Model) -> DataFrame:
+    """``piece, n, cost``: the log10 probability of every distinct piece."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, np.ndarray] = {}
+        for block in blocks(batches, "content"):
+            costs = shared.value.scores(*_coded(block.column("content"))).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([block.column("piece"), block.column("n"), pa.array(costs)], names=["piece", "n", "cost"])
+
+    return words.mapInArrow(run, "piece long, n long, cost float")
+
+
+def _pieces_of_groups(grouped: DataFrame) -> DataFrame:
+    """The distinct pieces of every group of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[np.ndarray]] = {}
         for block in blocks(batches, "text"):
-            hashes, first = _token_hashes(Texts(block.column("text")))
-            groups = np.repeat(block.column("group").to_numpy(), np.diff(first))
-            for group in np.unique(block.column("group").to_numpy()):
-                found[group] = np.union1d(found.get(group, np.array([_END_TOKEN])), hashes[groups == group])
-        for group, words in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), group)), pa.array(words.view(np.int64))], names=["group", "word"])
+            _, _, hashes, begin = pieces(Texts(block.column("text")).lower())
+            groups = block.column("group").to_numpy()
+            for group in np.unique(groups):
+                own = hashes if groups.min() == groups.max() else hashes[np.repeat(groups == group, np.diff(begin))]
+                found.setdefault(group, []).append(np.unique(own))
+        for group, parts in found.items():
+            distinct = np.unique(np.concatenate(parts))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), group)), pa.array(distinct.view(np.int64))], names=["group", "piece"])
 
-    return grouped.mapInArrow(run, "group long, word long")
+    return grouped.mapInArrow(run, "group long, piece long")
 
 
 def score(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
     Texts are dealt into groups of about ``GROUP_BYTES``; each group is scored
-    next to the counts of its own words, so no task holds the vocabulary. A
-    NULL text is empty and has only its end; a document without an id is in a
-    training fold; repeated rows are scored one by one. With nothing to learn
-    from, no word is known and the counters are even.
+    next to the counts and costs of its own pieces, so no task holds the
+    vocabulary. A NULL text is empty and has only its end; a document without
+    an id is in a training fold; repeated rows are scored one by one. With
+    nothing to learn from, no word is known and all decisions are even.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", fold().alias("fold"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = spark.sparkContext.broadcast(train(texts))
-    counts = kept(count_words(texts.filter(F.col("fold") != HELD_OUT).select("text")))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    known = counts.filter("n > 0")
-    whole = np.log10(tokens + SMOOTHING * (distinct + 1))
+    size, ends = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(F.col("fold") != HELD_OUT)).first()
+    words = kept(vocabulary(texts.select("fold", "text")))
+    model = train(words)
+    # Words begin with neither white space nor a sign for an end; the baseline knows no gaps, but one end for each text.
+    start = F.conv(F.hex(F.substring("content", 1, 1)), 16, 10).cast("int")
+    is_word = ~start.isin(0x20, *range(0x09, 0x0E), MORE, END)
+    total, distinct = words.filter(is_word & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens = total + ends
+    whole = np.log10(tokens + SMOOTHING * (distinct + (ends > 0) + 1))
+    end_score = np.log10(ends + SMOOTHING) - whole
 
     groups = 1 + size // GROUP_BYTES
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))).repartition(groups, "group")
-    looked_up = _words_of_groups(grouped).join(known, "word").select("group", "word", "n")
+    looked_up = _pieces_of_groups(grouped).join(_costs(words, model), "piece").select("group", "piece", "n", "cost")
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
-    def run(rows: pa.Table, words: pa.Table) -> pa.Table:
-        keys, n = words.column("word").to_numpy().view(np.uint64), words.column("n").to_numpy()
+    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+        keys, n, cost = known.column("piece").to_numpy().view(np.uint64), known.column("n").to_numpy(), known.column("cost").to_numpy()
         order = np.argsort(keys)
-        keys, n = np.append(keys[order], np.uint64(0)), np.append(n[order], 0)
+        keys, n, cost = keys[order], n[order], cost[order].astype(np.float64)
+        base = np.log10(n + SMOOTHING) - whole
         out = []
         for block in blocks(rows.to_batches(), "text"):
-            column = Texts(block.column("text"))
-            hashes, first = _token_hashes(column)
-            hashes, first = np.insert(hashes, first[1:], _END_TOKEN), first + np.arange(len(first))
-            place = np.searchsorted(keys[:-1], hashes)
-            c = np.where(keys[place] == hashes, n[place], 0)
-            sums = [np.add.reduceat(x, first[:-1]) for x in (np.log10(c + SMOOTHING) - whole, (c > 0).astype(np.int64))]
+            _, _, hashes, begin = pieces(Texts(block.column("text")).lower())
+            place = np.searchsorted(keys, hashes)
+            counted = np.arange(len(hashes)) - np.repeat(begin[:-1], np.diff(begin)) & 1 == 1
+            sums = [np.add.reduceat(x, begin[:-1]) for x in (np.where(counted, base[place], 0), counted & (n[place] > 0), cost[place])]
             held = pa.array(block.column("fold").to_numpy() == HELD_OUT)
-            columns = [block.column("doc_id"), held, pa.array(np.diff(first)), pa.array(sums[1]), pa.array(np.full(len(block), tokens))]
-            out.append(pa.RecordBatch.from_arrays([*columns, pa.array(sums[0]), pa.array(model.value.scores(*coded(column)))], names=names))
+            n_tokens = (np.diff(begin) - 1) // 2 + 1
+            columns = [block.column("doc_id"), held, pa.array(n_tokens), pa.array(sums[1].astype(np.int64) + (ends > 0)), pa.array(np.full(len(block), tokens))]
+            out.append(pa.RecordBatch.from_arrays([*columns, pa.array(sums[0] + end_score), pa.array(sums[2])], names=names))
         return pa.Table.from_batches(out)
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return grouped.groupBy("group").cogroup(looked_up.groupBy("group")).applyInArrow(functools.partial(run), schema)
+    return grouped.groupBy("group").cogroup(looked_up.groupBy("group")).applyInArrow(run, schema)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
