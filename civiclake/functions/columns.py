@@ -13,6 +13,7 @@ Java regular expressions are used with ``\\z`` (end of input) rather than
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Plain decimal text: optional minus, digits, optional fraction.
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+# The same without a minus, or with one before nothing but zeros.
+NOT_NEGATIVE_PATTERN = r"^(-(?=[0.]+\z))?[0-9]+(\.[0-9]+)?\z"
 # Not-a-number text, in any letter case.
 NAN_PATTERN = r"^(?i)nan\z"
 # Wall-clock datetime in exactly the form YYYY-MM-DD HH:MM:SS.
@@ -50,6 +53,13 @@ def parse_decimal(c: Column | str, allow_nan: bool = True) -> Column:
     return parsed
 
 
+def parse_not_negative(c: Column | str) -> Column:
+    """Like ``parse_decimal``, with negative numbers as NULL; each text is converted once."""
+    c = _col(c)
+    parsed = F.when(c.rlike(NOT_NEGATIVE_PATTERN), c.try_cast("double") + F.lit(0.0))
+    return parsed.when(c.rlike(NAN_PATTERN), F.lit(float("nan")))
+
+
 def mask_negative(d: Column | str) -> Column:
     """A negative number becomes NULL; zero, NaN and positives stay."""
     d = _col(d)
@@ -170,7 +180,7 @@ def _accent_map() -> tuple[str, str]:
     deleting the combining marks leaves behind.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
         if nfd == ch:

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Integer text: optional minus and digits, nothing around them.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+
 
 def integer_id_or_fail(col: str):
     """The id read as a long; a non-NULL id that is not integer text fails."""
     c = F.col(col)
-    as_long = c.try_cast("long")
+    as_long = F.when(c.rlike(INTEGER_PATTERN), c.try_cast("long"))
     failure = F.raise_error(F.concat(F.lit(f"{col} is not integer text: "), c))
     return F.when(c.isNotNull() & as_long.isNull(), failure).otherwise(as_long)
 
@@ -25,7 +28,7 @@ def sort_numeric_strict(df: DataFrame, col: str) -> DataFrame:
 
 def sort_numeric_lenient(df: DataFrame, col: str) -> DataFrame:
     """Orders text ids by value; non-integer ids first, as NULL."""
-    return df.orderBy(F.col(col).try_cast("long").asc_nulls_first())
+    return df.orderBy(F.when(F.col(col).rlike(INTEGER_PATTERN), F.col(col).try_cast("long")).asc_nulls_first())
 
 
 def sort_text(df: DataFrame, col: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Descriptions of the curated tables and their columns.
 
 Table descriptions are listed per job; column descriptions follow from the
-column's name, since the same names carry the same meaning in every table.
+column's name, since the same names carry the same meaning in every table. A
+column without a description cannot be published.
 """
 
 from __future__ import annotations
@@ -61,6 +62,60 @@ _COLUMN_DOCS: dict[str, str] = {
     "data_inicio": "Start instant.",
     "data_fim": "End instant.",
     "data_chegada": "Arrival instant of the agency.",
+    "temperatura": "Air temperature, °C.",
+    "temperatura_minima": "Lowest air temperature of the past hour, °C.",
+    "temperatura_maxima": "Highest air temperature of the past hour, °C.",
+    "temperatura_orvalho": "Dew point, °C.",
+    "temperatura_orvalho_minimo": "Lowest dew point of the past hour, °C.",
+    "temperatura_orvalho_maximo": "Highest dew point of the past hour, °C.",
+    "sensacao_termica": "Apparent temperature, °C.",
+    "pressao": "Air pressure at the station, hPa.",
+    "pressao_minima": "Lowest air pressure of the past hour, hPa.",
+    "pressao_maxima": "Highest air pressure of the past hour, hPa.",
+    "umidade": "Relative humidity, whole percent.",
+    "umidade_minima": "Lowest relative humidity of the past hour, percent.",
+    "umidade_maxima": "Highest relative humidity of the past hour, percent.",
+    "direcao_vento": "Direction the wind comes from, degrees clockwise from north.",
+    "velocidade_vento": "Wind speed, in the unit the station reports.",
+    "rajada_vento_max": "Strongest gust of the past hour, m/s.",
+    "radiacao_global": "Global solar radiation of the past hour, kJ/m².",
+    "condicoes_tempo": "Weather at the airfield in words, such as rain or haze.",
+    "ceu": "Cloud cover over the airfield in words.",
+    "teto": "Height of the lowest cloud layer that covers most of the sky, as reported.",
+    "visibilidade": "Distance at which objects can be made out, as reported.",
+    "altura_agua": "Height of the water above the gauge's zero, m.",
+    "rrqpe": "Rain rate estimated from the satellite image, mm/h.",
+    "tpw": "Water vapour in the whole air column, as mm of rain.",
+    "cmi": "Brightness temperature of the long-wave infrared band, K; cold means high clouds.",
+    "bairro": "Neighbourhood where the incident happened.",
+    "prazo": "How soon the incident should be dealt with.",
+    "gravidade": "How severe the incident is.",
+    "tipo": "Kind of incident, planned or not.",
+    "cota": "Height of the station above sea level, m.",
+    "x": "Easting of the station on the city's map grid, m.",
+    "y": "Northing of the station on the city's map grid, m.",
+    "endereco": "Street address of the station.",
+    "situacao": "Whether the station is in operation.",
+    "data_inicio_operacao": "When the station began to measure.",
+    "data_fim_operacao": "When the station stopped measuring; NULL while it runs.",
+    "data_atualizacao": "When this registry entry was last changed.",
+    "data_implantacao": "When the station was installed.",
+    "tipo_estacao": "How the station measures and reports, for example automatically.",
+    "regiao_hidrografica": "Hydrographic region that the station lies in.",
+    "bacia": "River basin that the station lies in.",
+    "reservatorio_monitorado": "River or reservoir whose level the station watches.",
+    "altitude": "Height of the station above sea level, m.",
+    "entidade_responsavel": "Organisation that runs the station.",
+    "intensidade_vento": "Name of the wind class.",
+    "velocidade_minima": "Wind speed from which the class applies.",
+    "velocidade_maxima": "Wind speed up to which the class applies.",
+    "id_camera": "Id of the camera.",
+    "endereco_camera": "Street or crossing that the camera looks at.",
+    "posicao_camera": "How and where the camera is mounted.",
+    "pop_titulo": "Title of the standard operating procedure.",
+    "orgao": "Full name of the agency.",
+    "acao": "What the agency does under the procedure.",
+    "month": "First day of the row's month, by which the table is stored.",
     "last_update": "Rank of the version within its incident (1 is the newest).",
 }
 
@@ -72,4 +127,4 @@ def column_doc(name: str) -> str:
     m = re.fullmatch(r"acumulado_chuva_(.+)", name)
     if m:
         return f"Rain accumulated over the window '{m.group(1)}', in mm; NULL when negative or unreadable."
-    return name.replace("_", " ").capitalize() + "."
+    raise KeyError(f"column {name} has no description")

@@ -31,6 +31,9 @@ from civiclake.operators.incremental import lookback_window
 from civiclake.session import use_utc
 from civiclake.sources.scan import read_feed
 
+# Days of partitions that a daily run reads again.
+LOOKBACK_DAYS = 30
+
 INCIDENT_COLUMNS = [
     "id_evento",
     "id_pop",
@@ -99,7 +102,7 @@ def clean_incidents_versions(feed: DataFrame) -> DataFrame:
     return distinct_rows(typed)
 
 
-def last_30_days(feed: DataFrame, today: dt.date, days: int = 30) -> DataFrame:
+def last_30_days(feed: DataFrame, today: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Partitions dated from ``today - days`` to ``today``, read as dates."""
     return lookback_window(feed, F.col("data_particao").try_cast("date"), today, days)
 
@@ -119,6 +122,15 @@ def incidents_versions(spark: SparkSession, root: str) -> DataFrame:
     return clean_incidents_versions(read_feed(spark, root, "incident_feed"))
 
 
+def incidents_versions_daily_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The version table after daily runs over the whole history.
+
+    Each run replaces the versions dated inside its window with those it read
+    again and keeps older ones, so the runs add up to every dated version.
+    """
+    return incidents_versions(spark, root).where(F.col("data_particao").isNotNull())
+
+
 def incidents_last_30_days(spark: SparkSession, root: str, today: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """One daily run of the current-incident job for ``today``."""
     use_utc(spark)
@@ -228,3 +240,5 @@ INCIDENTS_LAST_30_DAYS_SQL = _newest_incident_sql(
 INCIDENTS_DAILY_REPLAY_SQL = _newest_incident_sql(
     "WHERE TRY_CAST(data_particao AS DATE) IS NOT NULL", "TRY_CAST(data_particao AS DATE) DESC, created_at DESC"
 )
+
+INCIDENT_VERSIONS_DAILY_REPLAY_SQL = f"SELECT * FROM ({INCIDENT_VERSIONS_SQL}) WHERE data_particao IS NOT NULL"

@@ -19,6 +19,7 @@ replayed.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -28,9 +29,19 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.columns import parse_local_datetime
 from civiclake.operators.incremental import after_event_time, since_cursor_date, since_cursor_hour, since_cursor_ymd
+from civiclake.operators.ordering import sort_numeric_lenient, sort_numeric_strict, sort_text
 from civiclake.plans import activities, incidents, rain, registries, river, satellite, weather
 from civiclake.sources.scan import read_feed
-from civiclake.sources.store import full_refresh, monthly_write, read_cursor, read_monthly, save_cursor, upsert_monthly
+from civiclake.sources.store import (
+    finish_swap,
+    full_refresh,
+    monthly_write,
+    path_exists,
+    read_cursor,
+    read_monthly,
+    save_cursor,
+    upsert_monthly,
+)
 
 LoadFilter = Callable[[DataFrame, dt.datetime, bool], DataFrame]
 
@@ -83,6 +94,11 @@ class CuratedJob:
     key_fixes_day: bool = True
     saves_cursor: bool = True
     lookback: bool = False
+    # A table of versions: a run replaces only those inside the days it read again.
+    keeps_older: bool = False
+    # Loads from a given date instead of from a saved cursor.
+    backfill: bool = False
+    sort: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def incremental(self) -> bool:
@@ -93,7 +109,7 @@ def _ts(name, dataset, table, feed, transform, load_filter, key="primary_key") -
     return CuratedJob(name, dataset, table, feed, transform, key=key, load_filter=load_filter)
 
 
-def _lookback(name, table, feed, transform, key, load_filter) -> CuratedJob:
+def _lookback(name, table, feed, transform, key, load_filter, keeps_older=False) -> CuratedJob:
     return CuratedJob(
         name,
         "adm_cor_comando",
@@ -105,11 +121,20 @@ def _lookback(name, table, feed, transform, key, load_filter) -> CuratedJob:
         key_fixes_day=False,
         saves_cursor=False,
         lookback=True,
+        keeps_older=keeps_older,
     )
 
 
-def _registry(name, dataset, table, feed, transform) -> CuratedJob:
-    return CuratedJob(name, dataset, table, feed, transform, saves_cursor=False)
+def _by_number(column: str, strict: bool = True) -> Callable[[DataFrame], DataFrame]:
+    return lambda table: (sort_numeric_strict if strict else sort_numeric_lenient)(table, column)
+
+
+def _by_text(column: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda table: sort_text(table, column)
+
+
+def _registry(name, dataset, table, feed, transform, sort) -> CuratedJob:
+    return CuratedJob(name, dataset, table, feed, transform, saves_cursor=False, sort=sort)
 
 
 # Dataset and table names under which each curated table is published.
@@ -172,6 +197,17 @@ JOBS: dict[str, CuratedJob] = {
             weather.clean_weather_synoptic,
             _synoptic_after,
         ),
+        CuratedJob(
+            "weather_synoptic_backfill",
+            "meio_ambiente_clima",
+            "meteorologia_inmet_temp",
+            "weather_station_feed",
+            weather.clean_weather_synoptic,
+            key="primary_key",
+            load_filter=_ymd_text,
+            saves_cursor=False,
+            backfill=True,
+        ),
         _ts(
             "weather_airfield",
             "clima_estacao_meteorologica",
@@ -243,6 +279,7 @@ JOBS: dict[str, CuratedJob] = {
             incidents.clean_incidents_versions,
             "id_evento",
             _last_30_days,
+            keeps_older=True,
         ),
         _lookback(
             "activities_current",
@@ -266,6 +303,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_alertario",
             "rain_station_registry",
             registries.clean_city_gauges,
+            _by_number("id_estacao"),
         ),
         _registry(
             "stations_street_weather",
@@ -273,6 +311,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_alertario_met",
             "rain_station_registry",
             registries.clean_street_weather_stations,
+            _by_number("id_estacao"),
         ),
         _registry(
             "stations_network2",
@@ -280,6 +319,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_cemaden",
             "network2_station_registry",
             registries.clean_station_positions,
+            _by_number("id_estacao", strict=False),
         ),
         _registry(
             "stations_siren",
@@ -287,6 +327,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_websirene",
             "siren_station_registry",
             registries.clean_station_positions,
+            _by_number("id_estacao", strict=False),
         ),
         _registry(
             "stations_state_rain",
@@ -294,6 +335,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_inea",
             "state_rain_station_registry",
             registries.clean_state_rain_stations,
+            _by_number("id_estacao"),
         ),
         _registry(
             "stations_state_river",
@@ -301,6 +343,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_inea_flu",
             "state_river_station_registry",
             registries.clean_state_river_stations,
+            _by_number("id_estacao"),
         ),
         _registry(
             "stations_synoptic",
@@ -308,6 +351,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_inmet",
             "synoptic_station_registry",
             registries.clean_synoptic_stations,
+            _by_text("id_estacao"),
         ),
         _registry(
             "stations_airfield",
@@ -315,6 +359,7 @@ JOBS: dict[str, CuratedJob] = {
             "estacoes_redemet",
             "airfield_station_registry",
             registries.clean_airfield_stations,
+            _by_text("id_estacao"),
         ),
         _registry(
             "wind_bands",
@@ -322,14 +367,16 @@ JOBS: dict[str, CuratedJob] = {
             "intensidade_vento",
             "wind_band_table",
             registries.clean_wind_bands,
+            None,
         ),
-        _registry("cameras", "fiscalizacao_rua", "enderecos_cameras", "camera_registry", registries.clean_cameras),
+        _registry("cameras", "fiscalizacao_rua", "enderecos_cameras", "camera_registry", registries.clean_cameras, None),
         _registry(
             "procedures",
             "adm_cor_comando",
             "procedimento_operacional_padrao",
             "procedure_catalog",
             registries.clean_procedures,
+            _by_number("id_pop"),
         ),
         _registry(
             "procedures_unaccented",
@@ -337,6 +384,7 @@ JOBS: dict[str, CuratedJob] = {
             "procedimento_operacional_padrao_nova_api",
             "procedure_catalog",
             registries.clean_procedures_unaccented,
+            _by_number("id_pop"),
         ),
         _registry(
             "procedure_agencies",
@@ -344,31 +392,19 @@ JOBS: dict[str, CuratedJob] = {
             "procedimento_operacional_padrao_orgaos_responsaveis",
             "procedure_agency",
             registries.clean_procedure_agencies,
+            None,
         ),
     ]
 }
 
-# The synoptic backfill reloads history from a given date into its own
-# table; it reads no cursor and saves none.
-SYNOPTIC_BACKFILL = CuratedJob(
-    "weather_synoptic_backfill",
-    "meio_ambiente_clima",
-    "meteorologia_inmet",
-    "weather_station_feed",
-    weather.clean_weather_synoptic,
-    key="primary_key",
-    load_filter=_ymd_text,
-    saves_cursor=False,
-)
-
-
 @dataclass(frozen=True)
 class RunResult:
-    """What one run did: the mode and the cursor it read (if any)."""
+    """What one run did: the mode, the cursor it read (if any), and why it failed (if it did)."""
 
     job: str
     mode: str
     cursor: dt.datetime | None
+    error: str | None = None
 
 
 def table_path(warehouse: str, job: CuratedJob) -> str:
@@ -387,6 +423,7 @@ def run_job(
     overlap: dt.timedelta = dt.timedelta(0),
     save: bool = True,
     feed: DataFrame | None = None,
+    backfill_from: dt.date | None = None,
 ) -> RunResult:
     """One scheduled run of ``job`` at wall-clock time ``now``.
 
@@ -394,21 +431,36 @@ def run_job(
     deliveries; ``componentwise`` applies the part-by-part partition comparison of
     the legacy loads. ``save=False`` stops after the data write, before the cursor
     is saved (a rerun then repeats the same load). ``feed`` replaces the
-    staging table (for example, the feed as it stood on a past day).
+    staging table (for example, the feed as it stood on a past day). A backfill
+    job loads deliveries from ``backfill_from`` on, or all if it is ``None``.
     """
     path = table_path(warehouse, job)
     if feed is None:
         feed = read_feed(spark, feed_root, job.feed)
+    finish_swap(spark, path)
     if not job.incremental:
-        full_refresh(job.transform(feed), path)
+        table = job.transform(feed)
+        full_refresh(job.sort(table) if job.sort else table, path)
         return RunResult(job.name, "rebuild", None)
-    exists = read_monthly(spark, path) is not None
+    exists = path_exists(spark, f"{path}/data")
+    if job.backfill:
+        if backfill_from is not None:
+            feed = job.load_filter(feed, dt.datetime.combine(backfill_from, dt.time()), componentwise)
+        if exists and not full:
+            upsert_monthly(job.transform(feed), path, job.key)
+        else:
+            monthly_write(job.transform(feed), path)
+        return RunResult(job.name, "backfill", None)
     if job.lookback:
         if full or not exists:
             monthly_write(job.transform(feed), path)
             return RunResult(job.name, "full", None)
         upsert_monthly(
-            job.transform(job.load_filter(feed, now, componentwise)), path, job.key, key_fixes_day=job.key_fixes_day
+            job.transform(job.load_filter(feed, now, componentwise)),
+            path,
+            job.key,
+            key_fixes_day=job.key_fixes_day,
+            since=now.date() - dt.timedelta(days=incidents.LOOKBACK_DAYS) if job.keeps_older else None,
         )
         return RunResult(job.name, "lookback", now)
     cursor = None if full or not exists else read_cursor(spark, path)
@@ -425,19 +477,6 @@ def run_job(
     return RunResult(job.name, mode, cursor)
 
 
-def backfill_synoptic(spark: SparkSession, feed_root: str, warehouse: str, run_date: dt.date) -> RunResult:
-    """Reloads synoptic readings delivered on or after ``run_date`` into the backfill table."""
-    job = SYNOPTIC_BACKFILL
-    path = table_path(warehouse, job)
-    feed = read_feed(spark, feed_root, job.feed)
-    batch = job.transform(job.load_filter(feed, dt.datetime.combine(run_date, dt.time()), False))
-    if read_monthly(spark, path) is None:
-        monthly_write(batch, path)
-    else:
-        upsert_monthly(batch, path, "primary_key")
-    return RunResult(job.name, "backfill", None)
-
-
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A curated table as stored, without its storage helper column."""
     job = JOBS[name]
@@ -457,38 +496,43 @@ def refresh_all(
     now: dt.datetime,
     feeds: Mapping[str, DataFrame] | None = None,
     parallelism: int = 2,
+    backfill_from: dt.date | None = None,
 ) -> DataFrame:
     """Runs every curated job once for ``now``; returns one row per job.
 
     ``feeds`` supplies staging tables by name in place of reading them from
     ``feed_root``. The jobs are independent, so ``parallelism`` of them are
     submitted at a time from separate threads and Spark runs their stages
-    side by side. Columns: job, dataset, table_name, mode, cursor, rows (rows
-    stored after the run, counted by Spark from the written table).
+    side by side; a job that fails leaves its table as it was and does not stop
+    the others. Columns: job, dataset, table_name, status (``stored`` or
+    ``failed``), mode, cursor, rows (rows stored after the run, counted by Spark
+    from the written table; NULL for a failed job) and error.
     """
     feeds = feeds or {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
 
         def run(job: CuratedJob) -> RunResult:
-            return run_job(spark, job, feed_root, warehouse, now, feed=feeds.get(job.feed))
+            try:
+                return run_job(spark, job, feed_root, warehouse, now, feed=feeds.get(job.feed), backfill_from=backfill_from)
+            except Exception as error:  # reported in the job's row
+                return RunResult(job.name, "failed", None, f"{type(error).__name__}: {error}"[:1000])
 
         results = list(pool.map(run, JOBS.values()))
     parts = []
     for r in results:
         job = JOBS[r.job]
+        stored = read_table(spark, warehouse, r.job) if r.error is None else spark.range(1)
+        rows = F.count(F.lit(1)) if r.error is None else F.lit(None).cast("long")
         parts.append(
-            read_table(spark, warehouse, r.job)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
+            stored.agg(F.count(F.lit(1)).alias("n"), rows.alias("rows")).select(
                 F.lit(job.name).alias("job"),
                 F.lit(job.dataset).alias("dataset"),
                 F.lit(job.table).alias("table_name"),
+                F.lit("stored" if r.error is None else "failed").alias("status"),
                 F.lit(r.mode).alias("mode"),
                 F.lit(r.cursor).cast("timestamp_ntz").alias("cursor"),
                 "rows",
+                F.lit(r.error).cast("string").alias("error"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

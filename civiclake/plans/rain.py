@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.columns import (
     concat_key,
-    mask_negative,
-    parse_decimal,
     parse_local_datetime,
+    parse_not_negative,
     strip_id_suffix,
 )
 from civiclake.operators.dedupe import collapse_min
@@ -38,7 +37,7 @@ def _collapse(feed: DataFrame, station: Column, measures: list[str]) -> DataFram
     parsed = feed.select(
         station.alias("id_estacao"),
         F.col("data_medicao"),
-        *[mask_negative(parse_decimal(m)).alias(m) for m in measures],
+        *[parse_not_negative(m).alias(m) for m in measures],
     )
     return collapse_min(parsed, ["id_estacao", "data_medicao"], measures)
 
@@ -52,7 +51,12 @@ def clean_rain_15min(feed: DataFrame) -> DataFrame:
     return finish_rain_15min(_collapse(feed, strip_id_suffix("id_estacao"), RAIN_15MIN_MEASURES))
 
 
-def finish_rain_15min(reduced: DataFrame) -> DataFrame:
+def rain_15min_state(feed: DataFrame) -> DataFrame:
+    """The table's rows with their raw reading time, which tells rows apart that have no station id."""
+    return finish_rain_15min(_collapse(feed, strip_id_suffix("id_estacao"), RAIN_15MIN_MEASURES), "data_medicao")
+
+
+def finish_rain_15min(reduced: DataFrame, *more: str) -> DataFrame:
     """Output columns of the 15-minute table from one reduced row per station and raw time."""
     reading = parse_local_datetime("data_medicao")
     return reduced.select(
@@ -61,6 +65,7 @@ def finish_rain_15min(reduced: DataFrame) -> DataFrame:
         *RAIN_15MIN_MEASURES,
         F.date_format(reading, "HH:mm:ss").alias("horario"),
         reading.cast("date").alias("data_particao"),
+        *more,
     )
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.columns import calendar_date, mask_negative, parse_decimal, strip_id_suffix
+from civiclake.functions.columns import calendar_date, parse_not_negative, strip_id_suffix
 from civiclake.operators.dedupe import collapse_min_of_latest
 from civiclake.plans import rain
 from civiclake.plans.jobs import JOBS, CuratedJob, RunResult, read_table, run_job, table_path
@@ -76,7 +76,7 @@ def rain_daily_replay(spark: SparkSession, root: str) -> DataFrame:
         strip_id_suffix("id_estacao").alias("id_estacao"),
         "data_medicao",
         gauge_delivery_date().alias("_delivered"),
-        *[mask_negative(parse_decimal(m)).alias(m) for m in RAIN_15MIN_MEASURES],
+        *[parse_not_negative(m).alias(m) for m in RAIN_15MIN_MEASURES],
     )
     reduced = collapse_min_of_latest(parsed, ["id_estacao", "data_medicao"], "_delivered", RAIN_15MIN_MEASURES)
     return rain.finish_rain_15min(reduced)

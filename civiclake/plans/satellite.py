@@ -72,6 +72,14 @@ def satellite_since_cursor(
     return clean_satellite_grid(since_cursor_hour(read_feed(spark, root, "satellite_grid_feed"), cursor))
 
 
+def satellite_water_since_cursor(
+    spark: SparkSession, root: str, cursor: dt.datetime = dt.datetime(2024, 3, 31, 23)
+) -> DataFrame:
+    """One incremental run of the precipitable-water grid from its cursor hour."""
+    use_utc(spark)
+    return clean_satellite_grid(since_cursor_hour(read_feed(spark, root, "satellite_water_feed"), cursor), "tpw")
+
+
 def satellite_since_cursor_componentwise(
     spark: SparkSession, root: str, cursor: dt.datetime = dt.datetime(2024, 3, 31, 23)
 ) -> DataFrame:
@@ -113,6 +121,7 @@ SATELLITE_SINCE_CURSOR_SQL = (
     f"SELECT {_GRID_SELECT} FROM satellite_grid_feed "
     "WHERE data_particao > DATE '2024-03-31' OR (data_particao = DATE '2024-03-31' AND hora >= 23)"
 )
+SATELLITE_WATER_SINCE_CURSOR_SQL = SATELLITE_SINCE_CURSOR_SQL.replace("rrqpe", "tpw").replace("satellite_grid_feed", "satellite_water_feed")
 SATELLITE_SINCE_CURSOR_COMPONENTWISE_SQL = (
     f"SELECT {_GRID_SELECT} FROM satellite_grid_feed "
     "WHERE ano_particao >= 2024 AND mes_particao >= 3 AND data_particao >= DATE '2024-03-31' AND hora >= 23"

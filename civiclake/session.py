@@ -9,6 +9,7 @@ machine-local folder when the setting is present.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,9 +27,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), the context's
-    checkpoint folder is used, and failing that a fresh local folder is
-    registered as the checkpoint folder, so later calls agree.
+    When the session names none, the context's checkpoint folder is used.
+    Failing that, a local session gets a fresh local folder, registered as the
+    checkpoint folder so later calls agree; on a cluster, where machines do not
+    share such a folder, it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     current = spark.sparkContext.getCheckpointDir()
@@ -36,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             # The context keeps its checkpoints in a unique child of the folder it was given.
             root = current.rsplit("/", 1)[0]
+        elif not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         else:
             root = tempfile.mkdtemp(prefix="civiclake-")
             spark.sparkContext.setCheckpointDir(root)
@@ -52,7 +56,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def build_session(
     master: str = "local[*]",
     app: str = "civiclake",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     driver_memory: str | None = None,
 ) -> SparkSession:
@@ -60,7 +64,8 @@ def build_session(
 
     ``checkpoint_dir`` names the shared folder for staged rows and stream
     checkpoints; on a cluster, pass a folder on shared storage.
-    ``driver_memory`` sizes the driver's heap, which in local mode is also
+    ``shuffle_partitions`` is for small local runs; without it Spark's own
+    setting holds. ``driver_memory`` sizes the driver's heap, which in local mode is also
     where every task runs; it applies only when this call starts the JVM.
     """
     builder = SparkSession.builder
@@ -68,11 +73,12 @@ def build_session(
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
         builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

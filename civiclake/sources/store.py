@@ -11,12 +11,14 @@ row's own ``data_particao`` is kept. An upsert rewrites only the days it
 touches: the days of the incoming rows, plus (for tables whose key does not
 fix the date, such as incidents that move to a newer day) the days that
 currently hold those keys. A daily or hourly run therefore rewrites a day or
-two, not a month. The merged days are first written to a staging folder
-under the shared ``spark.checkpoint.dir`` and only then swapped in with
-dynamic partition overwrite, so a failed run leaves the table as it was and
-the staged rows survive until the swap ends. A day that ends up empty is
-overwritten with an empty file set. The cursor is written last; a run
-stopped before that is simply run again and gives the same table.
+two, not a month.
+
+New rows reach a table in a swap: they are staged in full under the shared
+``spark.checkpoint.dir``, noted in ``path.swap``, and only then written over
+the live files. A run that stops before the note leaves the table as it was;
+one that stops in the middle of the swap leaves the staged rows and the note,
+and the next run of the table finishes that swap first. The cursor is written
+last; a run stopped before that is simply run again and gives the same table.
 
 Writes rebalance rows by day: adaptive execution splits a large day across
 tasks and packs small days together, so the file count stays near the day
@@ -26,9 +28,9 @@ count plus the splits of large days.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -42,9 +44,8 @@ PARTITIONS = [MONTH, DAY]
 
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, files = _storage(spark, path)
+    files.delete(p, True)
 
 
 def with_month(df: DataFrame, date_col: str = "data_particao") -> DataFrame:
@@ -63,24 +64,96 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", DAY)
 
 
+def _storage(spark: SparkSession, path: str):
+    """The path as Hadoop sees it, and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage the path names."""
+    p, files = _storage(spark, path)
+    return files.exists(p)
+
+
+def _note_swap(spark: SparkSession, path: str, swap: list | None) -> None:
+    """Notes the swap that begins, or with ``None`` that none is open."""
+    p, files = _storage(spark, f"{path.rstrip('/')}.swap")
+    out = files.create(p, True)
+    out.write(bytearray(json.dumps(swap).encode()))
+    out.close()
+
+
+def _open_swap(spark: SparkSession, path: str) -> list | None:
+    p, files = _storage(spark, f"{path.rstrip('/')}.swap")
+    if not files.exists(p):
+        return None
+    source = files.open(p)
+    text = bytes(source.readAllBytes()).decode()
+    source.close()
+    return json.loads(text) if text else None
+
+
+def _write_swap(spark: SparkSession, staged: str, target: str, columns: str, emptied: list[str | None], by_day: str) -> None:
+    """Writes staged rows over the live files; doing it again gives the same table."""
+    schema = StructType.fromJson(json.loads(columns))
+    rows = spark.read.schema(schema).option("basePath", staged).parquet(staged)
+    if by_day == "none":
+        rows.write.mode("overwrite").parquet(target)
+        return
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if by_day == "touched" else "static")
+    writer.partitionBy(*PARTITIONS).parquet(target)
+    empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in PARTITIONS]))
+    for day in emptied:
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_day_dir(target, day and dt.date.fromisoformat(day)))
+
+
+def _swap(spark: SparkSession, path: str, staged: str, target: str, schema: StructType, by_day: str, emptied: Sequence[dt.date | None] = ()) -> None:
+    """Puts staged rows in place: ``by_day`` is ``touched`` days only, ``all`` days, or ``none`` for an undivided table."""
+    swap = [staged, target, schema.json(), [day and day.isoformat() for day in emptied], by_day]
+    _note_swap(spark, path, swap)
+    _write_swap(spark, *swap)
+    _note_swap(spark, path, None)
+
+
+def finish_swap(spark: SparkSession, path: str) -> bool:
+    """Completes a swap that an earlier run of this table left unfinished; true if there was one.
+
+    The rows that run had staged stay where they are, as this run did not make them.
+    """
+    swap = _open_swap(spark, path)
+    if swap is None:
+        return False
+    _write_swap(spark, *swap)
+    _note_swap(spark, path, None)
+    return True
+
+
 def full_refresh(df: DataFrame, path: str) -> None:
-    """Replaces a whole table with ``df``.
+    """Replaces a whole undivided table with ``df``, in the order of its rows.
 
-    The rows are materialised in a staging folder first, so a job that fails
-    (for example on a value a strict conversion rejects) writes nothing.
+    The rows are staged first, so a job that fails (for example on a value a
+    strict conversion rejects) writes nothing.
     """
     spark = df.sparkSession
     staging = scratch_path(spark, "refresh")
     df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    _swap(spark, path, staging, path, df.schema, "none")
     _remove_own(spark, staging)
 
 
 def monthly_write(df: DataFrame, path: str, date_col: str = "data_particao") -> None:
     """Stores ``df`` partitioned by month and day of ``date_col``, replacing the table."""
-    _clustered(with_month(df, date_col)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        *PARTITIONS
-    ).parquet(f"{path}/data")
+    spark, data = df.sparkSession, f"{path}/data"
+    dated = with_month(df, date_col)
+    writer = _clustered(dated).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS)
+    if not path_exists(spark, data):
+        writer.parquet(data)
+        return
+    staging = scratch_path(spark, "replace")
+    writer.parquet(staging)
+    _swap(spark, path, staging, data, dated.schema, "all")
+    _remove_own(spark, staging)
 
 
 def read_monthly(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame | None:
@@ -89,13 +162,21 @@ def read_monthly(spark: SparkSession, path: str, keep_month: bool = False) -> Da
     ``keep_month`` keeps the ``month`` and ``day`` storage columns.
     """
     data = f"{path}/data"
-    try:
-        df = spark.read.option("basePath", data).parquet(data)
-    except AnalysisException:
+    if not path_exists(spark, data):
         return None
+    df = spark.read.option("basePath", data).parquet(data)
     return df if keep_month else df.drop(*PARTITIONS)
 
 
+def read_days(spark: SparkSession, path: str, days: Sequence[dt.date | None], schema: StructType) -> DataFrame:
+    """The stored rows of some days, with the storage columns; folders of other days are not even listed."""
+    data = f"{path}/data"
+    folders = [folder for folder in (_day_dir(data, day) for day in days) if path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", data).parquet(*folders)
+
+
 def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str, repeated: str = "replace") -> DataFrame:
     """Replaces matched rows whole and inserts the rest; never deletes.
 
@@ -119,14 +200,6 @@ def keyed_upsert(existing: DataFrame, batch: DataFrame, key: str, repeated: str
     return kept.unionByName(batch)
 
 
-def _day_filter(days: Sequence[dt.date | None]):
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY).isNull()
-    return cond
-
-
 def _day_dir(data: str, day: dt.date | None) -> str:
     if day is None:
         return f"{data}/{MONTH}=__HIVE_DEFAULT_PARTITION__/{DAY}=__HIVE_DEFAULT_PARTITION__"
@@ -140,6 +213,7 @@ def rewrite_days(
     date_col: str = "data_particao",
     key: str | None = None,
     key_fixes_day: bool = True,
+    since: dt.date | None = None,
 ) -> None:
     """Merges ``batch`` into the monthly table at ``path``, rewriting only affected days.
 
@@ -148,59 +222,44 @@ def rewrite_days(
     the rows those days should hold. The affected days are the batch's days,
     plus, when ``key_fixes_day`` is false, the days currently holding the
     batch's ``key`` values, so a row whose date moved leaves no copy behind.
+    With ``since``, days before it stay as they are even if they hold such keys.
     """
     spark = batch.sparkSession
+    finish_swap(spark, path)
     staging = scratch_path(spark, "merge")
-    try:
-        _merge_days(spark, batch, path, staging, merge, date_col, key, key_fixes_day)
-    finally:
-        # A rerun recomputes the batch from its source, so staged rows are only
-        # needed while this run writes.
-        _remove_own(spark, staging)
-
-
-def _merge_days(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    staging: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    date_col: str,
-    key: str | None,
-    key_fixes_day: bool,
-) -> None:
     data = f"{path}/data"
     # Stage the batch once: every later step reads these files, not the feed.
     dated = with_month(batch, date_col)
     _clustered(dated).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/batch")
     # An explicit schema lets an empty batch (no files written) read back as empty.
     staged = spark.read.schema(dated.schema).option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
-    existing = read_monthly(spark, path, keep_month=True)
-    if existing is None:
+    if not path_exists(spark, data):
         if not staged.isEmpty():
             first = merge(staged.where(F.lit(False)), staged)
             _clustered(first).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
                 *PARTITIONS
             ).parquet(data)
+        _remove_own(spark, staging)
         return
     # Days are a small, bounded set (one per calendar day), safe to collect.
     affected = {r[0] for r in staged.select(DAY).distinct().collect()}
     if not key_fixes_day and key is not None:
-        holders = existing.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+        holders = read_monthly(spark, path, keep_month=True)
+        if since is not None:
+            holders = holders.where(F.col(DAY) >= F.lit(since))
+        holders = holders.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
         affected |= {r[0] for r in holders.select(DAY).distinct().collect()}
     if not affected:
+        _remove_own(spark, staging)
         return
     affected_days = sorted(affected, key=lambda d: (d is None, d or dt.date.min))
-    old = existing.where(_day_filter(affected_days))
+    old = read_days(spark, path, affected_days, dated.schema)
     merged = merge(old, staged.select(*old.columns))
     _clustered(merged).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/merged")
     result = spark.read.schema(merged.schema).option("basePath", f"{staging}/merged").parquet(f"{staging}/merged")
     written = {r[0] for r in result.select(DAY).distinct().collect()}
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(data)
-    empty = spark.createDataFrame([], StructType([f for f in result.schema.fields if f.name not in PARTITIONS]))
-    for day in affected_days:
-        if day not in written:
-            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_day_dir(data, day))
+    _swap(spark, path, f"{staging}/merged", data, merged.schema, "touched", [day for day in affected_days if day not in written])
+    _remove_own(spark, staging)
 
 
 def upsert_monthly(
@@ -210,13 +269,15 @@ def upsert_monthly(
     date_col: str = "data_particao",
     key_fixes_day: bool = True,
     repeated: str = "replace",
+    since: dt.date | None = None,
 ) -> None:
     """Upserts ``batch`` into the monthly table at ``path`` by ``key``.
 
     ``key_fixes_day`` says that a key always lands on the same day (the
     key contains the reading date), so only the batch's days are read and
     rewritten. Otherwise the days holding the batch's keys are rewritten
-    too. ``repeated`` is passed to ``keyed_upsert``.
+    too, back to ``since``: a table of versions keeps those that are older than
+    what the run read again. ``repeated`` is passed to ``keyed_upsert``.
     """
     rewrite_days(
         batch,
@@ -225,6 +286,7 @@ def upsert_monthly(
         date_col=date_col,
         key=key,
         key_fixes_day=key_fixes_day,
+        since=since,
     )
 
 
@@ -233,10 +295,9 @@ CURSOR_SCHEMA = StructType([StructField("cursor", TimestampNTZType())])
 
 def read_cursor(spark: SparkSession, path: str) -> dt.datetime | None:
     """The saved load cursor of the table at ``path``, or ``None``."""
-    try:
-        rows = spark.read.schema(CURSOR_SCHEMA).parquet(f"{path}/cursor").collect()
-    except AnalysisException:
+    if not path_exists(spark, f"{path}/cursor"):
         return None
+    rows = spark.read.schema(CURSOR_SCHEMA).parquet(f"{path}/cursor").collect()
     return rows[0][0] if rows else None
 
 

@@ -117,9 +117,9 @@ def rain_stream_min(
     """Streams the 15-minute gauge feed into its table; returns the stored rows."""
     stream = read_new_files(spark, source, "rain_gauge_feed", files_per_batch)
     stream_collapse_min(
-        stream, rain.clean_rain_15min, ["id_estacao", "primary_key"], RAIN_15MIN_MEASURES, path, checkpoint
+        stream, rain.rain_15min_state, ["id_estacao", "data_medicao"], RAIN_15MIN_MEASURES, path, checkpoint
     )
-    return read_monthly(spark, path)
+    return read_monthly(spark, path).drop("data_medicao")
 
 
 def weather_stream_distinct(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civiclake.plans import activities, checks, incidents, rain, registries, replay, river, satellite, weather
+from civiclake.plans import activities, checks, incidents, rain, registries, replay, reports, river, satellite, weather
 from tests.reference import mismatch
 
 QUERIES = {
@@ -64,6 +64,11 @@ QUERIES = {
     "activities_current": (activities.activities_current, activities.ACTIVITIES_CURRENT_SQL),
     "activities_verbatim": (activities.activities_verbatim, activities.ACTIVITIES_VERBATIM_SQL),
     "activities_last_30_days": (activities.activities_last_30_days, activities.ACTIVITIES_LAST_30_DAYS_SQL),
+    "incidents_versions_daily_replay": (incidents.incidents_versions_daily_replay, incidents.INCIDENT_VERSIONS_DAILY_REPLAY_SQL),
+    "satellite_water_since_cursor": (satellite.satellite_water_since_cursor, satellite.SATELLITE_WATER_SINCE_CURSOR_SQL),
+    "agency_response_times": (reports.agency_response_times, reports.AGENCY_RESPONSE_TIMES_SQL),
+    "incident_agency_callouts": (reports.incident_agency_callouts, reports.INCIDENT_AGENCY_CALLOUTS_SQL),
+    "station_outages": (reports.station_outages, reports.STATION_OUTAGES_SQL),
     "stations_city_gauges": (registries.stations_city_gauges, registries.CITY_GAUGES_SQL),
     "stations_street_weather": (registries.stations_street_weather, registries.STREET_WEATHER_STATIONS_SQL),
     "procedures": (registries.procedures, registries.PROCEDURES_SQL),

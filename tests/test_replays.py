@@ -40,6 +40,17 @@ def test_incidents_daily_replay(spark, work_dir):
     assert rows(one_pass) == rows(scheduled)
 
 
+def test_incident_versions_daily_replay(spark, work_dir):
+    root = f"{work_dir}/feeds"
+    write_feed(spark, root, "incident_feed", incident_rows(seed=14))
+    feed = read_feed(spark, root, "incident_feed")
+    day = F.col("data_particao").try_cast("date")
+    first, last = _span(feed, day)
+    replay_daily(spark, JOBS["incidents_versions"], feed, day, f"{work_dir}/wh", first, last + dt.timedelta(days=30))
+    scheduled = read_table(spark, f"{work_dir}/wh", "incidents_versions")
+    assert rows(incidents.incidents_versions_daily_replay(spark, root)) == rows(scheduled)
+
+
 def test_activities_daily_replay(spark, work_dir):
     root = f"{work_dir}/feeds"
     write_feed(spark, root, "agency_activity_feed", activity_rows(seed=13))

@@ -1,14 +1,15 @@
 """Month-partitioned storage, keyed upserts, cursors and job runs."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import calendar_date
-
-from civiclake.plans import rain, registries
+from civiclake.plans import jobs, rain, registries
 from civiclake.plans.jobs import JOBS, read_table, run_job, table_path
+from civiclake.sources import store
 from civiclake.sources.scan import read_feed
 from civiclake.sources.store import (
     full_refresh,
@@ -131,3 +132,59 @@ def test_upsert_can_refuse_a_repeated_key_that_matches_a_stored_row(spark, work_
     assert [r.k for r in read_monthly(spark, work_dir).collect()].count("b") == 2
     upsert_monthly(clash, work_dir, "k")
     assert sorted(r.v for r in read_monthly(spark, work_dir).where("k = 'a'").collect()) == ["2", "3"]
+
+
+def test_versions_older_than_the_window_stay(spark, work_dir):
+    monthly_write(spark.createDataFrame([("a", "1", dt.date(2024, 1, 5)), ("a", "2", dt.date(2024, 3, 1))], SCHEMA), work_dir)
+    batch = spark.createDataFrame([("a", "3", dt.date(2024, 3, 2))], SCHEMA)
+    upsert_monthly(batch, work_dir, "k", key_fixes_day=False, since=dt.date(2024, 2, 1))
+    assert rows(read_monthly(spark, work_dir)) == [("a", "1", dt.date(2024, 1, 5)), ("a", "3", dt.date(2024, 3, 2))]
+
+
+def test_next_run_finishes_a_broken_swap(spark, work_dir, monkeypatch):
+    monthly_write(spark.createDataFrame([("a", "1", dt.date(2024, 1, 31)), ("b", "1", dt.date(2024, 1, 31))], SCHEMA), work_dir)
+
+    def stop_halfway(spark, staged, target, columns, emptied, by_day):
+        # As if the machine stopped after the old day was removed and before the new one was in place.
+        shutil.rmtree(f"{target}/month=2024-01-01/day=2024-01-31")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_write_swap", stop_halfway)
+        with pytest.raises(OSError, match="stopped"):
+            upsert_monthly(spark.createDataFrame([("a", "2", dt.date(2024, 1, 31))], SCHEMA), work_dir, "k")
+    upsert_monthly(spark.createDataFrame([("c", "3", dt.date(2024, 2, 1))], SCHEMA), work_dir, "k")
+    day = dt.date(2024, 1, 31)
+    assert rows(read_monthly(spark, work_dir)) == [("a", "2", day), ("b", "1", day), ("c", "3", dt.date(2024, 2, 1))]
+
+
+def test_broken_rebuild_is_finished_too(spark, work_dir, monkeypatch):
+    path = f"{work_dir}/registry"
+    full_refresh(spark.createDataFrame([("1",)], "id string"), path)
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_write_swap", lambda *swap: shutil.rmtree(path) or 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            full_refresh(spark.createDataFrame([("2",)], "id string"), path)
+    assert store.finish_swap(spark, path)
+    assert rows(spark.read.parquet(path)) == [("2",)]
+    assert not store.finish_swap(spark, path)
+
+
+def test_upsert_lists_only_the_days_it_touches(spark, work_dir):
+    days = [dt.date(2024, 1, d) for d in range(1, 9)]
+    monthly_write(spark.createDataFrame([("a", "1", day) for day in days], SCHEMA), work_dir)
+    old = store.read_days(spark, work_dir, days[2:4], store.with_month(spark.createDataFrame([], SCHEMA)).schema)
+    assert {path.split("day=")[1][:10] for path in old.inputFiles()} == {"2024-01-03", "2024-01-04"}
+
+
+def test_one_broken_registry_does_not_stop_the_others(spark, work_dir, monkeypatch):
+    names = ["procedures", "procedure_agencies", "rain_15min"]
+    monkeypatch.setattr(jobs, "JOBS", {name: JOBS[name] for name in names})
+    write_feed(spark, f"{work_dir}/feeds", "rain_gauge_feed", rain_gauge_rows(seed=8))
+    feeds = {
+        "procedure_catalog": spark.createDataFrame([(" 7 ", "padded")], "id_pop string, pop_titulo string"),
+        "procedure_agency": spark.createDataFrame([("1", "o", "s", "a")], "id_pop string, orgao string, sigla string, acao string"),
+    }
+    report = jobs.refresh_all(spark, f"{work_dir}/feeds", f"{work_dir}/wh", dt.datetime(2024, 3, 1), feeds).collect()
+    assert {r.job: r.status for r in report} == {"procedures": "failed", "procedure_agencies": "stored", "rain_15min": "stored"}
+    assert [("integer text" in r.error, r.rows) for r in report if r.status == "failed"] == [(True, None)]
