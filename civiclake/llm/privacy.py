@@ -82,14 +82,15 @@ def find_forms(text: str) -> list[tuple[int, int, str]]:
 def _beside(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[str, int, int, str]]:
     """``(entity, start, end, word)`` for the words within reach of each span that belong to none."""
     taken = [(s, e) for s, e, _ in spans]
+    text = text.translate(_CAPITALS)
     for start, end, kind in spans:
-        value = text[start:end].translate(_CAPITALS) if kind in ("email", "ip") else _NOT_DIGIT.sub("", text[start:end])
+        value = text[start:end] if kind in ("email", "ip") else _NOT_DIGIT.sub("", text[start:end])
         low, high = max(0, start - 40 * REACH), min(len(text), end + 40 * REACH)
         before = [m for m in _WORD.finditer(text, low, start) if m.start() > low or low == 0][-REACH:]
         after = [m for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)][:REACH]
         for word in before + after:
             if not any(s < word.end() and word.start() < e for s, e in taken):
-                yield f"{kind}:{value}", word.start(), word.end(), word[0].translate(_CAPITALS)
+                yield f"{kind}:{value}", word.start(), word.end(), word[0]
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
