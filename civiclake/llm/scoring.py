@@ -39,9 +39,14 @@ SMOOTHING = 0.1
 # Text scored together with one table of piece counts and costs.
 GROUP_BYTES = 16 << 20
 
+# Text cut into pieces at once; the arrays over its pieces take some 30 times as much.
+PIECE_BYTES = 1 << 20
+# Pieces coded at once; each byte takes four or five decisions, and each of those some 50 bytes.
+CODED_BYTES = 1 << 18
+
 # Contexts of the three-byte predictor, and decisions (context and tree node) of the word predictor: fixed sizes, shared by hash.
 LONG_CONTEXTS = 1 << 14
-WORD_SLOTS = 1 << 22
+WORD_SLOTS = 1 << 21
 CHUNK = 1 << 18
 LEVELS = 64
 _MIX = np.uint32(0x9E3779B1)
@@ -116,7 +121,7 @@ def vocabulary(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", PIECE_BYTES):
             column = Texts(block.column("text")).lower()
             start, end, hashes, begin = pieces(column)
             fold = np.repeat(block.column("fold").to_numpy(), np.diff(begin))
@@ -127,9 +132,9 @@ def vocabulary(texts: DataFrame) -> DataFrame:
             data = column.data.tobytes()
             content = [data[a:b] + bytes([c]) for a, b, c in zip(start[where].tolist(), end[where].tolist(), stop[where].tolist(), strict=True)]
             parts.append(pa.table({"piece": found.view(np.int64), "n": counts[0], "mixer": counts[1], "content": pa.array(content, pa.binary())}))
-            if sum(map(len, parts)) > 1 << 20:
+            if sum(map(len, parts)) > 1 << 19:
                 parts = [merge(parts)]
-                if len(parts[0]) > 1 << 19:
+                if len(parts[0]) > 1 << 18:
                     yield from parts.pop().combine_chunks().to_batches()
         if parts:
             yield from merge(parts).combine_chunks().to_batches()
@@ -233,7 +238,7 @@ def train(words: DataFrame) -> Model:
     """Fits the predictors to all training folds but one, and the mix to that one, from the vocabulary's counts.
 
     Tasks count into arrays of fixed size, which are added up in pieces; only
-    the finished tables, 8 MB for any corpus, reach the driver.
+    the finished tables, 6 MB for any corpus, reach the driver.
     """
     spark = words.sparkSession
     short, wide = 256 * 256, LONG_CONTEXTS * 256
@@ -242,7 +247,7 @@ def train(words: DataFrame) -> Model:
 
     def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256)
-        for block in blocks(batches, "content"):
+        for block in blocks(batches, "content", CODED_BYTES):
             data, bounds, _ = _coded(block.column("content"))
             total += np.bincount(data, np.repeat(block.column("n").to_numpy(), np.diff(bounds)), 256)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total.astype(np.int64))], names=["value", "n"])
@@ -253,8 +258,8 @@ def train(words: DataFrame) -> Model:
     code = Code(frequency)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for block in blocks(batches, "content"):
+        total = np.zeros(size)
+        for block in blocks(batches, "content", CODED_BYTES):
             data, bounds, word = _coded(block.column("content"))
             weight = np.repeat((block.column("n").to_numpy() - block.column("mixer").to_numpy()).astype(float), np.diff(bounds))
             last, long, so_far = contexts(data, bounds, word)
@@ -264,7 +269,7 @@ def train(words: DataFrame) -> Model:
                 (short, long * np.uint32(256) + data, weight, wide),
                 (split, slot * np.uint32(2) + turn, np.repeat(weight, length), 2 * WORD_SLOTS),
             ):
-                total[begin : begin + room] += np.bincount(place, each, room).astype(np.int64)
+                total[begin : begin + room] += np.bincount(place, each, room)
         for begin in [*range(0, split, CHUNK), *range(split, size, CHUNK)]:
             part = total[begin : min(begin + CHUNK, split if begin < split else size)]
             if part.any():
@@ -272,7 +277,7 @@ def train(words: DataFrame) -> Model:
 
     def add(parts: pa.Table) -> pa.Table:
         begin = parts.column("begin")[0].as_py()
-        total = sum(np.frombuffer(zstandard.decompress(x.as_py()), np.int64) for x in parts.column("counts"))
+        total = sum(np.frombuffer(zstandard.decompress(x.as_py())) for x in parts.column("counts"))
         if begin >= split:
             levels = _level(total[1::2], total[::2])
         else:
@@ -290,7 +295,7 @@ def train(words: DataFrame) -> Model:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * LEVELS**3)
-        for block in blocks(batches, "content"):
+        for block in blocks(batches, "content", CODED_BYTES):
             data, bounds, word = _coded(block.column("content"))
             place, length = shared.value.combinations(data, bounds, word)
             weight = np.repeat(block.column("mixer").to_numpy().astype(float), np.diff(bounds))
@@ -310,7 +315,7 @@ def _costs(words: DataFrame, model: Model) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "content"):
+        for block in blocks(batches, "content", CODED_BYTES):
             costs = shared.value.scores(*_coded(block.column("content"))).astype(np.float32)
             yield pa.RecordBatch.from_arrays([block.column("piece"), block.column("n"), pa.array(costs)], names=["piece", "n", "cost"])
 
@@ -322,7 +327,7 @@ def _pieces_of_groups(grouped: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[np.ndarray]] = {}
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", PIECE_BYTES):
             _, _, hashes, begin = pieces(Texts(block.column("text")).lower())
             groups = block.column("group").to_numpy()
             for group in np.unique(groups):
@@ -368,7 +373,7 @@ def score(docs: DataFrame) -> DataFrame:
         keys, n, cost = keys[order], n[order], cost[order].astype(np.float64)
         base = np.log10(n + SMOOTHING) - whole
         out = []
-        for block in blocks(rows.to_batches(), "text"):
+        for block in blocks(rows.to_batches(), "text", PIECE_BYTES):
             _, _, hashes, begin = pieces(Texts(block.column("text")).lower())
             place = np.searchsorted(keys, hashes)
             counted = np.arange(len(hashes)) - np.repeat(begin[:-1], np.diff(begin)) & 1 == 1
