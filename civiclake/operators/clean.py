@@ -13,17 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions import columns as C
-from civiclake.functions.columns import mask_negative, parse_decimal
-
-
-def conform(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
-    """Selects, renames and types columns in one projection.
-
-    ``columns`` maps each output name to an expression over the input. All
-    expressions read the raw input, so a key built from ``id`` sees the id as
-    delivered even when another output column cleans it.
-    """
-    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in columns.items()])
 
 
 def project_except(df: DataFrame, *cols: str) -> DataFrame:
@@ -31,18 +20,6 @@ def project_except(df: DataFrame, *cols: str) -> DataFrame:
     return df.drop(*cols)
 
 
-def parse_measures(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Measure text to double (plain decimal or NaN), else NULL."""
-    cols = list(cols)
-    return df.select(*[parse_decimal(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def mask_negatives(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Each negative measure becomes NULL; zero, NaN and the row stay."""
-    cols = list(cols)
-    return df.select(*[mask_negative(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def filter_ids(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
     """Keeps rows whose id is one of ``values``, compared as exact text."""
     return df.where(F.col(col).isin(list(values)))
@@ -55,100 +32,6 @@ def strict(parsed: Column, raw: Column | str, what: str) -> Column:
     return F.when(raw.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 
 
-# ------------------------------------------------------------ column-wise cleaning
-
-
-def _replace(df: DataFrame, cols: Iterable[str], fn) -> DataFrame:
-    """``df`` with each column in ``cols`` replaced by ``fn(column)``, order kept."""
-    cols = set(cols)
-    return df.select(*[fn(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def strip_id_suffixes(df: DataFrame, col: str) -> DataFrame:
-    """Removes one trailing ``.0`` from an id column (``12.0`` gives ``12``)."""
-    return _replace(df, [col], C.strip_id_suffix)
-
-
-def canonical_numeric_ids(df: DataFrame, col: str) -> DataFrame:
-    """Id text read as a number and written back as plain integer text (``005`` gives ``5``)."""
-    return _replace(df, [col], C.canonical_numeric_id)
-
-
-def round_measures(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Measure text rounded half away from zero to a long; unreadable text gives NULL."""
-    return _replace(df, cols, C.parse_rounded)
-
-
-def strip_accents(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Text with every combining mark removed after canonical decomposition."""
-    return _replace(df, cols, C.strip_accents)
-
-
-def parse_local_datetimes(df: DataFrame, cols: Iterable[str], exact: bool = True) -> DataFrame:
-    """``YYYY-MM-DD HH:MM:SS`` text to wall-clock datetimes; ``exact=False`` also takes a bare date."""
-    return _replace(df, cols, C.parse_local_datetime if exact else C.parse_local_datetime_or_date)
-
-
-def parse_instants(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Text to instants: ``YYYY-MM-DD HH:MM:SS`` is UTC, the ``T`` form with a ``+HH:MM`` offset honours it."""
-    return _replace(df, cols, C.parse_instant)
-
-
-def parse_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Exact ``YYYY-MM-DD`` text to dates; anything else NULL."""
-    return _replace(df, cols, C.parse_date)
-
-
-def parse_times_of_day(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Valid ``HH:MM:SS`` text kept, anything else NULL."""
-    return _replace(df, cols, C.parse_time_of_day)
-
-
-def reading_key(df: DataFrame, station: str, *time_parts: str, name: str = "primary_key") -> DataFrame:
-    """Adds ``station_time`` from raw texts; several time parts are joined by a space.
-
-    NULL when any part is NULL, so a reading without a time never matches.
-    """
-    return df.withColumn(name, C.concat_key(station, C.concat_key(*time_parts, sep=" ")))
-
-
-def grid_key(df: DataFrame, date: str, time: str, lat: str, lon: str, name: str = "primary_key") -> DataFrame:
-    """Adds ``date_time_lat_lon`` from the raw texts (a date column is written ``YYYY-MM-DD``)."""
-    return df.withColumn(name, C.concat_key(F.col(date).cast("string"), time, lat, lon))
-
-
-def activity_key(df: DataFrame, event: str, agency: str, text: str, name: str = "primary_key") -> DataFrame:
-    """Adds ``event_agency_text`` from the raw texts, accents included."""
-    return df.withColumn(name, C.concat_key(event, agency, text))
-
-
-def extract_time_of_day(df: DataFrame, col: str, name: str = "horario") -> DataFrame:
-    """Adds the ``HH:MM:SS`` part of exact-form datetime text."""
-    return df.withColumn(name, F.date_format(C.parse_local_datetime(col), "HH:mm:ss"))
-
-
-def hour_to_time(df: DataFrame, col: str, name: str = "horario") -> DataFrame:
-    """Adds an hour number as ``HH:00:00`` text."""
-    return df.withColumn(name, C.hour_to_time(col))
-
-
-def combine_date_time(df: DataFrame, date: str, time: str, name: str) -> DataFrame:
-    """Adds the wall-clock datetime of separate date and time texts; NULL unless both are exact."""
-    return df.withColumn(name, C.parse_local_datetime(F.concat(F.col(date), F.lit(" "), F.col(time))))
-
-
-def derive_partition_date(
-    df: DataFrame, col: str, name: str = "data_particao", strict_parse: bool = False
-) -> DataFrame:
-    """Adds the calendar date of exact-form datetime text.
-
-    With ``strict_parse`` a non-NULL text that is not a valid datetime fails
-    the job instead of giving NULL.
-    """
-    day = C.parse_local_datetime(col).cast("date")
-    return df.withColumn(name, strict(day, col, col) if strict_parse else day)
-
-
 def calendar_parts(df: DataFrame, col: str, as_text: bool = False, prefix: str = "") -> DataFrame:
     """Adds year, month, day, date and hour of a datetime column.
 
@@ -164,12 +47,6 @@ def calendar_parts(df: DataFrame, col: str, as_text: bool = False, prefix: str =
     return out.withColumn(prefix + "data", F.to_date(t))
 
 
-def localize_instants(df: DataFrame, col: str, zone: str, time_name: str, date_name: str) -> DataFrame:
-    """Adds an instant's wall-clock time and calendar date in ``zone`` (an IANA name)."""
-    local = C.wall_clock(col, zone)
-    return df.withColumn(time_name, local).withColumn(date_name, local.cast("date"))
-
-
 # ------------------------------------------------------------ conformance to a schema
 
 _LENIENT = {

@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.clean import project_except
 from civiclake.plans.docs import TABLE_DOCS, column_doc
 from civiclake.plans.jobs import JOBS
 from civiclake.sources.publish import documented_publish
 from civiclake.sources.scan import read_feed
-from civiclake.sources.store import MONTH, with_month
+from civiclake.sources.store import DAY, MONTH, with_month
 
 
 def publish_all(
@@ -32,7 +33,7 @@ def publish_all(
             feed = read_feed(spark, feed_root, job.feed)
         table = job.transform(feed)
         if job.incremental:
-            table = with_month(table).drop("day")
+            table = project_except(with_month(table), DAY)
         documented_publish(
             table, job.dataset, job.table, TABLE_DOCS[job.name], column_doc, location, MONTH if job.incremental else None
         )

@@ -5,8 +5,8 @@ de-duplicates where the registry is known to repeat rows, and replaces the
 stored table whole through ``civiclake.sources.store.full_refresh`` (which
 materialises first, so a failing strict conversion writes nothing). The
 registries are small, so an id ordering (a range-partitioned sort) costs
-nothing; it is applied by the rebuild job, not by the query, because a
-stored table does not keep row order.
+nothing; the rebuild job sorts the rows it stores, while a query returns them
+in any order.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.functions.columns import (
     parse_date,
     parse_decimal,
-    parse_local_datetime_or_date,
     strip_accents,
 )
-from civiclake.operators.clean import filter_ids, strict
+from civiclake.operators.clean import conform_lenient, filter_ids, strict
 from civiclake.operators.dedupe import distinct_rows
 from civiclake.operators.ordering import check_integer_ids
 from civiclake.session import use_utc
@@ -33,21 +32,25 @@ def _dbl(c: str):
     return parse_decimal(c, allow_nan=False).alias(c)
 
 
+CITY_GAUGE_COLUMNS = {
+    "id_estacao": "string",
+    "estacao": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "cota": "double",
+    "x": "double",
+    "y": "double",
+    "endereco": "string",
+    "situacao": "string",
+    "data_inicio_operacao": "timestamp_ntz",
+    "data_fim_operacao": "timestamp_ntz",
+    "data_atualizacao": "timestamp_ntz",
+}
+
+
 def clean_city_gauges(registry: DataFrame) -> DataFrame:
     """Rain gauge registry typed and de-duplicated; fails on a non-integer id."""
-    typed = registry.select(
-        "id_estacao",
-        "estacao",
-        _dbl("latitude"),
-        _dbl("longitude"),
-        _dbl("cota"),
-        _dbl("x"),
-        _dbl("y"),
-        "endereco",
-        "situacao",
-        *[parse_local_datetime_or_date(c).alias(c) for c in ("data_inicio_operacao", "data_fim_operacao", "data_atualizacao")],
-    )
-    return check_integer_ids(distinct_rows(typed), "id_estacao")
+    return check_integer_ids(distinct_rows(conform_lenient(registry, CITY_GAUGE_COLUMNS)), "id_estacao")
 
 
 def clean_street_weather_stations(registry: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.functions.columns import parse_date
+from civiclake.operators.clean import project_except
 from civiclake.operators.dedupe import collapse_min, latest_per_key
 from civiclake.plans import activities, incidents, rain, satellite, weather
 from civiclake.sources.schemas import RAIN_15MIN_MEASURES, SCHEMAS
@@ -119,7 +120,7 @@ def rain_stream_min(
     stream_collapse_min(
         stream, rain.rain_15min_state, ["id_estacao", "data_medicao"], RAIN_15MIN_MEASURES, path, checkpoint
     )
-    return read_monthly(spark, path).drop("data_medicao")
+    return project_except(read_monthly(spark, path), "data_medicao")
 
 
 def weather_stream_distinct(

@@ -1,4 +1,4 @@
-"""Table-level cleaning operators: keys, parsing, calendar parts, conformance."""
+"""Table-level cleaning operators: calendar parts and conformance to a schema."""
 
 import datetime as dt
 
@@ -8,78 +8,10 @@ from civiclake.operators import clean
 from civiclake.operators.incremental import backfill_from
 from tests.conftest import rows
 
-RAW = "id string, d string, t string, lat string, lon string, x string"
-
-
-@pytest.fixture()
-def raw(spark):
-    return spark.createDataFrame(
-        [
-            ("12.0", "2024-01-05", "10:15:00", "-22.90", "-43.2", "2.5"),
-            ("7", "2024-02-30", "1200", None, "-43", "-2.5"),
-            (None, "2024-01-05", None, "0", "x", "ND"),
-        ],
-        RAW,
-    )
-
-
-def test_keys(raw):
-    out = clean.reading_key(raw, "id", "d", "t")
-    out = clean.grid_key(out, "d", "t", "lat", "lon", name="cell")
-    out = clean.activity_key(out, "id", "lat", "lon", name="act")
-    got = rows(out.select("primary_key", "cell", "act"))
-    assert got == [
-        ("12.0_2024-01-05 10:15:00", "2024-01-05_10:15:00_-22.90_-43.2", "12.0_-22.90_-43.2"),
-        ("7_2024-02-30 1200", None, None),
-        (None, None, None),
-    ]
-
-
-def test_parsers_keep_column_order(raw):
-    out = clean.combine_date_time(raw, "d", "t", "ts")
-    out = clean.parse_times_of_day(clean.parse_dates(clean.strip_id_suffixes(out, "id"), ["d"]), ["t"])
-    out = clean.round_measures(out, ["x"])
-    assert out.columns == ["id", "d", "t", "lat", "lon", "x", "ts"]
-    assert rows(out.select("id", "d", "t", "x", "ts")) == [
-        ("12", dt.date(2024, 1, 5), "10:15:00", 3, dt.datetime(2024, 1, 5, 10, 15)),
-        ("7", None, None, -3, None),
-        (None, dt.date(2024, 1, 5), None, None, None),
-    ]
-
-
-def test_time_and_date_of_a_reading(spark):
-    df = spark.createDataFrame([("2024-03-31 23:45:00",), ("2024-03-31T23:45:00",), (None,)], "m string")
-    out = clean.derive_partition_date(clean.extract_time_of_day(df, "m"), "m")
-    assert rows(out) == [
-        ("2024-03-31 23:45:00", "23:45:00", dt.date(2024, 3, 31)),
-        ("2024-03-31T23:45:00", None, None),
-        (None, None, None),
-    ]
-    with pytest.raises(Exception, match="cannot convert"):
-        clean.derive_partition_date(df, "m", strict_parse=True).collect()
-
-
-def test_calendar_parts_and_hours(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 7, 0), 7)], "t timestamp_ntz, h int")
-    typed = clean.calendar_parts(df, "t").first()
-    assert (typed.ano, typed.mes, typed.dia, typed.hora, typed.data) == (2024, 3, 5, 7, dt.date(2024, 3, 5))
-    text = clean.calendar_parts(df, "t", as_text=True, prefix="p_").first()
-    assert (text.p_ano, text.p_mes, text.p_dia, text.p_hora) == ("2024", "3", "5", "7")
-    assert clean.hour_to_time(df, "h").first().horario == "07:00:00"
-
-
-def test_instants_localized(spark):
-    df = spark.createDataFrame([("2024-01-05 01:30:00",), ("2024-01-04T22:30:00-03:00",), ("",)], "s string")
-    out = clean.localize_instants(clean.parse_instants(df, ["s"]), "s", "America/Sao_Paulo", "local", "local_date")
-    got = [(r.local, r.local_date) for r in out.collect()]
-    assert got[0] == got[1] == (dt.datetime(2024, 1, 4, 22, 30), dt.date(2024, 1, 4))
-    assert got[2] == (None, None)
-
-
-def test_accents_and_numeric_ids(spark):
-    df = spark.createDataFrame([("005", "Remoção de árvore")], "id string, s string")
-    out = clean.strip_accents(clean.canonical_numeric_ids(df, "id"), ["s"]).first()
-    assert (out.id, out.s) == ("5", "Remocao de arvore")
+def test_calendar_parts(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 4, 5),), (None,)], "t timestamp_ntz")
+    assert rows(clean.calendar_parts(df, "t").drop("t")) == [(2024, 3, 1, 4, dt.date(2024, 3, 1)), (None,) * 5]
+    assert rows(clean.calendar_parts(df, "t", as_text=True, prefix="p_").select("p_mes", "p_hora")) == [("3", "4"), (None, None)]
 
 
 def test_conform_lenient_and_strict(spark):

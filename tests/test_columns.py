@@ -154,3 +154,15 @@ def test_calendar_date_never_fails(spark):
     assert [r[0] for r in df.select(C.calendar_date("y", "m", "d")).collect()] == [dt.date(2024, 3, 31), None, None]
     text = spark.createDataFrame([("2024", "3", "31"), ("2024", "x", "1")], "y string, m string, d string")
     assert [r[0] for r in text.select(C.calendar_date("y", "m", "d")).collect()] == [dt.date(2024, 3, 31), None]
+
+
+def test_accents_are_removed_from_every_script(spark):
+    df = spark.createDataFrame([("\u304c",), ("\u1e69",), ("Remo\u00e7\u00e3o",), ("\U0001109a",)], "t string")
+    assert [r[0] for r in df.select(C.strip_accents("t")).collect()] == ["\u304b", "s", "Remocao", "\U00011099"]
+
+
+def test_measures_that_are_not_negative(spark):
+    texts = ["2.40", "-0", "-0.0", "-0.1", "-9999", "NaN", "1,5", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    both = df.select(C.parse_not_negative("t"), C.mask_negative(C.parse_decimal("t"))).collect()
+    assert [str(a) for a, _ in both] == [str(b) for _, b in both] == ["2.4", "0.0", "0.0", "None", "None", "nan", "None", "None", "None"]

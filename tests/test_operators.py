@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.functions.columns import mask_negative
 from civiclake.operators import clean, dedupe, incremental, ordering, quality
 from tests.conftest import rows
 
@@ -75,7 +76,7 @@ def test_distinct_rows_merges_equal_typed_values(spark):
 
 def test_mask_negatives_keeps_zero_nan_and_rows(spark):
     df = spark.createDataFrame([(-0.2,), (0.0,), (NAN,), (None,), (3.0,)], "m double")
-    out = [r.m for r in clean.mask_negatives(df, ["m"]).collect()]
+    out = [r.m for r in df.select(mask_negative("m").alias("m")).collect()]
     assert out[0] is None and out[1] == 0.0 and math.isnan(out[2]) and out[3] is None and out[4] == 3.0
 
 

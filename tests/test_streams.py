@@ -31,6 +31,15 @@ def test_rain_stream_keeps_minimums_across_batches_and_restarts(spark, work_dir)
     assert rows(got) == rows(batch)
 
 
+def test_rain_stream_tells_readings_without_a_station_apart(spark, work_dir):
+    times = ["not a time", "no time either", "2024-01-05 10:00:00", "2024-01-05 10:15:00"]
+    data = [(None, t, "1", "1", "1", "1", "1", 2024, 1, 5) for t in times for _ in range(2)]
+    _stage(spark, data, SCHEMAS["rain_gauge_feed"], f"{work_dir}/src", 3)
+    got = streams.rain_stream_min(spark, f"{work_dir}/src", f"{work_dir}/table", f"{work_dir}/ckpt", files_per_batch=1)
+    assert rows(got) == rows(rain.clean_rain_15min(spark.createDataFrame(data, SCHEMAS["rain_gauge_feed"])))
+    assert got.count() == 4
+
+
 def test_weather_stream_distinct(spark, work_dir):
     raw = [
         ("1.0", "2024-01-05 10:00:00", "25.1", "1012", "20", "78.5", "271.5", "2", "26", "2024", "1", "2024-01-05"),
