@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import concat_key, parse_date, parse_instant, strip_accents
@@ -104,22 +104,28 @@ def activities_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     the activities dated T-30..T per incident and upserts the winner by
     (incident, agency, description). A key keeps the row from the last run
     it won; a winner whose key is NULL never matches and is inserted once
-    per run it wins. Computed in one pass: each version is expanded to the
-    31 runs whose window holds it (a fixed factor, not pairs of rows) after
-    first keeping only each incident's newest version per day; the winner of
-    every (incident, run) is an aggregation with a partial step, and each key
-    keeps its latest winning run.
+    per run it wins. Computed in one pass: an aggregation keeps each incident's
+    newest version per day, at most one row a day. Those rows are ranked, and
+    each wins the runs whose window holds it but no higher one. No row is
+    copied for the runs it takes part in.
     """
     use_utc(spark)
     feed = read_feed(spark, root, "agency_activity_feed").select(*ACTIVITY_COLUMNS)
     day = F.col("data_particao").try_cast("date")
-    # Runs rank whole days, so only each incident's newest version per day
-    # can ever win: reduce to those first (a partial aggregation), then
-    # expand each to the runs dp..dp+30 whose window holds it.
     per_day = latest_per_key(feed.where(day.isNotNull()).withColumn("_day", day), ["id_evento", "_day"], "created_at")
-    runs = per_day.withColumn("_run", F.explode(F.sequence(F.col("_day"), F.date_add(F.col("_day"), 30)))).drop("_day")
-    winners = latest_per_key(runs, ["id_evento", "_run"], "created_at", ["id_evento", "_run", *ACTIVITY_COLUMNS])
-    typed = type_activity(winners, unaccent=True, extra=("_run",))
+    incident = Window.partitionBy("id_evento")
+    rest = [c for c in ACTIVITY_COLUMNS if c not in ("id_evento", "created_at")]
+    ranked = per_day.withColumn("_rank", F.row_number().over(incident.orderBy(F.struct("created_at", *rest))))
+    ranked = ranked.withColumn("_all", F.collect_list(F.struct("_day", "_rank")).over(incident))
+    won = F.expr(
+        """filter(sequence(_day, date_add(_day, 30)),
+             run -> NOT exists(_all, o -> o._rank > _rank AND o._day BETWEEN date_add(run, -30) AND run))"""
+    )
+    winners = ranked.withColumn("_won", won).where(F.size("_won") > 0)
+    typed = type_activity(winners, unaccent=True, extra=("_won",))
+    # A row with a key matters for its last run only, one without for all.
+    runs = F.when(F.col("primary_key").isNull(), F.col("_won")).otherwise(F.array(F.array_max("_won")))
+    typed = typed.withColumn("_run", F.explode(runs)).drop("_won")
     # A key keeps its latest winning run. A NULL key never matches, so each
     # (incident, run) that won with one stays as its own row: group those by
     # their run instead, all in the same aggregation.
