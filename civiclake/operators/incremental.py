@@ -3,7 +3,7 @@
 An incremental run reads only the delivery partitions at or after the saved
 cursor. The filters below are written on the partition columns, so when the
 staging feed is stored partitioned (``ano=/mes=/dia=`` folders) Catalyst turns
-them into ``PartitionFilters`` and never lists the older folders; on a single
+them into ``PartitionFilters`` and opens no file of the older folders; on a single
 file they become pushed Parquet filters that skip row groups.
 
 Two comparison rules are offered. The default compares calendar positions

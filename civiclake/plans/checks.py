@@ -1,6 +1,6 @@
 """Declared data-quality checks of the curated tables, and reports over them.
 
-``DECLARED_CHECKS`` holds the 41 uniqueness and not-null tests the curated
+``DECLARED_CHECKS`` holds the 45 uniqueness and not-null tests the curated
 tables declare. Time-series weather tables declare ``id_estacao`` unique,
 which cannot hold once a station reports twice; that check is kept with
 severity ``warn`` and a ``primary_key`` uniqueness check is added beside it.
