@@ -46,19 +46,19 @@ TABLE_DOCS: dict[str, str] = {
 
 _COLUMN_DOCS: dict[str, str] = {
     "primary_key": "Row key built from the raw identifying texts.",
-    "id_estacao": "Station id.",
-    "estacao": "Station name.",
+    "id_estacao": "Id of the station within its network.",
+    "estacao": "Name the station goes by.",
     "data_medicao": "Reading time, local wall clock.",
     "horario": "Time of day of the reading, HH:MM:SS.",
     "data_particao": "Calendar date of the row; the table is stored by its month.",
-    "latitude": "Latitude.",
-    "longitude": "Longitude.",
-    "id_evento": "Incident id.",
+    "latitude": "Degrees north of the equator; the city lies south, so below zero.",
+    "longitude": "Degrees east of Greenwich; the city lies west, so below zero.",
+    "id_evento": "Id of the incident, shared by all its versions and activities.",
     "id_pop": "Standard operating procedure id.",
     "pop": "Standard operating procedure title.",
     "sigla": "Agency acronym.",
-    "descricao": "Description.",
-    "status": "Status.",
+    "descricao": "What happened or was done, in words.",
+    "status": "How far the handling has come, for example open or closed.",
     "data_inicio": "Start instant.",
     "data_fim": "End instant.",
     "data_chegada": "Arrival instant of the agency.",
