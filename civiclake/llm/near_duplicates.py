@@ -245,7 +245,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     members = kept(
         groups.join(sizes, "label").join(sets.select(F.col("set_id").alias("id"), "copies", "text_hash"), "id")
         .select("text_hash", F.col("id").alias("set_id"), "copies", "label", "blocks", F.pmod(F.hash("id"), "blocks").alias("block"))
-    )
+    )
     shingles = _shingles_of(docs, members).join(members, "text_hash").dropDuplicates(["set_id"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = shingles.select("*", other).select(

@@ -154,7 +154,7 @@ def disclosing_words(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     entities = (
         scanned.select("doc_id", "text_hash", F.explode(F.array_distinct("beside.entity")).alias("entity"))
         .groupBy("entity").agg(F.count(F.lit(1)).alias("holders"))
-    )
+    )
     total = docs.count()
     counts = _document_counts(docs, pairs.select("word").distinct())
     own = F.log(F.lit(float(max(total, 1))) / F.col("holders"))
@@ -177,7 +177,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         near.select("doc_id", "text_hash", "near.*").join(risky, ["entity", "word"])
         .groupBy(F.col("doc_id").alias("word_id"), F.col("text_hash").alias("word_hash"), "start", "end").agg(F.max("kind").alias("kind"))
         .groupBy("word_id", "word_hash").agg(F.collect_list(F.struct("start", "end", "kind")).alias("words"))
-    )
+    )
     words = kept_for_join(words)
     joined = scanned.join(words, F.expr("text_hash = word_hash AND doc_id <=> word_id"), "left")
     kinds = F.array(*map(F.lit, KINDS))
@@ -216,6 +216,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs)
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"bigint(size(filter(forms, s -> s.kind = '{kind}')))").alias(f"n_{kind}") for kind in FORMS]
     return found.select("doc_id", *counts, F.sha2(listed("forms"), 256).alias("base_sha256"), listed("spans").alias("spans"))

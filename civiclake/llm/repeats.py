@@ -278,7 +278,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     begin = F.col("found.start")
     partly = found.alias("found").join(within.alias("within"), ["key", "hash"]).select(
         "row_hash", (begin + F.col("within.start")).alias("start"), (begin + F.col("within.end")).alias("end")
-    )
+    )
     ranges = equal.union(partly)
     crowded = mixed.filter(F.col("classes") > KEY_SEGMENTS).select("key")
     if not crowded.isEmpty():

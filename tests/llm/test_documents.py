@@ -86,7 +86,7 @@ def test_near_duplicates(docs, rows):
     alike = {
         (a, b) for a in sets for b in sets
         if a != b and sets[a] and sets[b] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])
-    }
+    }
     found = by_id(near_duplicates.find_near_duplicates(docs))
     for doc_id in sets:
         assert found[doc_id].n_links == sum(a == doc_id for a, _ in alike)
@@ -184,7 +184,7 @@ def test_personal_data_by_form():
     text = "é ann@mail.example.org, 10.0.0.255 or 10.0.0.256; card 4000 0000 0000 0002 call +1 (555) 010-9999."
     assert [(kind, text[a:b]) for a, b, kind in privacy.find_forms(text)] == [
         ("email", "ann@mail.example.org"), ("ip", "10.0.0.255"), ("card", "4000 0000 0000 0002"), ("phone", "+1 (555) 010-9999")
-    ]
+    ]
     assert privacy.find_forms("1" * 50000 + "a" * 50000 + "@") == []
 
 
@@ -218,6 +218,6 @@ def test_scores(docs, rows):
         quality.with_ledger, near_duplicates.find_near_duplicates, repeats.remove_repeats, mixing.plan_mix, sharding.assign_shards,
         privacy.find_personal_data, scoring.score, lambda docs: decontamination.find_contamination(docs, docs.withColumnRenamed("doc_id", "item_id")),
     ],
-)
+)
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).isEmpty()
