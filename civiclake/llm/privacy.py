@@ -1,11 +1,11 @@
 """Personal data, and the words that give it away.
 
 Addresses, numbers and cards are found by their form. Beyond these, a name or
-nickname that keeps standing beside one address reveals it as well: how much
-is estimated from the corpus. The pointwise mutual information of a word and
-an entity, over the entity's own information, is the share of the entity that
-the word discloses; words above one threshold are removed, words above a lower
-one generalised.
+nickname that keeps occurring in the texts with one address reveals it as well:
+how much is estimated from the corpus. The pointwise mutual information of a
+word and an entity, over the entity's own information, is the share of the
+entity that the word discloses; words above one threshold are removed, words
+above a lower one generalised, wherever they occur.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.tables import kept, kept_for_join, may_contain, membership_filter
-from civiclake.llm.text import ALPHANUMERIC, Texts, blocks
+from civiclake.llm.text import ALPHANUMERIC, Texts, blocks, row_of
 
 # Kinds found by form, then words that disclose an entity; also the order of spans with one start.
 FORMS = ["email", "ip", "card", "phone"]
@@ -27,10 +28,8 @@ KINDS = [*FORMS, "remove", "generalise"]
 
 REMOVE_SHARE = 0.9
 GENERALISE_SHARE = 0.75
-# Different texts in which a word must stand beside an entity before the estimate counts.
+# Different texts that must hold both a word and an entity before the estimate counts.
 LEAST_TEXTS = 3
-# Words on either side of an entity that are weighed.
-REACH = 4
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,7 +37,6 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _NOT_DIGIT = re.compile("[^0-9]+")
 _CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -79,88 +77,182 @@ def find_forms(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def _beside(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[str, int, int, str]]:
-    """``(entity, start, end, word)`` for the words within reach of each span that belong to none."""
-    taken = [(s, e) for s, e, _ in spans]
-    text = text.translate(_CAPITALS)
-    for start, end, kind in spans:
-        value = text[start:end] if kind in ("email", "ip") else _NOT_DIGIT.sub("", text[start:end])
-        low, high = max(0, start - 40 * REACH), min(len(text), end + 40 * REACH)
-        before = [m for m in _WORD.finditer(text, low, start) if m.start() > low or low == 0][-REACH:]
-        after = [m for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)][:REACH]
-        for word in before + after:
-            if not any(s < word.end() and word.start() < e for s, e in taken):
-                yield f"{kind}:{value}", word.start(), word.end(), word[0]
-
-
-def _word_hashes(words: list[str]) -> np.ndarray:
-    texts = Texts(pa.array(words, pa.string()))
-    return texts.hashes(texts.bounds[:-1], texts.bounds[1:])
+def _entities(text: str, spans: list[tuple[int, int, str]]) -> list[str]:
+    """What the spans of a text name, each once, however it is written."""
+    values = ((kind, text[start:end]) for start, end, kind in spans)
+    return sorted({f"{k}:{v.translate(_CAPITALS) if k in ('email', 'ip') else _NOT_DIGIT.sub('', v)}" for k, v in values})
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Forms of every document and the words beside them; texts without a digit or @ are not even decoded."""
+    """Forms of every document and the entities they name; texts without a digit or @ are not even decoded."""
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-    near = pa.struct([("entity", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("word", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             column = batch.column("text")
             texts = Texts(column)
-            spans, beside = [[]] * len(batch), [[]] * len(batch)
+            spans, entities = [[]] * len(batch), [[]] * len(batch)
             for i in np.flatnonzero(texts.count(_HINTS[texts.data])):
                 text = column[int(i)].as_py()
                 if found := find_forms(text):
-                    words = list(_beside(text, found))
-                    hashes = _word_hashes([w[3] for w in words]).view(np.int64).tolist()
                     spans[i] = [dict(zip(("start", "end", "kind"), s, strict=True)) for s in found]
-                    beside[i] = [{"entity": w[0], "start": w[1], "end": w[2], "word": h} for w, h in zip(words, hashes, strict=True)]
-            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(spans, pa.list_(span)), pa.array(beside, pa.list_(near))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "spans", "beside"])
+                    entities[i] = _entities(text, found)
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(spans, pa.list_(span)), pa.array(entities, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "spans", "entities"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"""doc_id {kind}, text_hash long, spans array<struct<start int, end int, kind string>>,
-                 beside array<struct<entity string, start int, end int, word long>>"""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
+    schema = f"doc_id {kind}, text_hash long, spans array<struct<start int, end int, kind string>>, entities array<string>"
+    return docs.mapInArrow(run, schema)
+
+
+def _words(column: pa.Array, wanted: np.ndarray | None = None, free: bool = True) -> tuple[np.ndarray, ...]:
+    """Hash, row, start and end in code points of the words that may be ``wanted``; if ``free``, only those outside all forms."""
+    texts = Texts(column)
+    lowered = texts.lower()
+    starts, ends = lowered.words(ALPHANUMERIC)
+    hashes = lowered.hashes(starts, ends)
+    if wanted is not None:
+        asked = may_contain(wanted, hashes)
+        starts, ends, hashes = starts[asked], ends[asked], hashes[asked]
+    row = row_of(starts, texts.bounds)
+    if not free or not len(row):
+        return hashes, row, starts, ends
+    letters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
+    first = letters[texts.bounds]
+    starts, ends = letters[starts], letters[ends]
+    taken = np.zeros(letters[-1] + 1, np.int64)
+    for i in np.intersect1d(row, np.flatnonzero(texts.count(_HINTS[texts.data]))):
+        for start, end, _ in find_forms(column[int(i)].as_py()):
+            taken[first[i] + start + 1 : first[i] + end + 1] = 1
+    taken = np.cumsum(taken)
+    outside = taken[starts] == taken[ends]
+    return hashes[outside], row[outside], (starts - first[row])[outside], (ends - first[row])[outside]
+
+
+def _distinct(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of value and row once, by value."""
+    order = np.lexsort((rows, values))
+    values, rows = values[order], rows[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
+    return values[new], rows[new]
+
+
+def _unseen(batch: pa.RecordBatch, copied: np.ndarray, seen: set[int]) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows without copies of texts that this task has had, and which of them may have copies elsewhere."""
+    hashes = batch.column("text_hash").to_numpy()
+    repeated = may_contain(copied, hashes.view(np.uint64))
+    fresh = np.ones(len(hashes), bool)
+    for i in np.flatnonzero(repeated):
+        fresh[i] = hashes[i] not in seen
+        seen.add(hashes[i])
+    return batch.filter(pa.array(fresh)), repeated[fresh]
+
+
+def _text_counts(docs: DataFrame, copied: Broadcast, wanted: Broadcast | None = None, within: Broadcast | None = None) -> DataFrame:
+    """``word, texts``: in how many different texts each word occurs.
+
+    Filters narrow this to the ``wanted`` words, and to texts ``within`` a set. Texts that
+    may have copies are counted by their hash, all others inside the task.
+    """
 
+    def merge(parts: list[pa.Table]) -> pa.Table:
+        joined = pa.concat_tables(parts).group_by(["word", "of"]).aggregate([("n", "sum")])
+        return joined.select(["word", "of", "n_sum"]).rename_columns(["word", "of", "n"]).combine_chunks()
 
-def _document_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``word, texts``: in how many documents each of the given words occurs, over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(membership_filter(words, F.col("word")))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        parts: list[pa.Table] = []
+        for batch in batches:
+            if within is not None:
+                batch = batch.filter(pa.array(may_contain(within.value, batch.column("text_hash").to_numpy().view(np.uint64))))
+            for block in blocks([batch], "text"):
+                block, repeated = _unseen(block, copied.value, seen)
+                hashes, row, _, _ = _words(block.column("text"), wanted.value if wanted else None, free=False)
+                words, row = _distinct(hashes.view(np.int64), row)
+                shared = repeated[row]
+                found, counts = np.unique(words[~shared], return_counts=True)
+                one_by_one = np.arange(len(found) + shared.sum()) >= len(found)
+                of = np.concatenate([np.zeros(len(found), np.int64), block.column("text_hash").to_numpy()[row[shared]]])
+                word, n = np.concatenate([found, words[shared]]), np.concatenate([counts, np.ones(shared.sum(), np.int64)])
+                parts.append(pa.table({"word": word, "of": pa.array(of, mask=~one_by_one), "n": n.astype(np.int64)}))
+                if sum(map(len, parts)) > 1 << 19:
+                    parts = [merge(parts)]
+                    if len(parts[0]) > 1 << 18:
+                        yield from parts.pop().to_batches()
+        if parts:
+            yield from merge(parts).to_batches()
+
+    rows = docs.select("text_hash", "text").mapInArrow(run, "word long, of long, n long").groupBy("word", "of").agg(F.sum("n").alias("n"))
+    return rows.groupBy("word").agg(F.sum(F.when(F.col("of").isNull(), F.col("n")).otherwise(1)).alias("texts"))
+
+
+def _held_words(docs: DataFrame, copied: Broadcast, wanted: Broadcast, within: Broadcast) -> DataFrame:
+    """``text_hash, word``: the wanted words of the texts within a set, other than those inside a form."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            texts = Texts(batch.column("text")).lower()
-            starts, ends = texts.words(ALPHANUMERIC)
-            hashes = texts.hashes(starts, ends)
-            asked = may_contain(shared.value, hashes)
-            row = np.searchsorted(texts.bounds, starts[asked], side="right")
-            pairs = np.unique(np.stack([hashes[asked], row.astype(np.uint64)], 1), axis=0) if asked.any() else np.zeros((0, 2), np.uint64)
-            found, counts = np.unique(pairs[:, 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], names=["word", "texts"])
+        seen: set[int] = set()
+        for batch in batches:
+            batch = batch.filter(pa.array(may_contain(within.value, batch.column("text_hash").to_numpy().view(np.uint64))))
+            for block in blocks([batch], "text"):
+                block, _ = _unseen(block, copied.value, seen)
+                hashes, row, _, _ = _words(block.column("text"), wanted.value)
+                words, row = _distinct(hashes.view(np.int64), row)
+                yield pa.RecordBatch.from_arrays([pa.array(block.column("text_hash").to_numpy()[row]), pa.array(words)], names=["text_hash", "word"])
 
-    return docs.select("text").mapInArrow(run, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    return docs.select("text_hash", "text").mapInArrow(run, "text_hash long, word long").distinct()
 
 
 def disclosing_words(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """``entity, word, kind``: words that disclose an entity beyond the thresholds.
+    """``word, kind``: words that disclose an entity beyond the thresholds.
 
-    With N documents, a word in w of them, an entity in e and both side by
-    side in b, the word discloses log(N b / (w e)) of the entity's log(N / e).
-    Texts that are equal count once for b, so copies prove nothing.
+    With N texts, a word in w of them, an entity in e and both in b, the word
+    discloses log(N b / (w e)) of the entity's log(N / e). Texts that are equal
+    count once for b, so copies prove nothing. As b is at most
+    e, only words with w <= e (N / e) ** (1 - threshold) can qualify; the
+    others are left out before words and entities are paired.
     """
-    near = scanned.select("text_hash", F.explode("beside").alias("near")).select("text_hash", "near.entity", "near.word").distinct()
-    pairs = kept(near.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= LEAST_TEXTS))
-    entities = (
-        scanned.select("doc_id", "text_hash", F.explode(F.array_distinct("beside.entity")).alias("entity"))
-        .groupBy("entity").agg(F.count(F.lit(1)).alias("holders"))
+    share_of = docs.sparkSession.sparkContext.broadcast
+    texts = scanned.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    total = scanned.count()
+    held = scanned.filter(F.size("entities") > 0).select("text_hash", F.explode("entities").alias("entity"))
+    entities = kept_for_join(held.groupBy("entity").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") >= LEAST_TEXTS))
+    most = entities.agg(F.max("holders")).first()[0]
+    if most is None:
+        return docs.sparkSession.createDataFrame([], "word long, kind string")
+    held = kept_for_join(held.distinct().join(entities, "entity"))
+    copied = share_of(membership_filter(texts.filter("copies < 1"), F.col("text_hash")))
+    within = share_of(membership_filter(held, F.col("text_hash")))
+    bound = lambda e: e * F.pow(F.lit(float(total)) / e, F.lit(1 - GENERALISE_SHARE)) * (1 + 1e-9)
+    possible = F.col("texts").between(LEAST_TEXTS, bound(F.lit(float(most))))
+    likely = _text_counts(docs, copied, within=within).filter(possible)
+    wanted = share_of(membership_filter(likely, F.col("word")))
+    counts = kept_for_join(_text_counts(docs, copied, wanted).filter(possible))
+    wanted = share_of(membership_filter(counts, F.col("word")))
+    pairs = (
+        _held_words(docs, copied, wanted, within).join(counts, "word").join(held, "text_hash").filter(F.col("texts") <= bound(F.col("holders")))
+        .groupBy("entity", "word", "holders", "texts").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= LEAST_TEXTS)
     )
-    total = docs.count()
-    counts = _document_counts(docs, pairs.select("word").distinct())
-    own = F.log(F.lit(float(max(total, 1))) / F.col("holders"))
+    own = F.log(F.lit(float(total)) / F.col("holders"))
     share = F.log(F.lit(float(total)) * F.col("both") / (F.col("texts") * F.col("holders"))) / F.nullif(own, F.lit(0.0))
     kind = F.when(share >= REMOVE_SHARE, "remove").when(share >= GENERALISE_SHARE, "generalise")
-    return pairs.join(entities, "entity").join(counts, "word").select("entity", "word", kind.alias("kind")).filter("kind IS NOT NULL")
+    return pairs.select("word", kind.alias("kind")).filter("kind IS NOT NULL").groupBy("word").agg(F.max("kind").alias("kind"))
+
+
+def _occurrences(docs: DataFrame, risky: DataFrame) -> DataFrame:
+    """``word_id, word_hash, words``: every place where a disclosing word stands, per document."""
+    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(risky, F.col("word")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            hashes, row, start, end = _words(block.column("text"), wanted.value)
+            columns = [block.column("doc_id").take(pa.array(row)), block.column("text_hash").take(pa.array(row))]
+            columns += [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(hashes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["word_id", "word_hash", "start", "end", "word"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = docs.mapInArrow(run, f"word_id {kind}, word_hash long, start int, end int, word long").join(risky, "word")
+    return places.groupBy("word_id", "word_hash").agg(F.collect_set(F.struct("start", "end", "kind")).alias("words"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -170,15 +262,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     order of ``KINDS``. Rows equal in id and text are alike; a NULL or empty
     text has no spans.
     """
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     scanned = kept(_scan(docs))
     risky = kept_for_join(disclosing_words(docs, scanned))
-    near = scanned.filter(F.size("beside") > 0).select("doc_id", "text_hash", F.explode("beside").alias("near"))
-    words = (
-        near.select("doc_id", "text_hash", "near.*").join(risky, ["entity", "word"])
-        .groupBy(F.col("doc_id").alias("word_id"), F.col("text_hash").alias("word_hash"), "start", "end").agg(F.max("kind").alias("kind"))
-        .groupBy("word_id", "word_hash").agg(F.collect_list(F.struct("start", "end", "kind")).alias("words"))
-    )
-    words = kept_for_join(words)
+    if risky.isEmpty():
+        return scanned.select("doc_id", "text_hash", F.col("spans").alias("forms"), "spans")
+    words = kept_for_join(_occurrences(docs, risky))
     joined = scanned.join(words, F.expr("text_hash = word_hash AND doc_id <=> word_id"), "left")
     kinds = F.array(*map(F.lit, KINDS))
     ranked = F.transform(

@@ -196,6 +196,15 @@ def test_words_that_disclose_an_entity_go_too(spark):
     assert clean[0] == "today  [email] wrote 0" and clean[10] == "today somebody wrote 10" and clean[None] is None
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    """The name and address are made up for the test."""
+    rows = [(i, f"é Zaphod wrote today to all of us, and z@mail.example.org answered {i}; zaphod") for i in range(5)]
+    rows += [(i, f"é today all of us wrote, and to somebody answered {i}") for i in range(10, 200)] + [(300, "so Zaphod left")]
+    clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == "é  wrote today to all of us, and [email] answered 0; "
+    assert clean[300] == "so  left"
+
+
 def test_scores(docs, rows):
     held = {i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, *_ in rows}
     tokens = {i: [*WORD.findall((text or "").lower()), None] for i, text, *_ in rows}
