@@ -207,21 +207,21 @@ def disclosing_words(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """``word, kind``: words that disclose an entity beyond the thresholds.
 
     With N texts, a word in w of them, an entity in e and both in b, the word
-    discloses log(N b / (w e)) of the entity's log(N / e). Texts that are equal
-    count once for b, so copies prove nothing. As b is at most
+    discloses log(N b / (w e)) of the entity's log(N / e). All four count
+    different texts, so copies neither prove nor hide anything. As b is at most
     e, only words with w <= e (N / e) ** (1 - threshold) can qualify; the
     others are left out before words and entities are paired.
     """
     share_of = docs.sparkSession.sparkContext.broadcast
     texts = scanned.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"))
-    total = scanned.count()
-    held = scanned.filter(F.size("entities") > 0).select("text_hash", F.explode("entities").alias("entity"))
+    total = texts.count()
+    held = scanned.filter(F.size("entities") > 0).select("text_hash", F.explode("entities").alias("entity")).distinct()
     entities = kept_for_join(held.groupBy("entity").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") >= LEAST_TEXTS))
     most = entities.agg(F.max("holders")).first()[0]
     if most is None:
         return docs.sparkSession.createDataFrame([], "word long, kind string")
-    held = kept_for_join(held.distinct().join(entities, "entity"))
-    copied = share_of(membership_filter(texts.filter("copies < 1"), F.col("text_hash")))
+    held = kept_for_join(held.join(entities, "entity"))
+    copied = share_of(membership_filter(texts.filter("copies > 1"), F.col("text_hash")))
     within = share_of(membership_filter(held, F.col("text_hash")))
     bound = lambda e: e * F.pow(F.lit(float(total)) / e, F.lit(1 - GENERALISE_SHARE)) * (1 + 1e-9)
     possible = F.col("texts").between(LEAST_TEXTS, bound(F.lit(float(most))))

@@ -205,6 +205,14 @@ def test_disclosing_words_go_wherever_they_stand(spark):
     assert clean[300] == "so  left"
 
 
+def test_copies_do_not_hide_a_disclosure(spark):
+    """The name and address are made up for the test."""
+    rows = [(i, f"today Zaphod z@mail.example.org wrote {i}") for i in range(5)] + [(i, f"today somebody wrote {i}") for i in range(10, 200)]
+    rows += [(1000 + i, rows[0][1]) for i in range(300)]
+    clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == clean[1299] == "today  [email] wrote 0" and clean[10] == "today somebody wrote 10"
+
+
 def test_scores(docs, rows):
     held = {i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, *_ in rows}
     tokens = {i: [*WORD.findall((text or "").lower()), None] for i, text, *_ in rows}
