@@ -43,10 +43,8 @@ ROLES = {
     "promoted", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
 
-# Quoted values are bounded in length and number, so a stray quote costs no scan to the end of the page.
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)([^<>"']*+(?:(?:"[^"]{0,4096}"|'[^']{0,4096}')[^<>"']*+){0,64}+)>|<[!?/][^<>]*>""", re.S
-)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)|<[!?/][^<>]*>", re.S)
+_STOP = re.compile("""[<>"']""")
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ROLE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -69,19 +67,49 @@ class Node:
         return " ".join("".join(_pieces(self, stop_at_blocks=True)).split())
 
 
+class _Tags:
+    """Finds where the tags of a page end, in time that grows with the page however its quotes are set."""
+
+    def __init__(self, page: str):
+        self.page = page
+        #: Places between attributes from which no end can be reached, and from where on a quote has no partner.
+        self.dead: set[int] = set()
+        self.last = {quote: page.rfind(quote) for quote in "\"'"}
+
+    def end(self, at: int) -> int:
+        """The place of the ``>`` that ends a tag whose attributes begin at ``at``, or -1."""
+        passed = []
+        while at not in self.dead:
+            passed.append(at)
+            stop = _STOP.search(self.page, at)
+            if stop and stop[0] == ">":
+                return stop.start()
+            if not stop or stop[0] == "<" or self.last[stop[0]] <= stop.start():
+                break
+            at = self.page.find(stop[0], stop.end()) + 1
+        self.dead.update(passed)
+        return -1
+
+
 def parse(page: str) -> Node:
     """The DOM tree of a page, however badly nested; what no tag explains is text."""
     root = Node("html")
     stack = [root]
-    at = 0
+    tags = _Tags(page)
+    at = begin = 0
     while True:
-        found = _TOKEN.search(page, at)
+        found = _TOKEN.search(page, begin)
+        close = tags.end(found.end()) if found and found[2] else 0
+        if close < 0:
+            begin = found.start() + 1
+            continue
         text = page[at : found.start()] if found else page[at:]
         if text:
             stack[-1].parts.append(html.unescape(text))
         if not found:
             return root
-        at = found.end()
+        attributes = page[found.end() : close]
+        at = begin = close + 1 if found[2] else found.end()
         tag = (found[2] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
@@ -99,14 +127,14 @@ def parse(page: str) -> Node:
                     break
                 if stack[depth].tag not in INLINE:
                     break
-        node = Node(tag, found[3])
+        node = Node(tag, attributes)
         stack[-1].parts.append(node)
         stack[-1].children.append(node)
         if tag in _RAW_END:
             end = _RAW_END[tag].search(page, at)
             node.parts.append(page[at : end.start() if end else len(page)])
-            at = end.end() if end else len(page)
-        elif tag not in VOID and not found[3].endswith("/"):
+            at = begin = end.end() if end else len(page)
+        elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
 
 

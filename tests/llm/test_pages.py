@@ -69,5 +69,11 @@ def test_declared_article_is_whole(spark):
 
 
 def test_broken_markup_costs_no_more_than_its_length():
-    for page in ("<div>" * 20000, "<a b='" * 20000, "<p>" * 20000 + "x", "<!-- " * 20000):
+    for page in ("<div>" * 20000, "<a b='" * 20000, "<p>" * 20000 + "x", "<!-- " * 20000, "<a " + "'<b' " * 20000):
         pages.extract_group([page])
+
+
+def test_attributes_of_any_length_and_number_are_no_text():
+    image = f'<img src="data:image/png;base64,{"A" * 9000}">'
+    many = "<div " + " ".join(f'data-{i}="<{i}>"' for i in range(100)) + ">"
+    assert pages.extract_group([f"<article>{many}one{image}</div> two</article>"]) == ["one two"]
