@@ -165,40 +165,90 @@ def text_of(root: Node, skip: set[int] = frozenset()) -> str:
     return " ".join("".join(_pieces(root, skip=skip)).split())
 
 
-def match_trees(seed: Node, page: Node) -> list[tuple[Node, Node]]:
-    """Simple tree matching: node pairs with equal tags that keep sibling order and ancestry.
-
-    Siblings are aligned by the longest common subsequence of their tags, level
-    by level, so the work per page is bounded by its children times the seed's.
-    """
-    pairs, open_pairs = [], [(seed, page)]
-    while open_pairs:
-        a, b = open_pairs.pop()
-        pairs.append((a, b))
-        left, right = a.children, b.children
-        low = 0
-        while low < min(len(left), len(right)) and left[low].tag == right[low].tag:
-            open_pairs.append((left[low], right[low]))
-            low += 1
-        left, right = left[low:], right[low:]
-        if not left or not right:
-            continue
-        best = [[0] * (len(right) + 1)]
-        for x in reversed(left):
-            below, row = best[-1], [0] * (len(right) + 1)
-            for j in range(len(right) - 1, -1, -1):
-                row[j] = 1 + below[j + 1] if x.tag == right[j].tag else max(below[j], row[j + 1])
-            best.append(row)
-        best.reverse()
-        i = j = 0
-        while i < len(left) and j < len(right):
-            if left[i].tag == right[j].tag and best[i][j] == 1 + best[i + 1][j + 1]:
-                open_pairs.append((left[i], right[j]))
-                i, j = i + 1, j + 1
-            elif best[i + 1][j] >= best[i][j + 1]:
-                i += 1
-            else:
-                j += 1
+class Shapes:
+    """Trees by their tags alone: equal shapes have one number, and each pair of shapes is matched once."""
+
+    def __init__(self):
+        self.numbers: dict[tuple, int] = {}
+        self.shapes: list[tuple] = []
+        self.sizes: list[int] = []
+        self.matched: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def add(self, root: Node) -> dict[int, int]:
+        """The shape of every node of a tree."""
+        order, found = [root], {}
+        for node in order:
+            order.extend(node.children)
+        for node in reversed(order):
+            shape = (node.tag, *(found[id(c)] for c in node.children))
+            number = self.numbers.setdefault(shape, len(self.shapes))
+            if number == len(self.shapes):
+                self.shapes.append(shape)
+                self.sizes.append(1 + sum(self.sizes[c] for c in shape[1:]))
+            found[id(node)] = number
+        return found
+
+    def _weight(self, a: int, b: int) -> int | None:
+        """Nodes that two shapes have in common, if that is known."""
+        if a == b:
+            return self.sizes[a]
+        if self.shapes[a][0] != self.shapes[b][0]:
+            return 0
+        return self.matched[a, b][0] if (a, b) in self.matched else None
+
+    def match(self, a: int, b: int) -> list[tuple[int, int]]:
+        """Which children of two shapes with equal tags belong together, so that most nodes below are matched."""
+        if a == b:
+            return [(i, i) for i in range(len(self.shapes[a]) - 1)]
+        todo = [(a, b)]
+        while todo:
+            pair = todo[-1]
+            if pair in self.matched:
+                todo.pop()
+                continue
+            left, right = self.shapes[pair[0]][1:], self.shapes[pair[1]][1:]
+            # Equal shapes at either end are always among the best matches.
+            low, high, short = 0, 0, min(len(left), len(right))
+            while low < short and left[low] == right[low]:
+                low += 1
+            while high < short - low and left[-1 - high] == right[-1 - high]:
+                high += 1
+            rows, columns = left[low : len(left) - high], right[low : len(right) - high]
+            open_pairs = {(x, y) for x in set(rows) for y in set(columns) if self._weight(x, y) is None}
+            if open_pairs:
+                todo.extend(open_pairs)
+                continue
+            todo.pop()
+            best = [[0] * (len(columns) + 1)]
+            for x in reversed(rows):
+                below, row = best[-1], [0] * (len(columns) + 1)
+                for j in range(len(columns) - 1, -1, -1):
+                    row[j] = max(below[j], row[j + 1], self._weight(x, columns[j]) + below[j + 1])
+                best.append(row)
+            best.reverse()
+            chosen, i, j = [(k, k) for k in range(low)], 0, 0
+            while i < len(rows) and j < len(columns):
+                weight = self._weight(rows[i], columns[j])
+                if weight and best[i][j] == weight + best[i + 1][j + 1]:
+                    chosen.append((low + i, low + j))
+                    i, j = i + 1, j + 1
+                elif best[i + 1][j] >= best[i][j + 1]:
+                    i += 1
+                else:
+                    j += 1
+            chosen += [(len(left) - k, len(right) - k) for k in range(high, 0, -1)]
+            whole = 1 + best[0][0] + sum(self.sizes[x] for x in left[:low] + left[len(left) - high :])
+            self.matched[pair] = whole, chosen
+        return self.matched[a, b][1]
+
+
+def match_trees(seed: Node, page: Node, shapes: Shapes | None = None) -> list[tuple[Node, Node]]:
+    """Simple tree matching: the most node pairs with equal tags that keep sibling order and ancestry."""
+    shapes = shapes or Shapes()
+    of = shapes.add(seed) | shapes.add(page)
+    pairs = [(seed, page)]
+    for a, b in pairs:
+        pairs.extend((a.children[i], b.children[j]) for i, j in shapes.match(of[id(a)], of[id(b)]))
     return pairs
 
 
@@ -237,7 +287,8 @@ def extract_group(pages: list[str]) -> list[str]:
     if not trees:
         return []
     seed = min(range(len(trees)), key=lambda i: (len(pages[i]), pages[i]))
-    aligned = [match_trees(trees[seed], tree) for tree in trees]
+    shapes = Shapes()
+    aligned = [match_trees(trees[seed], tree, shapes) for tree in trees]
     same: dict[int, int] = {}
     seen: dict[int, int] = {}
     for pairs in aligned:
@@ -251,7 +302,8 @@ def extract_group(pages: list[str]) -> list[str]:
     template = {node for node, n in seen.items() if n >= TEMPLATE_PAGES and same[node] >= TEMPLATE_SHARE * n}
     results = []
     for tree, pairs in zip(trees, aligned, strict=True):
-        constant = {id(b) for a, b in pairs if id(a) in template and not any(c.tag not in INLINE for c in b.children)}
+        slots = [(a, b) for a, b in pairs if id(a) in template and not any(c.tag not in INLINE for c in b.children)]
+        constant = {id(b) for a, b in slots if a.own_text() == b.own_text()}
         root = _article(tree)
         if root is None:
             root = _largest_part(tree, constant)

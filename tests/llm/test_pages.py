@@ -77,3 +77,17 @@ def test_attributes_of_any_length_and_number_are_no_text():
     image = f'<img src="data:image/png;base64,{"A" * 9000}">'
     many = "<div " + " ".join(f'data-{i}="<{i}>"' for i in range(100)) + ">"
     assert pages.extract_group([f"<article>{many}one{image}</div> two</article>"]) == ["one two"]
+
+
+def test_only_text_equal_to_the_template_is_dropped():
+    notice = "<p>All rights to this story are reserved by the paper.</p>"
+    made = [f"<article>{notice}<p>{f'first {i} ' * 20}</p><p>{f'second {i} ' * 20}</p></article>" for i in range(20)]
+    made.append(f"<article><p>{'other first ' * 40}</p><p>{'other second ' * 40}</p></article>")
+    texts = pages.extract_group(made)
+    assert texts[7] == " ".join(["first 7"] * 20 + ["second 7"] * 20)
+    assert texts[20] == " ".join(["other first"] * 40 + ["other second"] * 40)
+
+
+def test_siblings_are_matched_by_what_they_hold():
+    seed, page = pages.parse("<div><p>a</p><ul><li>b</ul></div>"), pages.parse("<div>new</div><div><p>a</p><ul><li>b</ul></div>")
+    assert [(a.tag, b is page.children[1]) for a, b in pages.match_trees(seed, page)][1] == ("div", True)
