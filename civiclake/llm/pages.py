@@ -36,7 +36,7 @@ ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
-# Words in class, id or role that mark a part as something other than the article.
+# Whole names in class, id or role that hint at a part other than the article.
 ROLES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
@@ -47,7 +47,6 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)|<[!?/][^<>]*>",
 _STOP = re.compile("""[<>"']""")
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_ROLE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
@@ -59,8 +58,8 @@ class Node:
         self.tag, self.parts, self.children = tag, [], []
         self.marked = False
         if "=" in attributes:
-            words = {w.lower() for found in _ROLE.findall(attributes) for w in _ROLE_WORD.findall("".join(found))}
-            self.marked = bool(words & ROLES)
+            names = {name for found in _ROLE.findall(attributes) for name in "".join(found).lower().split()}
+            self.marked = bool(names & ROLES)
 
     def own_text(self) -> str:
         """The text that is in this element but in no element of its own other than inline ones."""
@@ -252,6 +251,20 @@ def match_trees(seed: Node, page: Node, shapes: Shapes | None = None) -> list[tu
     return pairs
 
 
+def _unmark(root: Node, constant: set[int]) -> None:
+    """Takes the mark from elements that hold the only declared articles, or most of the page's varying text."""
+    order, sizes, articles = [root], {}, {}
+    for node in order:
+        order.extend(c for c in node.children if c.tag not in SILENT and id(c) not in constant)
+    for node in reversed(order):
+        sizes[id(node)] = sum(len(p.strip()) if isinstance(p, str) else sizes.get(id(p), 0) for p in node.parts)
+        articles[id(node)] = node.tag in ("article", "main") or any(articles.get(id(c)) for c in node.children)
+    declared = _article(root) is not None
+    for node in order:
+        if node.marked and (2 * sizes[id(node)] > sizes[id(root)] or (articles[id(node)] and not declared)):
+            node.marked = False
+
+
 def _article(root: Node) -> Node | None:
     """The element that a page itself declares as its article: the one with most text, if there are several."""
     found, stack = [], [root]
@@ -304,6 +317,7 @@ def extract_group(pages: list[str]) -> list[str]:
     for tree, pairs in zip(trees, aligned, strict=True):
         slots = [(a, b) for a, b in pairs if id(a) in template and not any(c.tag not in INLINE for c in b.children)]
         constant = {id(b) for a, b in slots if a.own_text() == b.own_text()}
+        _unmark(tree, constant)
         root = _article(tree)
         if root is None:
             root = _largest_part(tree, constant)

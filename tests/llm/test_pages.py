@@ -91,3 +91,10 @@ def test_only_text_equal_to_the_template_is_dropped():
 def test_siblings_are_matched_by_what_they_hold():
     seed, page = pages.parse("<div><p>a</p><ul><li>b</ul></div>"), pages.parse("<div>new</div><div><p>a</p><ul><li>b</ul></div>")
     assert [(a.tag, b is page.children[1]) for a, b in pages.match_trees(seed, page)][1] == ("div", True)
+
+
+def test_class_names_are_only_a_hint():
+    story = "a long story " * 20
+    for name in ("content has-sidebar", "post social", "category-social"):
+        assert pages.extract_group([f'<div class="{name}"><p>{story}</p></div><div class="ad">buy</div>']) == [story.strip()]
+        assert pages.extract_group([f'<div class="{name}"><article class="{name}">short</article></div><p>{story}</p>']) == ["short"]
