@@ -3,8 +3,8 @@
 Pages of one host come from the same template. Each page's DOM tree is aligned
 with that of a seed page by simple tree matching: the largest set of node pairs
 with equal tags that keeps order and ancestry. Nodes whose text stays the same
-on all pages are template; slots that vary are content, and the subtree that
-holds most of the varying text is the article.
+on all pages are template; what varies is content. Where a page declares its
+articles, these are the main text, otherwise all content is.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SILENT |= {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q"}
 INLINE |= {"s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A start tag that ends an open element of one of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = {
@@ -259,39 +260,38 @@ def _unmark(root: Node, constant: set[int]) -> None:
     for node in reversed(order):
         sizes[id(node)] = sum(len(p.strip()) if isinstance(p, str) else sizes.get(id(p), 0) for p in node.parts)
         articles[id(node)] = node.tag in ("article", "main") or any(articles.get(id(c)) for c in node.children)
-    declared = _article(root) is not None
+    declared = bool(_articles(root))
     for node in order:
         if node.marked and (2 * sizes[id(node)] > sizes[id(root)] or (articles[id(node)] and not declared)):
             node.marked = False
 
 
-def _article(root: Node) -> Node | None:
-    """The element that a page itself declares as its article: the one with most text, if there are several."""
+def _is_teaser(article: Node, longest: int) -> bool:
+    """Whether an article only leads to another page: mostly links, or a linked heading over little text."""
+    linked, heading, stack = 0, False, [(article, False, False)]
+    while stack:
+        node, in_link, in_heading = stack.pop()
+        in_link, in_heading = in_link or node.tag == "a", in_heading or node.tag in HEADINGS
+        heading |= in_link and in_heading
+        linked += in_link and sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        stack.extend((child, in_link, in_heading) for child in node.children)
+    size = len(text_of(article))
+    return 2 * linked > size or (heading and 4 * size < longest)
+
+
+def _articles(root: Node) -> list[Node]:
+    """The elements that a page itself declares as its articles, in page order; teasers only if there is nothing else."""
     found, stack = [], [root]
     while stack:
         node = stack.pop()
         if node.tag in ("article", "main") and not node.marked:
             found.append(node)
             continue
-        stack.extend(child for child in node.children if child.tag not in SILENT and not child.marked)
-    return max(found, key=lambda node: len(text_of(node)), default=None) if len(found) != 1 else found[0]
-
-
-def _largest_part(root: Node, constant: set[int]) -> Node:
-    """Where no article is declared: the deepest element that still holds most of the varying text."""
-    order, sizes = [root], {}
-    for node in order:
-        order.extend(c for c in node.children if c.tag not in SILENT and not c.marked and id(c) not in constant)
-    for node in reversed(order):
-        own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
-        sizes[id(node)] = own + sum(sizes.get(id(c), 0) for c in node.children)
-    whole = sizes[id(root)]
-    while True:
-        parts = [c for c in root.children if c.tag not in INLINE and c.tag != "p" and id(c) in sizes]
-        largest = max(parts, key=lambda node: sizes[id(node)], default=None)
-        if largest is None or sizes[id(largest)] < 0.8 * whole:
-            return root
-        root = largest
+        stack.extend(child for child in reversed(node.children) if child.tag not in SILENT and not child.marked)
+    if len(found) < 2:
+        return found
+    longest = max(len(text_of(node)) for node in found)
+    return [node for node in found if not _is_teaser(node, longest)] or found
 
 
 def extract_group(pages: list[str]) -> list[str]:
@@ -318,10 +318,8 @@ def extract_group(pages: list[str]) -> list[str]:
         slots = [(a, b) for a, b in pairs if id(a) in template and not any(c.tag not in INLINE for c in b.children)]
         constant = {id(b) for a, b in slots if a.own_text() == b.own_text()}
         _unmark(tree, constant)
-        root = _article(tree)
-        if root is None:
-            root = _largest_part(tree, constant)
-        results.append(text_of(root, constant))
+        parts = _articles(tree) or [tree]
+        results.append(" ".join(filter(None, (text_of(part, constant) for part in parts))))
     return results
 
 

@@ -98,3 +98,10 @@ def test_class_names_are_only_a_hint():
     for name in ("content has-sidebar", "post social", "category-social"):
         assert pages.extract_group([f'<div class="{name}"><p>{story}</p></div><div class="ad">buy</div>']) == [story.strip()]
         assert pages.extract_group([f'<div class="{name}"><article class="{name}">short</article></div><p>{story}</p>']) == ["short"]
+
+
+def test_all_parts_of_the_article_are_kept():
+    body = "body text " * 40
+    assert pages.extract_group([f"<h1>Head</h1><p>Lead</p><div><p>{body}</p></div>"]) == [f"Head Lead {body.strip()}"]
+    teaser = '<article><h2><a href="/x">Other story</a></h2>More</article>'
+    assert pages.extract_group([f"<article>{body}</article><article>second part</article>{teaser}"]) == [f"{body.strip()} second part"]
