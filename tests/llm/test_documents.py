@@ -229,6 +229,13 @@ def test_scores(docs, rows):
     assert 0 < -sum(found[i].score for i in unseen) < size * math.log10(7)
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    texts = ["red fox ran off " * 5] * 40 + ["fox red off ran " * 5]
+    found = by_id(scoring.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[40].base_score == pytest.approx(found[0].base_score)
+    assert found[40].score < found[0].score - 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
