@@ -35,8 +35,8 @@ from civiclake.sources.scan import read_feed
 from civiclake.sources.store import (
     finish_swap,
     full_refresh,
+    is_stored,
     monthly_write,
-    path_exists,
     read_cursor,
     read_monthly,
     save_cursor,
@@ -442,7 +442,7 @@ def run_job(
         table = job.transform(feed)
         full_refresh(job.sort(table) if job.sort else table, path)
         return RunResult(job.name, "rebuild", None)
-    exists = path_exists(spark, f"{path}/data")
+    exists = is_stored(spark, path)
     if job.backfill:
         if backfill_from is not None:
             feed = job.load_filter(feed, dt.datetime.combine(backfill_from, dt.time()), componentwise)
@@ -453,7 +453,7 @@ def run_job(
         return RunResult(job.name, "backfill", None)
     if job.lookback:
         if full or not exists:
-            monthly_write(job.transform(feed), path)
+            monthly_write(job.transform(feed), path, moving_key=job.key)
             return RunResult(job.name, "full", None)
         upsert_monthly(
             job.transform(job.load_filter(feed, now, componentwise)),

@@ -106,15 +106,15 @@ def station_outages(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB reference SQL over the raw feeds, used by the tests.
-_INSTANT = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} || '+00' AS TIMESTAMPTZ)
+INSTANT_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} || '+00' AS TIMESTAMPTZ)
   WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMPTZ) END"""
 
 AGENCY_RESPONSE_TIMES_SQL = f"""
 WITH starts AS (
-  SELECT id_evento, min({_INSTANT.format(c="data_inicio")}) AS start
+  SELECT id_evento, min({INSTANT_SQL.format(c="data_inicio")}) AS start
   FROM (SELECT *, max(created_at) OVER (PARTITION BY id_evento) AS newest FROM incident_feed) WHERE created_at = newest GROUP BY id_evento),
 arrivals AS (
-  SELECT id_evento, sigla, min({_INSTANT.format(c="data_chegada")}) AS arrival FROM agency_activity_feed WHERE sigla IS NOT NULL GROUP BY ALL),
+  SELECT id_evento, sigla, min({INSTANT_SQL.format(c="data_chegada")}) AS arrival FROM agency_activity_feed WHERE sigla IS NOT NULL GROUP BY ALL),
 waits AS (
   SELECT sigla, CAST(date_trunc('month', start AT TIME ZONE '{CITY_ZONE}') AS DATE) AS mes, (epoch_us(arrival) - epoch_us(start)) / 60e6 AS wait
   FROM starts JOIN arrivals USING (id_evento) WHERE start IS NOT NULL AND arrival IS NOT NULL)
@@ -125,7 +125,7 @@ INCIDENT_AGENCY_CALLOUTS_SQL = f"""
 WITH newest AS (
   SELECT DISTINCT id_evento, CASE WHEN regexp_full_match(id_pop, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(CAST(round(CAST(id_pop AS DOUBLE)) AS BIGINT) AS VARCHAR) END AS id_pop
   FROM (SELECT *, max(created_at) OVER (PARTITION BY id_evento) AS last FROM incident_feed) WHERE created_at = last),
-acted AS (SELECT id_evento, sigla, min({_INSTANT.format(c="data_chegada")}) AS data_chegada FROM agency_activity_feed GROUP BY ALL)
+acted AS (SELECT id_evento, sigla, min({INSTANT_SQL.format(c="data_chegada")}) AS data_chegada FROM agency_activity_feed GROUP BY ALL)
 SELECT DISTINCT n.id_evento, n.id_pop, p.sigla, a.id_evento IS NOT NULL AS atuou, a.data_chegada
 FROM newest n JOIN procedure_agency p ON n.id_pop = p.id_pop LEFT JOIN acted a ON a.id_evento = n.id_evento AND a.sigla = p.sigla
 """

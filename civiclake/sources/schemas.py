@@ -107,6 +107,9 @@ SCHEMAS: dict[str, StructType] = {
     "rain_fast_feed": StructType(_text("id_estacao", "data_medicao", *RAIN_5MIN_MEASURES) + YM_DATE_TEXT),
     "rain_network2_feed": StructType(_text("id_estacao", "data_medicao", *RAIN_NETWORK2_MEASURES) + YM_DATE_TEXT),
     "rain_state_feed": StructType(_text("id_estacao", "data_medicao", *RAIN_STATE_MEASURES) + YM_DATE_TEXT),
+    "rain_partner_feed": StructType(
+        _text("rede", "id_estacao", "latitude", "longitude", "data_medicao", *RAIN_STATE_MEASURES) + YM_DATE_TEXT
+    ),
     "street_weather_feed": StructType(_text("id_estacao", "data_medicao", *STREET_WEATHER_MEASURES) + YM_DATE_TEXT),
     "weather_station_feed": StructType(_text("id_estacao", "data", "horario", *SYNOPTIC_MEASURES) + YMD_TEXT),
     "airfield_weather_feed": StructType(_text("id_estacao", "data_medicao", *AIRFIELD_COLUMNS) + YM_DATE_TEXT),

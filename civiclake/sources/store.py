@@ -4,6 +4,7 @@ Layout of a curated table at ``path``::
 
     path/data/month=2024-03-01/day=2024-03-31/part-*.parquet   rows of that day
     path/data/month=__HIVE_DEFAULT_PARTITION__/day=__HIVE_...  rows whose date is NULL
+    path/keys/bucket=17/part-*.parquet                         days that hold each key (see below)
     path/cursor/                                               one row: the load cursor
 
 Tables are stored by month, with each month split into its days, and the
@@ -19,6 +20,12 @@ the live files. A run that stops before the note leaves the table as it was;
 one that stops in the middle of the swap leaves the staged rows and the note,
 and the next run of the table finishes that swap first. The cursor is written
 last; a run stopped before that is simply run again and gives the same table.
+A table's first load is written in place under a note of its own: while that
+note stands, the table counts as absent, and the next run loads it in full.
+
+Tables whose key does not fix the date keep a list of the days that hold each
+key, in buckets by a hash of the key. An upsert reads the buckets of its own
+keys to learn which days to rewrite, never the table itself.
 
 Writes rebalance rows by day: adaptive execution splits a large day across
 tasks and packs small days together, so the file count stays near the day
@@ -33,13 +40,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampNTZType
 
 from civiclake.session import scratch_path
 
 MONTH = "month"
 DAY = "day"
 PARTITIONS = [MONTH, DAY]
+BUCKET = "bucket"
+KEY_BUCKETS = 64
+# Note of a first load that has not ended.
+LOADING = "loading"
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -76,22 +87,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(p)
 
 
-def _note_swap(spark: SparkSession, path: str, swap: list | None) -> None:
-    """Notes the swap that begins, or with ``None`` that none is open."""
+def _note_swap(spark: SparkSession, path: str, swap: list | str | None) -> None:
+    """Notes the swap or first load that begins, or with ``None`` that none is open."""
     p, files = _storage(spark, f"{path.rstrip('/')}.swap")
     out = files.create(p, True)
     out.write(bytearray(json.dumps(swap).encode()))
     out.close()
 
 
-def _open_swap(spark: SparkSession, path: str) -> list | None:
+def _open_swap(spark: SparkSession, path: str) -> list | str | None:
+    """The note of what is open. A note cut short was never acted on, so it counts as none."""
     p, files = _storage(spark, f"{path.rstrip('/')}.swap")
     if not files.exists(p):
         return None
     source = files.open(p)
     text = bytes(source.readAllBytes()).decode()
     source.close()
-    return json.loads(text) if text else None
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has been loaded; one whose first load was cut short has not."""
+    return path_exists(spark, f"{path}/data") and _open_swap(spark, path) != LOADING
 
 
 def _write_swap(spark: SparkSession, staged: str, target: str, columns: str, emptied: list[str | None], by_day: str) -> None:
@@ -101,6 +121,9 @@ def _write_swap(spark: SparkSession, staged: str, target: str, columns: str, emp
     if by_day == "none":
         rows.write.mode("overwrite").parquet(target)
         return
+    if by_day == BUCKET:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
+        return
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if by_day == "touched" else "static")
     writer.partitionBy(*PARTITIONS).parquet(target)
     empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in PARTITIONS]))
@@ -108,11 +131,26 @@ def _write_swap(spark: SparkSession, staged: str, target: str, columns: str, emp
         empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_day_dir(target, day and dt.date.fromisoformat(day)))
 
 
-def _swap(spark: SparkSession, path: str, staged: str, target: str, schema: StructType, by_day: str, emptied: Sequence[dt.date | None] = ()) -> None:
-    """Puts staged rows in place: ``by_day`` is ``touched`` days only, ``all`` days, or ``none`` for an undivided table."""
-    swap = [staged, target, schema.json(), [day and day.isoformat() for day in emptied], by_day]
+def _swap(
+    spark: SparkSession,
+    path: str,
+    staged: str,
+    target: str,
+    schema: StructType,
+    by_day: str,
+    emptied: Sequence[dt.date | None] = (),
+    keys: tuple[str, StructType] | None = None,
+) -> None:
+    """Puts staged rows in place: ``by_day`` is ``touched`` days only, ``all`` days, or ``none`` for an undivided table.
+
+    ``keys`` names staged buckets of the days per key, which are part of the same swap.
+    """
+    swap = [[staged, target, schema.json(), [day and day.isoformat() for day in emptied], by_day]]
+    if keys is not None:
+        swap.append([keys[0], f"{path}/keys", keys[1].json(), [], BUCKET])
     _note_swap(spark, path, swap)
-    _write_swap(spark, *swap)
+    for part in swap:
+        _write_swap(spark, *part)
     _note_swap(spark, path, None)
 
 
@@ -122,9 +160,10 @@ def finish_swap(spark: SparkSession, path: str) -> bool:
     The rows that run had staged stay where they are, as this run did not make them.
     """
     swap = _open_swap(spark, path)
-    if swap is None:
+    if swap is None or swap == LOADING:
         return False
-    _write_swap(spark, *swap)
+    for part in swap:
+        _write_swap(spark, *part)
     _note_swap(spark, path, None)
     return True
 
@@ -142,27 +181,62 @@ def full_refresh(df: DataFrame, path: str) -> None:
     _remove_own(spark, staging)
 
 
-def monthly_write(df: DataFrame, path: str, date_col: str = "data_particao") -> None:
-    """Stores ``df`` partitioned by month and day of ``date_col``, replacing the table."""
-    spark, data = df.sparkSession, f"{path}/data"
+def _write_by_day(rows: DataFrame, target: str) -> None:
+    _clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS).parquet(target)
+
+
+def _bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """The days that hold each key, with the key's bucket; keys are sorted, so that a reader can skip to some of them."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias(BUCKET)
+    days = rows.where(F.col(key).isNotNull()).select(key, DAY, bucket).distinct()
+    return days.repartition(BUCKET).sortWithinPartitions(BUCKET, key)
+
+
+def _list_keys(spark: SparkSession, path: str, key: str) -> None:
+    """Writes the days per key of the whole stored table."""
+    days = _bucketed(spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data"), key)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(f"{path}/keys")
+
+
+def _first_load(rows: DataFrame, path: str, key: str | None) -> None:
+    """Writes a table that is not there yet, in place. Cut short, it counts as absent and is loaded again."""
+    spark = rows.sparkSession
+    _note_swap(spark, path, LOADING)
+    _write_by_day(rows, f"{path}/data")
+    if key is not None:
+        _list_keys(spark, path, key)
+    _note_swap(spark, path, None)
+
+
+def monthly_write(df: DataFrame, path: str, date_col: str = "data_particao", moving_key: str | None = None) -> None:
+    """Stores ``df`` partitioned by month and day of ``date_col``, replacing the table.
+
+    ``moving_key`` names a key whose rows may move to another day in later upserts.
+    """
+    spark = df.sparkSession
     dated = with_month(df, date_col)
-    writer = _clustered(dated).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS)
-    if not path_exists(spark, data):
-        writer.parquet(data)
+    if not is_stored(spark, path):
+        _first_load(dated, path, moving_key)
         return
     staging = scratch_path(spark, "replace")
-    writer.parquet(staging)
-    _swap(spark, path, staging, data, dated.schema, "all")
+    _write_by_day(dated, f"{staging}/rows")
+    keys = None
+    if moving_key is not None:
+        # Days of the old rows that no bucket of the new ones replaces are spare work, not a fault.
+        listed = _bucketed(spark.read.schema(dated.schema).option("basePath", f"{staging}/rows").parquet(f"{staging}/rows"), moving_key)
+        listed.write.partitionBy(BUCKET).parquet(f"{staging}/keys")
+        keys = (f"{staging}/keys", listed.schema)
+    _swap(spark, path, f"{staging}/rows", f"{path}/data", dated.schema, "all", keys=keys)
     _remove_own(spark, staging)
 
 
 def read_monthly(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame | None:
-    """Reads a monthly table back; ``None`` when it was never written.
+    """Reads a monthly table back; ``None`` when it was never loaded in full.
 
     ``keep_month`` keeps the ``month`` and ``day`` storage columns.
     """
     data = f"{path}/data"
-    if not path_exists(spark, data):
+    if not is_stored(spark, path):
         return None
     df = spark.read.option("basePath", data).parquet(data)
     return df if keep_month else df.drop(*PARTITIONS)
@@ -206,6 +280,20 @@ def _day_dir(data: str, day: dt.date | None) -> str:
     return f"{data}/{MONTH}={day.replace(day=1).isoformat()}/{DAY}={day.isoformat()}"
 
 
+def _days_per_key(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
+    """The stored days per key, of the buckets that the batch's keys fall into."""
+    folder = f"{path}/keys"
+    if not path_exists(spark, folder):
+        _list_keys(spark, path, key)
+    # At most ``KEY_BUCKETS`` numbers.
+    buckets = [r[0] for r in _bucketed(batch, key).select(BUCKET).distinct().collect()]
+    schema = StructType([batch.schema[key], StructField(DAY, DateType()), StructField(BUCKET, IntegerType())])
+    found = [place for place in (f"{folder}/{BUCKET}={bucket}" for bucket in buckets) if path_exists(spark, place)]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*found)
+
+
 def rewrite_days(
     batch: DataFrame,
     path: str,
@@ -228,27 +316,26 @@ def rewrite_days(
     finish_swap(spark, path)
     staging = scratch_path(spark, "merge")
     data = f"{path}/data"
+    moving = None if key_fixes_day else key
     # Stage the batch once: every later step reads these files, not the feed.
     dated = with_month(batch, date_col)
     _clustered(dated).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/batch")
     # An explicit schema lets an empty batch (no files written) read back as empty.
     staged = spark.read.schema(dated.schema).option("basePath", f"{staging}/batch").parquet(f"{staging}/batch")
-    if not path_exists(spark, data):
+    if not is_stored(spark, path):
         if not staged.isEmpty():
-            first = merge(staged.where(F.lit(False)), staged)
-            _clustered(first).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-                *PARTITIONS
-            ).parquet(data)
+            _first_load(merge(staged.where(F.lit(False)), staged), path, moving)
         _remove_own(spark, staging)
         return
     # Days are a small, bounded set (one per calendar day), safe to collect.
     affected = {r[0] for r in staged.select(DAY).distinct().collect()}
-    if not key_fixes_day and key is not None:
-        holders = read_monthly(spark, path, keep_month=True)
-        if since is not None:
-            holders = holders.where(F.col(DAY) >= F.lit(since))
-        holders = holders.join(staged.select(key).where(F.col(key).isNotNull()), key, "left_semi")
-        affected |= {r[0] for r in holders.select(DAY).distinct().collect()}
+    keys = None
+    if moving is not None:
+        batch_keys = staged.select(moving).where(F.col(moving).isNotNull()).distinct()
+        listed = _days_per_key(spark, path, staged, moving)
+        replaced = F.lit(True) if since is None else F.coalesce(F.col(DAY) >= F.lit(since), F.lit(False))
+        holding = listed.where(replaced).join(batch_keys, moving, "left_semi")
+        affected |= {r[0] for r in holding.select(DAY).distinct().collect()}
     if not affected:
         _remove_own(spark, staging)
         return
@@ -258,7 +345,14 @@ def rewrite_days(
     _clustered(merged).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staging}/merged")
     result = spark.read.schema(merged.schema).option("basePath", f"{staging}/merged").parquet(f"{staging}/merged")
     written = {r[0] for r in result.select(DAY).distinct().collect()}
-    _swap(spark, path, f"{staging}/merged", data, merged.schema, "touched", [day for day in affected_days if day not in written])
+    if moving is not None:
+        moved = result.join(batch_keys, moving, "left_semi").select(moving, DAY)
+        others = listed.join(batch_keys, moving, "left_anti").unionByName(listed.where(~replaced))
+        bucketed = _bucketed(others.select(moving, DAY).unionByName(moved), moving)
+        bucketed.write.partitionBy(BUCKET).parquet(f"{staging}/keys")
+        keys = (f"{staging}/keys", bucketed.schema)
+    emptied = [day for day in affected_days if day not in written]
+    _swap(spark, path, f"{staging}/merged", data, merged.schema, "touched", emptied, keys)
     _remove_own(spark, staging)
 
 

@@ -20,7 +20,7 @@ from civiclake.sources.store import (
     upsert_monthly,
 )
 from tests.conftest import rows
-from tests.feeds import rain_gauge_rows, write_feed
+from tests.feeds import incident_rows, rain_gauge_rows, write_feed
 
 SCHEMA = "k string, v string, data_particao date"
 
@@ -188,3 +188,52 @@ def test_one_broken_registry_does_not_stop_the_others(spark, work_dir, monkeypat
     report = jobs.refresh_all(spark, f"{work_dir}/feeds", f"{work_dir}/wh", dt.datetime(2024, 3, 1), feeds).collect()
     assert {r.job: r.status for r in report} == {"procedures": "failed", "procedure_agencies": "stored", "rain_15min": "stored"}
     assert [("integer text" in r.error, r.rows) for r in report if r.status == "failed"] == [(True, None)]
+
+
+@pytest.mark.parametrize("days_in_place", [0, 1])
+def test_interrupted_first_load_is_repeated_in_full(spark, work_dir, monkeypatch, days_in_place):
+    """Stopped before or in the middle of its commit, a first load leaves a table that counts as absent."""
+    root, job = f"{work_dir}/feeds", JOBS["incidents_current"]
+    write_feed(spark, root, "incident_feed", incident_rows())
+    now = dt.datetime(2024, 9, 1, 12)
+
+    def stop_halfway(rows, target):
+        if days_in_place:
+            rows.where("day = '2024-01-29'").write.partitionBy("month", "day").parquet(target)
+        else:
+            spark.createDataFrame([], SCHEMA).write.partitionBy("data_particao").parquet(f"{target}/_temporary/0")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_write_by_day", stop_halfway)
+        with pytest.raises(OSError, match="stopped"):
+            run_job(spark, job, root, f"{work_dir}/wh", now)
+    assert read_monthly(spark, table_path(f"{work_dir}/wh", job)) is None
+    assert run_job(spark, job, root, f"{work_dir}/wh", now).mode == "full"
+    assert sorted(r.id_evento for r in read_table(spark, f"{work_dir}/wh", job.name).collect()) == [str(100 + e) for e in range(12)]
+    assert run_job(spark, job, root, f"{work_dir}/wh", now).mode == "lookback"
+
+
+def test_upsert_reads_only_the_days_that_hold_its_keys(spark, work_dir, monkeypatch):
+    day = lambda d: dt.date(2024, 1, d)
+    monthly_write(spark.createDataFrame([(f"k{d}", "1", day(d)) for d in range(1, 21)], SCHEMA), work_dir, moving_key="k")
+    read = []
+    whole = store.read_days
+    monkeypatch.setattr(store, "read_days", lambda spark, path, days, schema: read.append(set(days)) or whole(spark, path, days, schema))
+    monkeypatch.setattr(store, "read_monthly", None)  # the table itself is never searched
+    upsert_monthly(spark.createDataFrame([("k3", "2", day(25)), ("new", "2", day(25))], SCHEMA), work_dir, "k", key_fixes_day=False)
+    upsert_monthly(spark.createDataFrame([("k3", "3", day(26)), (None, "3", day(26))], SCHEMA), work_dir, "k", key_fixes_day=False)
+    assert read == [{day(3), day(25)}, {day(25), day(26)}]
+    monkeypatch.undo()
+    stored = {(r.k, r.v, r.data_particao.day) for r in read_monthly(spark, work_dir).collect()}
+    assert stored == {(f"k{d}", "1", d) for d in range(1, 21) if d != 3} | {("new", "2", 25), ("k3", "3", 26), (None, "3", 26)}
+
+
+def test_a_note_cut_short_stops_nothing(spark, work_dir):
+    monthly_write(spark.createDataFrame([("a", "1", dt.date(2024, 1, 31))], SCHEMA), work_dir)
+    note, files = store._storage(spark, f"{work_dir}.swap")
+    out = files.create(note, True)
+    out.write(bytearray(b'[["/staged'))
+    out.close()
+    upsert_monthly(spark.createDataFrame([("a", "2", dt.date(2024, 1, 31))], SCHEMA), work_dir, "k")
+    assert rows(read_monthly(spark, work_dir)) == [("a", "2", dt.date(2024, 1, 31))]
