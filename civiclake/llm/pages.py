@@ -4,7 +4,8 @@ Pages of one host come from the same template. Each page's DOM tree is aligned
 with that of a seed page by simple tree matching: the largest set of node pairs
 with equal tags that keeps order and ancestry. Nodes whose text stays the same
 on all pages are template; what varies is content. Where a page declares its
-articles, these are the main text, otherwise all content is.
+articles, these are the main text, otherwise all content is. Reader comments are
+known by name, or as articles within an article that has text of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from civiclake.llm.tables import kept, kept_for_join
 
 # Pages aligned with one seed; a larger host has several groups of about this size.
 GROUP_PAGES = 200
+# Bytes of pages from which a host has several groups, however few pages they are.
+GROUP_BYTES = 32 << 20
 # A node is template if its text is equal on this share of at least so many pages with other articles.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 5
@@ -43,6 +46,9 @@ ROLES = {
     "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "promoted", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+# What may follow a role in a compound name such as ``cookie-banner``; ``has-sidebar`` is no such name.
+ROLE_PARTS = {"area", "banner", "bar", "block", "body", "box", "container", "form", "item", "items", "list", "section", "thread", "widget", "wrap", "wrapper"}
+COMMENTS = {"comment", "comments", "disqus"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)|<[!?/][^<>]*>", re.S)
 _STOP = re.compile("""[<>"']""")
@@ -51,22 +57,35 @@ _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 
 class Node:
-    """An element: its tag, whether it is marked as no article text, and its text and elements in order."""
+    """An element: its tag, whether its kind or name says that it is no article text, and its text and elements in order."""
 
-    __slots__ = ("children", "marked", "parts", "tag")
+    __slots__ = ("children", "in_article", "marked", "parts", "silent", "tag")
 
-    def __init__(self, tag: str, attributes: str = ""):
+    def __init__(self, tag: str, attributes: str = "", in_article: bool = False):
         self.tag, self.parts, self.children = tag, [], []
+        self.in_article = in_article or tag in ("article", "main")
+        # The header of an article holds its headline; that of the page does not.
+        self.silent = tag in SILENT and not (tag == "header" and in_article)
         self.marked = False
         if "=" in attributes:
-            names = {name for found in _ROLE.findall(attributes) for name in "".join(found).lower().split()}
-            self.marked = bool(names & ROLES)
+            names = {role for found in _ROLE.findall(attributes) for role in map(_role, "".join(found).lower().split()) if role}
+            self.marked = bool(names) and not (tag == "header" and in_article and names == {"header"})
+            # However long they are, comments are never the article.
+            self.silent |= bool(names & COMMENTS)
 
     def own_text(self) -> str:
         """The text that is in this element but in no element of its own other than inline ones."""
         return " ".join("".join(_pieces(self, stop_at_blocks=True)).split())
 
 
+def _role(name: str) -> str | None:
+    """The role that a class name or id hints at, if any."""
+    first, *others = re.split("[-_]+", name)
+    if first in ("reader", "user") and others:
+        first, *others = others
+    return first if first in ROLES and ROLE_PARTS.issuperset(others) else name if name in ROLES else None
+
+
 class _Tags:
     """Finds where the tags of a page end, in time that grows with the page however its quotes are set."""
 
@@ -127,7 +146,7 @@ def parse(page: str) -> Node:
                     break
                 if stack[depth].tag not in INLINE:
                     break
-        node = Node(tag, attributes)
+        node = Node(tag, attributes, stack[-1].in_article)
         stack[-1].parts.append(node)
         stack[-1].children.append(node)
         if tag in _RAW_END:
@@ -154,7 +173,7 @@ def _pieces(root: Node, stop_at_blocks: bool = False, skip: set[int] = frozenset
             block = part.tag not in INLINE
             if block:
                 yield " "
-            if part.tag in SILENT or part.marked or id(part) in skip or (block and stop_at_blocks):
+            if part.silent or part.marked or id(part) in skip or (block and stop_at_blocks):
                 continue
             stack.append(iter(part.parts))
             blocks.append(block)
@@ -256,7 +275,7 @@ def _unmark(root: Node, constant: set[int]) -> None:
     """Takes the mark from elements that hold the only declared articles, or most of the page's varying text."""
     order, sizes, articles = [root], {}, {}
     for node in order:
-        order.extend(c for c in node.children if c.tag not in SILENT and id(c) not in constant)
+        order.extend(c for c in node.children if not c.silent and id(c) not in constant)
     for node in reversed(order):
         sizes[id(node)] = sum(len(p.strip()) if isinstance(p, str) else sizes.get(id(p), 0) for p in node.parts)
         articles[id(node)] = node.tag in ("article", "main") or any(articles.get(id(c)) for c in node.children)
@@ -284,16 +303,31 @@ def _articles(root: Node) -> list[Node]:
     found, stack = [], [root]
     while stack:
         node = stack.pop()
-        if node.tag in ("article", "main") and not node.marked:
+        if node.tag in ("article", "main") and not node.marked and not node.silent:
             found.append(node)
             continue
-        stack.extend(child for child in reversed(node.children) if child.tag not in SILENT and not child.marked)
+        stack.extend(child for child in reversed(node.children) if not child.silent and not child.marked)
     if len(found) < 2:
         return found
     longest = max(len(text_of(node)) for node in found)
     return [node for node in found if not _is_teaser(node, longest)] or found
 
 
+def _replies(article: Node) -> set[int]:
+    """Articles within an article that has running text of its own: readers' comments, or pointers to other pages."""
+    inner, text, stack = set(), False, list(reversed(article.children))
+    while stack:
+        node = stack.pop()
+        if node.silent or node.marked:
+            continue
+        if node.tag == "article":
+            inner.add(id(node))
+            continue
+        text |= node.tag not in HEADINGS and node.tag not in INLINE and bool(node.own_text())
+        stack.extend(child for child in reversed(node.children) if node.tag not in HEADINGS)
+    return inner if inner and (text or article.own_text()) and article.tag == "article" else set()
+
+
 def extract_group(pages: list[str]) -> list[str]:
     """Main texts of pages that share a template."""
     trees = [parse(page) for page in pages]
@@ -319,7 +353,7 @@ def extract_group(pages: list[str]) -> list[str]:
         constant = {id(b) for a, b in slots if a.own_text() == b.own_text()}
         _unmark(tree, constant)
         parts = _articles(tree) or [tree]
-        results.append(" ".join(filter(None, (text_of(part, constant) for part in parts))))
+        results.append(" ".join(filter(None, (text_of(part, constant | _replies(part)) for part in parts))))
     return results
 
 
@@ -327,14 +361,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` with the main text of every page.
 
     Pages are grouped by host; a large host is dealt into groups of about
-    ``GROUP_PAGES`` by page, each with a seed of its own, so no task holds a
-    whole host. Pages without a url form hosts of their own by page hash. A NULL
-    or empty page has an empty text; repeated rows are extracted one by one.
+    ``GROUP_PAGES`` pages or ``GROUP_BYTES``, each with a seed of its own, so no
+    task holds a whole host. Pages without a url count as one host. A NULL or
+    empty page has an empty text; repeated rows are extracted one by one.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     sized = pages.select("page_id", "url", "html", host.alias("host"))
-    large = sized.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") > GROUP_PAGES)
-    large = kept_for_join(large.select("host", F.ceil(F.col("pages") / GROUP_PAGES).alias("groups")))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_PAGES, F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / GROUP_BYTES))
+    large = kept_for_join(sized.groupBy("host").agg(parts.alias("groups")).filter(F.col("groups") > 1))
     group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))).alias("group")
     dealt = sized.join(large, "host", "left").select("page_id", "url", "html", "host", group)
 

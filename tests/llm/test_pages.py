@@ -105,3 +105,33 @@ def test_all_parts_of_the_article_are_kept():
     assert pages.extract_group([f"<h1>Head</h1><p>Lead</p><div><p>{body}</p></div>"]) == [f"Head Lead {body.strip()}"]
     teaser = '<article><h2><a href="/x">Other story</a></h2>More</article>'
     assert pages.extract_group([f"<article>{body}</article><article>second part</article>{teaser}"]) == [f"{body.strip()} second part"]
+
+
+def test_the_headline_in_an_articles_header_stays():
+    page = "<header>The Site</header><article><header><h1>Head</h1></header><p>story</p><footer>tags</footer></article>"
+    assert pages.extract_group([page]) == ["Head story"]
+    assert pages.extract_group(["<header><h1>The Site</h1></header><div><h1>Head</h1><p>story</p></div>"]) == ["Head story"]
+
+
+def test_reader_comments_are_never_text():
+    """However long, in or outside the article, and also where each is an article of its own."""
+    remark = "<p>" + "I disagree. " * 50 + "</p>"
+    story = "<h1>Head</h1><p>short story</p>"
+    for name in ("comments", "comment-list", "user-comments"):
+        for page in (f'<article>{story}<div class="{name}">{remark}</div></article>', f'<div>{story}</div><section id="{name}">{remark}</section>'):
+            assert pages.extract_group([page]) == ["Head short story"]
+    assert pages.extract_group([f'<article>{story}</article><article class="comment">{remark}</article>']) == ["Head short story"]
+    assert pages.extract_group([f"<article>{story}<section><article>{remark}</article></section></article>"]) == ["Head short story"]
+    # An outer article without text of its own only wraps the article.
+    assert pages.extract_group([f"<article><h2>News</h2><article>{story}</article></article>"]) == ["News Head short story"]
+
+
+def test_notices_with_compound_names_are_dropped():
+    assert pages.extract_group(['<div class="cookie-banner">We use cookies</div><div class="has-comments">' + "<p>story</p>" * 9 + "</div>"]) == [" ".join(["story"] * 9)]
+
+
+def test_large_pages_form_smaller_groups(spark, monkeypatch):
+    monkeypatch.setattr(pages, "GROUP_BYTES", 1000)
+    table = spark.createDataFrame([(i, "http://a/x", f"<article>{i} {'word ' * 100}</article>") for i in range(9)], SCHEMA)
+    found = {row.page_id: row.text for row in pages.extract_main_text(table).collect()}
+    assert found == {i: f"{i} {'word ' * 100}".strip() for i in range(9)}
