@@ -8,12 +8,16 @@ severity ``warn`` and a ``primary_key`` uniqueness check is added beside it.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.operators.quality import Check, duplicate_keys, run_checks
 from civiclake.plans import rain, weather
+from civiclake.plans.jobs import JOBS, read_table, table_path
+from civiclake.sources.store import path_exists
 
 
 def _key_checks(table: str) -> list[Check]:
@@ -62,6 +66,28 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return run_checks(tables, [c for c in DECLARED_CHECKS if c.table in tables])
 
 
+def stored_table_checks(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The checks that the tables declare, on the tables as stored, so that later damage shows.
+
+    Each stored table is read once. Columns: table_name, column_name, check_name
+    (``unique`` or ``not_null``) and failures, which is NULL for a table that is
+    not stored, for instance because a strict registry refused its input.
+    """
+    # The added key checks of the weather tables are not declared by them.
+    declared = [c for c in DECLARED_CHECKS if not (c.table in WEATHER_TABLES and c.column == "primary_key")]
+    parts = []
+    for name in dict.fromkeys(c.table for c in declared):
+        checks = [c for c in declared if c.table == name]
+        names = spark.createDataFrame([(c.table, c.name, c.column, c.kind) for c in checks], "table_name string, name string, column_name string, kind string")
+        if path_exists(spark, table_path(warehouse, JOBS[name])):
+            found = run_checks({name: read_table(spark, warehouse, name)}, checks).select(F.col("check_name").alias("name"), "failures")
+            names = names.join(F.broadcast(found), "name")  # a row per check
+        else:
+            names = names.withColumn("failures", F.lit(None).cast("long"))
+        parts.append(names.select("table_name", "column_name", F.col("kind").alias("check_name"), "failures"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def rain_key_checks(spark: SparkSession, root: str) -> DataFrame:
     """Key checks of the three curated rain tables built from their feeds."""
     tables = {

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -497,8 +497,9 @@ def refresh_all(
     feeds: Mapping[str, DataFrame] | None = None,
     parallelism: int = 2,
     backfill_from: dt.date | None = None,
+    names: Collection[str] | None = None,
 ) -> DataFrame:
-    """Runs every curated job once for ``now``; returns one row per job.
+    """Runs every curated job (or those in ``names``) once for ``now``; returns one row per job.
 
     ``feeds`` supplies staging tables by name in place of reading them from
     ``feed_root``. The jobs are independent, so ``parallelism`` of them are
@@ -517,7 +518,7 @@ def refresh_all(
             except Exception as error:  # reported in the job's row
                 return RunResult(job.name, "failed", None, f"{type(error).__name__}: {error}"[:1000])
 
-        results = list(pool.map(run, JOBS.values()))
+        results = list(pool.map(run, [job for job in JOBS.values() if names is None or job.name in names]))
     parts = []
     for r in results:
         job = JOBS[r.job]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.plans import rain
+from civiclake.plans.reports import reading_time
 from civiclake.session import use_utc
 from civiclake.sources.scan import read_feed
 from civiclake.sources.schemas import RAIN_15MIN_MEASURES, RAIN_STATE_MEASURES
@@ -22,13 +23,6 @@ TOLERANCE_MM = 0.05
 SPAN_DAYS = 32
 
 
-def reading_time(table: DataFrame) -> Column:
-    """When a reading was taken: ``data_medicao``, or date and time of day in tables without it."""
-    if "data_medicao" in table.columns:
-        return F.col("data_medicao")
-    return F.when(F.col("horario").isNotNull(), F.concat_ws(" ", "data_particao", "horario").try_cast("timestamp_ntz"))
-
-
 def network_rain(spark: SparkSession, root: str) -> DataFrame:
     """``rede, id_estacao, at, data_particao, chuva``: cleaned readings of all networks, with the rain since the last one."""
     use_utc(spark)
@@ -144,7 +138,7 @@ def rain_accumulation_check(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB reference SQL over the raw feeds, used by the tests.
 _SIREN_SQL = rain.CLEANED_RAIN_15MIN_SQL.replace("FROM rain_gauge_feed", "FROM (FROM rain_partner_feed WHERE rede = 'sirene')")
-_STATE_SQL = rain.reduced_rain_sql(
+STATE_RAIN_SQL = rain.reduced_rain_sql(
     "(FROM rain_partner_feed WHERE rede = 'estado')", RAIN_STATE_MEASURES, False, rain.timed_rain_columns(RAIN_STATE_MEASURES)
 )
 _AT = "data_particao + CAST(horario AS TIME)"
@@ -152,7 +146,7 @@ NETWORK_RAIN_SQL = f"""
 SELECT 'rain_15min' AS rede, id_estacao, {_AT} AS t, data_particao, acumulado_chuva_15_min AS chuva FROM ({rain.CLEANED_RAIN_15MIN_SQL})
 UNION ALL SELECT 'rain_network2', id_estacao, data_medicao, data_particao, acumulado_chuva_10_min FROM ({rain.CLEANED_RAIN_NETWORK2_SQL})
 UNION ALL SELECT 'rain_siren_network', id_estacao, {_AT}, data_particao, acumulado_chuva_15_min FROM ({_SIREN_SQL})
-UNION ALL SELECT 'rain_state_network', id_estacao, data_medicao, data_particao, acumulado_chuva_15_min FROM ({_STATE_SQL})
+UNION ALL SELECT 'rain_state_network', id_estacao, data_medicao, data_particao, acumulado_chuva_15_min FROM ({STATE_RAIN_SQL})
 """
 
 RAIN_TOTALS_SQL = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import canonical_numeric_id, parse_instant, wall_clock
@@ -71,6 +71,26 @@ def incident_agency_callouts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reading_time(table: DataFrame) -> Column:
+    """When a reading was taken: ``data_medicao``, or date and time of day in tables without it."""
+    if "data_medicao" in table.columns:
+        return F.col("data_medicao")
+    return F.when(F.col("horario").isNotNull(), F.concat_ws(" ", "data_particao", "horario").try_cast("timestamp_ntz"))
+
+
+def reading_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The curated tables of station readings, by name."""
+    use_utc(spark)
+    return {
+        "rain_15min": rain.rain_15min(spark, root),
+        "rain_5min": rain.rain_5min(spark, root),
+        "rain_network2": rain.rain_network2(spark, root),
+        "weather_street": weather.weather_street(spark, root),
+        "weather_synoptic": weather.weather_synoptic(spark, root),
+        "river_level": river.river_level(spark, root),
+    }
+
+
 def station_outages(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of more than six hours without a reading, per station of the rain, weather and river tables.
 
@@ -78,21 +98,10 @@ def station_outages(spark: SparkSession, root: str) -> DataFrame:
     stretch, whose end is NULL. Distinct reading times are found before
     stations are gathered, so a station repeated in many deliveries is small.
     """
-    use_utc(spark)
-    tables = {
-        "rain_15min": rain.rain_15min,
-        "rain_5min": rain.rain_5min,
-        "rain_network2": rain.rain_network2,
-        "weather_street": weather.weather_street,
-        "weather_synoptic": weather.weather_synoptic,
-        "river_level": river.river_level,
-    }
-    readings = []
-    for name, query in tables.items():
-        table = query(spark, root)
-        at = F.col("data_medicao") if "data_medicao" in table.columns else F.concat_ws(" ", "data_particao", "horario").try_cast("timestamp_ntz")
-        whole = F.lit(True) if "data_medicao" in table.columns else F.col("data_particao").isNotNull() & F.col("horario").isNotNull()
-        readings.append(table.where(whole).select(F.lit(name).alias("tabela"), "id_estacao", at.alias("inicio")).dropna())
+    readings = [
+        table.select(F.lit(name).alias("tabela"), "id_estacao", reading_time(table).alias("inicio")).dropna()
+        for name, table in reading_tables(spark, root).items()
+    ]
     times = functools.reduce(DataFrame.unionByName, readings).distinct()
     newest = times.groupBy("tabela").agg(F.max("inicio").alias("newest"))
     following = F.lead("inicio").over(Window.partitionBy("tabela", "id_estacao").orderBy("inicio"))

@@ -9,7 +9,7 @@ from civiclake.functions.columns import parse_decimal, parse_instant, wall_clock
 from civiclake.operators.space import known_position, nearest_places
 from civiclake.operators.timeline import latest_at, running_total
 from civiclake.plans import rain
-from civiclake.plans.reports import CITY_ZONE, INSTANT_SQL
+from civiclake.plans.reports import CITY_ZONE, INSTANT_SQL, reading_time
 from civiclake.session import use_utc
 from civiclake.sources.scan import read_feed
 from civiclake.sources.schemas import RAIN_15MIN_MEASURES
@@ -54,8 +54,8 @@ def incident_rain(spark: SparkSession, root: str) -> DataFrame:
     near = nearest_places(incidents.where(known_position("latitude", "longitude")), gauges, 1, ["id_estacao"])
     placed = incidents.join(near.drop("ordem"), ["latitude", "longitude"], "left")
     placed = placed.withColumn("at", wall_clock("data_inicio", CITY_ZONE))
-    readings = rain.rain_15min(spark, root).withColumn("at", F.concat_ws(" ", "data_particao", "horario").try_cast("timestamp_ntz"))
-    readings = readings.where(F.col("horario").isNotNull()).select("id_estacao", "at", *RAIN_15MIN_MEASURES)
+    table = rain.rain_15min(spark, root)
+    readings = table.select("id_estacao", reading_time(table).alias("at"), *RAIN_15MIN_MEASURES)
     return latest_at(placed, readings, "id_estacao", "at", RAIN_15MIN_MEASURES).select(
         "id_evento", "data_inicio", "latitude", "longitude", "id_estacao", "distancia_km", F.col("reading_at").alias("data_medicao"), *RAIN_15MIN_MEASURES
     )
