@@ -35,9 +35,9 @@ from civiclake.sources.scan import read_feed
 from civiclake.sources.schemas import SYNOPTIC_INTEGER_MEASURES, SYNOPTIC_MEASURES
 
 
-def clean_weather_street(feed: DataFrame) -> DataFrame:
-    """Street stations: seven measures, humidity and wind direction as integers."""
-    typed = feed.select(
+def type_weather_street(feed: DataFrame) -> DataFrame:
+    """Street stations: seven measures, humidity and wind direction as integers; repeats stay."""
+    return feed.select(
         strip_id_suffix("id_estacao").alias("id_estacao"),
         parse_local_datetime("data_medicao").alias("data_medicao"),
         parse_decimal("temperatura").alias("temperatura"),
@@ -50,7 +50,11 @@ def clean_weather_street(feed: DataFrame) -> DataFrame:
         parse_date_prefix("data_medicao").alias("data_particao"),
         concat_key("id_estacao", "data_medicao").alias("primary_key"),
     )
-    return distinct_rows(typed)
+
+
+def clean_weather_street(feed: DataFrame) -> DataFrame:
+    """Typed readings of the street stations, equal ones once."""
+    return distinct_rows(type_weather_street(feed))
 
 
 def synoptic_reading_time(feed: DataFrame):

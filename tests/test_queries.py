@@ -2,7 +2,22 @@
 
 import pytest
 
-from civiclake.plans import activities, checks, incidents, rain, registries, replay, reports, river, satellite, weather
+from civiclake.plans import (
+    activities,
+    checks,
+    incidents,
+    networks,
+    overview,
+    rain,
+    registries,
+    replay,
+    reports,
+    river,
+    satellite,
+    satellite_gauges,
+    situation,
+    weather,
+)
 from tests.reference import mismatch
 
 QUERIES = {
@@ -69,6 +84,15 @@ QUERIES = {
     "agency_response_times": (reports.agency_response_times, reports.AGENCY_RESPONSE_TIMES_SQL),
     "incident_agency_callouts": (reports.incident_agency_callouts, reports.INCIDENT_AGENCY_CALLOUTS_SQL),
     "station_outages": (reports.station_outages, reports.STATION_OUTAGES_SQL),
+    "incident_rain": (situation.incident_rain, situation.INCIDENT_RAIN_SQL),
+    "incident_cameras": (situation.incident_cameras, situation.INCIDENT_CAMERAS_SQL),
+    "open_incidents": (situation.open_incidents, situation.OPEN_INCIDENTS_SQL),
+    "rain_totals": (networks.rain_totals, networks.RAIN_TOTALS_SQL),
+    "rain_events": (networks.rain_events, networks.RAIN_EVENTS_SQL),
+    "rain_accumulation_check": (networks.rain_accumulation_check, networks.RAIN_ACCUMULATION_CHECK_SQL),
+    "satellite_gauge_comparison": (satellite_gauges.satellite_gauge_comparison, satellite_gauges.SATELLITE_GAUGE_COMPARISON_SQL),
+    "daily_bulletin": (overview.daily_bulletin, overview.DAILY_BULLETIN_SQL),
+    "wind_intensity": (overview.wind_intensity, overview.WIND_INTENSITY_SQL),
     "stations_city_gauges": (registries.stations_city_gauges, registries.CITY_GAUGES_SQL),
     "stations_street_weather": (registries.stations_street_weather, registries.STREET_WEATHER_STATIONS_SQL),
     "procedures": (registries.procedures, registries.PROCEDURES_SQL),

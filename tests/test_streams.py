@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from civiclake.plans import incidents, rain, satellite, weather
 from civiclake.sources.schemas import SCHEMAS
+from civiclake.plans import reports
+from civiclake.streaming import board, recent
 from civiclake.streaming import jobs as streams
 from tests.conftest import rows
 from tests.feeds import incident_rows, rain_gauge_rows
@@ -76,3 +78,52 @@ def test_satellite_stream_upserts_scans_delivered_twice(spark, work_dir):
     batch = satellite.clean_satellite_grid(spark.createDataFrame(scan, SCHEMAS["satellite_grid_feed"]))
     assert got.count() == batch.select("primary_key").distinct().count() == 2
     assert got.where(F.col("primary_key").endswith("-22.96_-43.2")).first().rrqpe in (0.0, 1.5)
+
+
+def test_recent_rows_are_remembered_across_a_restart(spark, work_dir):
+    """Repeats in later batches are dropped; rows without a time have a path of their own."""
+    day = lambda d: f"2024-01-{d:02d}"
+    row = lambda station, d, time="10:00:00": (station, f"{day(d)} {time}", "25.1", "1012", "20", "78", "271", "2", "26", "2024", "1", day(d))
+    first = [row("1", 5), row("1", 6), ("2", None, "1", "1", "1", "1", "1", "1", "1", "2024", "1", day(6))]
+    later = [*first, row("1", 7), row("1.0", 6), row("3", 2), ("2", None, "2", "1", "1", "1", "1", "1", "1", "2024", "1", day(7))]
+    places = [f"{work_dir}/{name}" for name in ("src", "table", "ckpt")]
+    _stage(spark, first, SCHEMAS["street_weather_feed"], places[0], 2)
+    assert recent.weather_stream_recent(spark, *places, files_per_batch=1).count() == 3
+    _stage(spark, later, SCHEMAS["street_weather_feed"], places[0], 3)
+    got = recent.weather_stream_recent(spark, *places, files_per_batch=1)
+    batch = weather.clean_weather_street(spark.createDataFrame(first + later, SCHEMAS["street_weather_feed"]))
+    # A key keeps the id's text, so '1' and '1.0' at one time are two rows.
+    assert rows(got.select(*batch.columns)) == rows(batch)
+
+
+def test_a_late_reading_splits_a_silence_on_the_board(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(board, "BOARD_TABLES", {"rain_15min": board.BOARD_TABLES["rain_15min"]})
+    reading = lambda station, time, *delivered: (station, time, "0", "0", "0", "0", "0", *delivered)
+    source = {"rain_gauge_feed": f"{work_dir}/src"}
+
+    def arrive(*data):
+        _stage(spark, list(data), SCHEMAS["rain_gauge_feed"], source["rain_gauge_feed"], 1)
+        found = board.station_board_stream(spark, source, f"{work_dir}/table", f"{work_dir}/ckpt")
+        return {r.id_estacao: (r.ultima_leitura.isoformat(" "), r.silenciosa, r.silencios) for r in found.collect()}
+
+    start, end = reading("1", "2024-01-31 20:00:00", 2024, 1, 31), reading("1", "2024-02-01 09:00:00", 2024, 2, 1)
+    assert arrive(start, end, reading("2", "2024-02-01 02:59:59", 2024, 2, 1)) == {
+        "1": ("2024-02-01 09:00:00", False, 1), "2": ("2024-02-01 02:59:59", True, 0)
+    }
+    # Thirteen hours of silence become two of six and a half, then end altogether.
+    assert arrive(end, reading("1.0", "2024-02-01 02:30:00", 2024, 3, 9))["1"] == ("2024-02-01 09:00:00", False, 2)
+    assert arrive(reading("1", "2024-01-31 23:00:00", 2024, 3, 9), reading("1", "2024-02-01 05:00:00", 2024, 3, 9))["1"][2] == 0
+
+
+def test_the_board_agrees_with_the_outage_report(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    times = [
+        table.select(F.lit(name).alias("tabela"), "id_estacao", reports.reading_time(table).alias("at")).dropna().distinct()
+        for name, table in reports.reading_tables(spark, root).items()
+    ]
+    found = board.station_board(times[0].unionByName(times[5]))
+    outages = {}
+    for r in reports.station_outages(spark, root).where("tabela IN ('rain_15min', 'river_level')").collect():
+        closed, open_ = outages.get((r.tabela, r.id_estacao), (0, False))
+        outages[r.tabela, r.id_estacao] = (closed + (r.fim is not None), open_ or r.fim is None)
+    assert {(r.tabela, r.id_estacao): (r.silencios, r.silenciosa) for r in found.collect() if r.silencios or r.silenciosa} == outages
