@@ -104,7 +104,10 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(row.class_id, row.n_links) for row in found} == {(0, 14)}
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("segments_per_key", [repeats.KEY_SEGMENTS, 1])
+def test_repeated_passages(docs, rows, monkeypatch, segments_per_key):
+    """Also where keys have more segments than one index takes."""
+    monkeypatch.setattr(repeats, "KEY_SEGMENTS", segments_per_key)
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     strings = Counter(text[i : i + 400] for text in texts.values() for i in range(len(text) - 399))
     found = by_id(repeats.remove_repeats(docs))
@@ -119,6 +122,17 @@ def test_repeated_passages(docs, rows):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(text), len(gone), sum(i - 1 not in gone for i in gone))
 
 
+@pytest.mark.parametrize("size", [399, 400, 401])
+def test_passages_count_from_400_bytes_on(spark, size):
+    rng = random.Random(size)
+    letters = lambda count: "".join(rng.choices("abcdefgh é", k=2 * count)).encode()[:count].decode(errors="replace").replace("\ufffd", "x")
+    passage = letters(size)
+    texts = [(1, f"{letters(300)}<{passage}>{letters(200)}"), (2, f"({passage}){letters(500)}"), (3, letters(900))]
+    found = by_id(repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")))
+    gone = len(passage.encode()) if size >= 400 else 0
+    assert [(found[i].n_removed, found[i].n_spans) for i in (1, 2, 3)] == [(gone, gone > 0), (gone, gone > 0), (0, 0)]
+
+
 def test_passage_repeated_within_one_text(spark):
     text = "made up " * 200
     row = repeats.remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
