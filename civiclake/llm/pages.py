@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.tables import kept, kept_for_join
+from civiclake.llm.tables import kept_for_join
 
 # Pages aligned with one seed; a larger host has several groups of about this size.
 GROUP_PAGES = 200
