@@ -16,6 +16,7 @@ from civiclake.plans import (
     satellite,
     satellite_gauges,
     situation,
+    storms,
     weather,
 )
 from tests.reference import mismatch
@@ -91,6 +92,7 @@ QUERIES = {
     "rain_events": (networks.rain_events, networks.RAIN_EVENTS_SQL),
     "rain_accumulation_check": (networks.rain_accumulation_check, networks.RAIN_ACCUMULATION_CHECK_SQL),
     "satellite_gauge_comparison": (satellite_gauges.satellite_gauge_comparison, satellite_gauges.SATELLITE_GAUGE_COMPARISON_SQL),
+    "storm_tracks": (storms.storm_tracks, storms.STORM_TRACKS_SQL),
     "daily_bulletin": (overview.daily_bulletin, overview.DAILY_BULLETIN_SQL),
     "wind_intensity": (overview.wind_intensity, overview.WIND_INTENSITY_SQL),
     "stations_city_gauges": (registries.stations_city_gauges, registries.CITY_GAUGES_SQL),
