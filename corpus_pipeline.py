@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is
 written as Parquet before the next stage reads it. All but the last return
-the columns of ``documents``; the last adds each document's shard.
+the columns of ``documents``; the last adds each document's shard and its
+place in the training order.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the shard of every document."""
-    return sharding.assign_shards(docs)
+    """Adds the shard of every document, and its ``position``, which restores the training order."""
+    return sharding.assign_shards(mixing.with_place(docs))
 
 
 STAGES = [

@@ -1,6 +1,9 @@
 """The pipeline over the small tables: every stage follows from the one before."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from civiclake.llm import mixing
 
 
 def test_stages_follow_each_other(spark, data_dir, work_dir):
@@ -14,3 +17,27 @@ def test_stages_follow_each_other(spark, data_dir, work_dir):
         assert {row.text for row in docs.select("text").collect()} <= texts
     assert {"shard", "shard_bytes"} <= set(docs.columns)
     assert not docs.isEmpty()
+
+
+def test_training_order_outlives_the_shards(spark, work_dir):
+    rows = [(n, f"{'word ' * (5 + n % 7)}{n}", f"s{n % 3}") for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    planned = mixing.plan_mix(docs).select("doc_id", F.explode("positions").alias("at")).orderBy("at").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, as a large corpus has
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{work_dir}/mixed")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sharded = corpus_pipeline.shard(spark, spark.read.parquet(f"{work_dir}/mixed"), "")
+    times = {}
+    for r in planned:
+        times.setdefault(r.doc_id, []).append(r.at)
+    found = [times[r.doc_id].pop(0) for r in sharded.orderBy("position").collect()]
+    assert found == sorted(found)
+    assert len(found) == len(planned) > len(times)
+    assert sharded.select("position").distinct().count() == len(planned)
+
+
+def test_rows_that_come_from_no_file_have_places_too(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, None, None), (2, None, None)], "doc_id long, text string, position string")
+    sharded = corpus_pipeline.shard(spark, docs, "")
+    assert [r.doc_id for r in sharded.orderBy("position").collect()] == [1, 2, 2]
+    assert corpus_pipeline.shard(spark, docs.limit(0), "").isEmpty()
