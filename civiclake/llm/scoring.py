@@ -35,6 +35,10 @@ SMOOTHING = 0.1
 GROUP_BYTES = 16 << 20
 # Text coded at once; each byte takes four or five decisions, and each of those some 50 bytes.
 CODED_BYTES = 1 << 20
+# Text whose decisions are worked out at once: few enough to stay in a processor's cache.
+SCORED_BYTES = 1 << 17
+# Decisions and words gathered before they are counted.
+COUNTED = 1 << 22
 
 # Contexts of the three-byte predictor, and decisions (context and tree node) of the word predictor: fixed sizes, shared by hash.
 LONG_CONTEXTS = 1 << 14
@@ -211,18 +215,24 @@ class Model:
     def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Log10 probability of every row."""
         place, length = self.combinations(data, bounds)
-        total = np.concatenate([[0.0], np.cumsum(self.costs.take(place), dtype=np.float64)])
-        ends = np.concatenate([[0], np.cumsum(length)])[bounds]
-        return total[ends[1:]] - total[ends[:-1]]
+        begins = np.concatenate([[0], np.cumsum(length)])[bounds[:-1]]
+        return np.add.reduceat(self.costs.take(place), begins, dtype=np.float64)
 
 
-def _counted(model_or_code: Code, data: np.ndarray, bounds: np.ndarray, total: np.ndarray) -> None:
+def _places(code: Code, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each predictor counts: a place per byte for the two contexts of bytes, one per decision for the words."""
     last, long, word = contexts(data, bounds)
-    _, _, turn, slot = decisions(model_or_code, data, word)
-    short, wide = 256 * 256, LONG_CONTEXTS * 256
-    total[:short] += np.bincount(last * np.uint32(256) + data, minlength=short).astype(np.int32)
-    total[short : short + wide] += np.bincount(long * np.uint32(256) + data, minlength=wide).astype(np.int32)
-    total[short + wide :] += np.bincount(slot * np.uint32(2) + turn, minlength=2 * WORD_SLOTS).astype(np.int32)
+    _, _, turn, slot = decisions(code, data, word)
+    return last * np.uint32(256) + data, long * np.uint32(256) + data, slot * np.uint32(2) + turn
+
+
+def _count(places: list[tuple[np.ndarray, ...]], total: np.ndarray) -> None:
+    """Adds the places of all predictors to their parts of ``total``."""
+    begin = 0
+    for size, parts in zip((256 * 256, LONG_CONTEXTS * 256, 2 * WORD_SLOTS), zip(*places, strict=True), strict=False):
+        part = total[begin : begin + size]
+        np.add(part, np.bincount(np.concatenate(parts), minlength=size), out=part, casting="unsafe")
+        begin += size
 
 
 def train(texts: DataFrame) -> Model:
@@ -238,8 +248,14 @@ def train(texts: DataFrame) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int32)
-        for block in blocks(batches, "text", CODED_BYTES):
-            _counted(code, *coded(Texts(block.column("text"))), total)
+        places, waiting = [], 0
+        for block in blocks(batches, "text", SCORED_BYTES):
+            places.append(_places(code, *coded(Texts(block.column("text")))))
+            waiting += len(places[-1][-1])
+            if waiting > COUNTED:
+                _count(places, total)
+                places, waiting = [], 0
+        _count(places, total)
         for begin in [*range(0, split, CHUNK), *range(split, size, CHUNK)]:
             part = total[begin : min(begin + CHUNK, split if begin < split else size)]
             if part.any():
@@ -282,25 +298,30 @@ def _words_of_groups(grouped: DataFrame) -> DataFrame:
     """The distinct words of every group of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, np.ndarray] = {}
+        found: dict[int, list[np.ndarray]] = {}
         for block in blocks(batches, "text", CODED_BYTES):
             hashes, first = _token_hashes(Texts(block.column("text")))
             groups = np.repeat(block.column("group").to_numpy(), np.diff(first))
             for group in np.unique(block.column("group").to_numpy()):
-                found[group] = np.union1d(found.get(group, np.array([_END_TOKEN])), hashes[groups == group])
-        for group, words in found.items():
+                parts = found.setdefault(group, [np.array([_END_TOKEN])])
+                parts.append(np.unique(hashes[groups == group]))
+                if sum(map(len, parts[1:])) > COUNTED + 2 * len(parts[0]):
+                    found[group] = [np.unique(np.concatenate(parts))]
+        for group, parts in found.items():
+            words = np.unique(np.concatenate(parts))
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), group)), pa.array(words.view(np.int64))], names=["group", "word"])
 
     return grouped.mapInArrow(run, "group long, word long")
 
 
 def score(docs: DataFrame) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every document.
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for every document.
 
     Texts are dealt into groups of about ``GROUP_BYTES``; each group is scored
     next to the counts of its own words, so no task holds the vocabulary. A
     NULL text is empty and has only its end; a document without an id is in a
-    training fold; repeated rows are scored one by one. With nothing to learn
+    training fold; repeated rows are scored one by one. ``bits_per_byte`` is
+    the score in bits over the text's bytes, NULL for an empty text. With nothing to learn
     from, no word is known and the counters are even.
     """
     spark = docs.sparkSession
@@ -321,7 +342,7 @@ def score(docs: DataFrame) -> DataFrame:
         order = np.argsort(keys)
         keys, n = np.append(keys[order], np.uint64(0)), np.append(n[order], 0)
         out = []
-        for block in blocks(rows.to_batches(), "text", CODED_BYTES):
+        for block in blocks(rows.to_batches(), "text", SCORED_BYTES):
             column = Texts(block.column("text"))
             hashes, first = _token_hashes(column)
             hashes, first = np.insert(hashes, first[1:], _END_TOKEN), first + np.arange(len(first))
@@ -330,12 +351,14 @@ def score(docs: DataFrame) -> DataFrame:
             sums = [np.add.reduceat(x, first[:-1]) for x in (np.log10(c + SMOOTHING) - whole, (c > 0).astype(np.int64))]
             held = pa.array(block.column("fold").to_numpy() == HELD_OUT)
             columns = [block.column("doc_id"), held, pa.array(np.diff(first)), pa.array(sums[1]), pa.array(np.full(len(block), tokens))]
-            out.append(pa.RecordBatch.from_arrays([*columns, pa.array(sums[0]), pa.array(model.value.scores(*coded(column)))], names=names))
+            scores, size = model.value.scores(*coded(column)), np.diff(column.bounds)
+            bits = pa.array(-scores * np.log2(10) / np.maximum(size, 1), mask=size == 0)
+            out.append(pa.RecordBatch.from_arrays([*columns, pa.array(sums[0]), pa.array(scores), bits], names=names))
         return pa.Table.from_batches(out)
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return grouped.groupBy("group").cogroup(looked_up.groupBy("group")).applyInArrow(run, schema)
 
 

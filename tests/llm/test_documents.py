@@ -6,10 +6,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.llm import decontamination, mixing, near_duplicates, privacy, quality, repeats, scoring, sharding
+from civiclake.llm.text import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -259,3 +262,19 @@ def test_scores_depend_on_the_order_of_words(spark):
 )
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_scores_follow_the_decisions_of_each_text():
+    texts = ["Some words, some more", "", "é", "words words", "Some words, some more"]
+    data, bounds = scoring.coded(Texts(pa.array(texts)))
+    code = scoring.Code(np.bincount(data, minlength=256))
+    rng = np.random.default_rng(1)
+    levels = rng.integers(0, scoring.LEVELS, 256 * 256 + scoring.LONG_CONTEXTS * 256 + scoring.WORD_SLOTS).astype(np.uint8)
+    model = scoring.Model(code, levels)
+    model.costs = np.log10(rng.uniform(0.1, 0.9, len(model.costs))).astype(np.float32)
+    together = model.scores(data, bounds)
+    for text, found in zip(texts, together, strict=True):
+        alone = scoring.coded(Texts(pa.array([text])))
+        places, length = model.combinations(*alone)
+        assert len(places) == sum(length) == sum(code.length[byte] for byte in [*text.lower().encode(), scoring.END])
+        assert found == pytest.approx(sum(float(model.costs[place]) for place in places))
