@@ -22,7 +22,9 @@ def satellite_gauge_comparison(spark: SparkSession, root: str) -> DataFrame:
 
     A scan is paired with the station's latest hourly rain of the hour after it.
     Only cells near a station are compared and de-duplicated, found through cubes
-    of space rather than by comparing every cell with every station.
+    of space rather than by comparing every cell with every station. The pairs of a
+    station and a cell, a few per station, are sent to the grid's rows; the grid
+    itself, whose files are far smaller than its rows, never leaves its tasks whole.
     """
     use_utc(spark)
     feed = read_feed(spark, root, "rain_partner_feed").where("rede = 'estado'")
@@ -38,7 +40,9 @@ def satellite_gauge_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
     scan = F.concat_ws(" ", "data_particao", parse_time_of_day("horario")).try_cast("timestamp_ntz").alias("scan")
     rate = parse_not_negative("rrqpe").alias("rate")
-    seen = scans.join(near, ["place_latitude", "place_longitude"]).distinct().where(parse_time_of_day("horario").isNotNull())
+    place = ["place_latitude", "place_longitude"]
+    beside = scans.where(parse_time_of_day("horario").isNotNull()).join(F.broadcast(near.select(*place).distinct()), place, "left_semi")
+    seen = beside.distinct().join(F.broadcast(near), place)
     station = ["id_estacao", "latitude", "longitude"]
     satellite = seen.select(*station, scan, rate).where(F.col("rate").isNotNull() & ~F.isnan("rate")).groupBy(*station, "scan").agg(F.avg("rate").alias("rate"))
 

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from civiclake.plans import activities, incidents, rain, registries, replay, river, satellite, weather
+from civiclake.plans import activities, incidents, rain, registries, replay, river, satellite, satellite_gauges, weather
 from civiclake.sources.scan import read_feed
 from tests.feeds import incident_rows, rain_gauge_rows
 
@@ -103,3 +103,18 @@ def test_partitioned_scan_types_partitions_as_declared(spark, work_dir):
 def test_cursor_year_reaches_the_parquet_reader(spark, data_dir):
     [scan] = scans(rain.rain_since_cursor(spark, f"{data_dir}/sf0.001", dt.date(2024, 3, 31)))
     assert "GreaterThanOrEqual(ano,2024)" in scan.split("PushedFilters: [")[1]
+
+
+def test_satellite_rows_are_never_sent_whole_to_every_task(spark, data_dir):
+    text = plan(satellite_gauges.satellite_gauge_comparison(spark, f"{data_dir}/sf0.001")).splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    found = 0
+    for at, line in enumerate(text):
+        if "FileScan" in line and "rrqpe" in line:
+            above, level = [], depth(line)
+            for other in reversed(text[:at]):
+                if depth(other) < level:
+                    above, level = [*above, other], depth(other)
+            assert "BroadcastExchange" not in next(other for other in above if "Exchange" in other)
+            found += 1
+    assert found
