@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
@@ -33,11 +33,16 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), arc)))
 
 
+def _point(lat: str, lon: str) -> dict[str, Column]:
+    """Where a position lies on the unit sphere, counted from the corner of the coarsest cube."""
+    flat = F.cos(F.radians(lat))
+    axes = [flat * F.cos(F.radians(lon)), flat * F.sin(F.radians(lon)), F.sin(F.radians(lat))]
+    return {name: axis + 1 for name, axis in zip(("_x", "_y", "_z"), axes)}
+
+
 def _cube(lat: str, lon: str, edge: Column) -> list[Column]:
     """Cube coordinates of a position."""
-    flat = F.cos(F.radians(lat))
-    point = [flat * F.cos(F.radians(lon)), flat * F.sin(F.radians(lon)), F.sin(F.radians(lat))]
-    return [F.floor((axis + 1) / edge).alias(name) for axis, name in zip(point, ("_x", "_y", "_z"))]
+    return [F.floor(axis / edge).alias(name) for name, axis in _point(lat, lon).items()]
 
 
 def _touching(frame: DataFrame) -> DataFrame:
@@ -72,22 +77,35 @@ def nearest_places(points: DataFrame, places: DataFrame, count: int, order: Sequ
     place_longitude`` and the columns ``order``, which settle equal distances
     and are returned with ``distancia_km``. Positions must be known ones.
 
-    A cube with ``count`` places has them all within its diagonal, which is
-    less than two edges. So each point takes its smallest such cube and looks at
-    the cubes of twice the size around it: a few places, however many there are.
+    Any ``count`` places in the cube of a point bound how far its nearest ones can
+    be. So each point first takes its tightest bound over all cube sizes, from a
+    few places per cube, and then looks only at the cubes within that distance.
+    What is sorted and moved is a few places per point, however many there are.
     """
-    positions = points.select("latitude", "longitude").distinct()
+    spot, cube = ["place_latitude", "place_longitude"], ["_level", "_x", "_y", "_z"]
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("_level")
-    cube = ["_level", "_x", "_y", "_z"]
-    sized = places.select("*", levels)
-    sized = sized.select("*", *_cube("place_latitude", "place_longitude", _edge("_level")))
-    full = sized.groupBy(*cube).count().where((F.col("count") >= count) | (F.col("_level") == 0)).select(*cube)
-    asked = positions.select("*", levels)
+
+    def first(frame: DataFrame, within: Sequence[str], by: Sequence[str], rank: str) -> DataFrame:
+        return frame.withColumn(rank, F.row_number().over(Window.partitionBy(*within).orderBy(*by))).where(F.col(rank) <= count)
+
+    # Of places at the same spot, only the first ones can be among the nearest.
+    sized = first(places.select(*spot, *order).distinct(), spot, order, "_rank").drop("_rank").select("*", levels)
+    sized = sized.select("*", *_cube(*spot, _edge("_level")))
+    some = first(sized.select(*cube, *spot), cube, spot, "_rank").groupBy(*cube).agg(F.collect_list(F.struct(*spot)).alias("_some"))
+    asked = points.select("latitude", "longitude").distinct().select("*", levels)
     asked = asked.select("*", *_cube("latitude", "longitude", _edge("_level")))
-    smallest = asked.join(full, cube).groupBy("latitude", "longitude").agg(F.greatest(F.max("_level") - 1, F.lit(0)).alias("_level"))
-    around = _touching(smallest.select("*", *_cube("latitude", "longitude", _edge("_level"))))
-    apart = distance_km(*map(F.col, ("latitude", "longitude", "place_latitude", "place_longitude")))
-    found = around.join(sized, cube).select("latitude", "longitude", F.struct(apart.alias("distancia_km"), *order).alias("_place"))
-    best = found.groupBy("latitude", "longitude").agg(F.slice(F.array_sort(F.collect_set("_place")), 1, count).alias("_places"))
-    ranked = best.select("latitude", "longitude", F.posexplode("_places").alias("_at", "_place"))
-    return ranked.select("latitude", "longitude", (F.col("_at") + 1).alias("ordem"), "_place.*")
+    apart = lambda lat, lon: distance_km(F.col("latitude"), F.col("longitude"), lat, lon)
+    farthest = F.array_max(F.transform("_some", lambda place: apart(place.place_latitude, place.place_longitude)))
+    bounds = asked.join(some.where(F.size("_some") == count), cube, "left").groupBy("latitude", "longitude").agg(F.min(farthest).alias("_km"))
+    # Fewer places than asked for: all of them count, wherever they are. The margin covers rounding.
+    bounds = bounds.withColumn("_km", F.coalesce("_km", F.lit(4 * EARTH_KM)) * 1.000001 + 0.000001)
+    reach = F.col("_km") / EARTH_KM
+    level = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.floor(F.log2(F.lit(WHOLE / 2) / reach)).cast("int")))
+    around = bounds.select("*", level.alias("_level"))
+    for name, axis in _point("latitude", "longitude").items():
+        ends = [F.floor((axis + far) / _edge("_level")) for far in (-reach, reach)]
+        around = around.select("*", F.explode(F.sequence(*ends)).alias(name))
+    # A place has a row per cube size, so the table is larger than it looks to the planner: never sent whole to every task.
+    found = around.join(sized.hint("merge"), cube).withColumn("distancia_km", apart(*map(F.col, spot))).where("distancia_km <= _km")
+    nearest = first(found.select("latitude", "longitude", "distancia_km", *order), ["latitude", "longitude"], ["distancia_km", *order], "ordem")
+    return nearest.select("latitude", "longitude", "ordem", "distancia_km", *order)

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,12 @@ def test_nearest_places_compares_only_neighbours(globe, spark):
     assert "Join Inner" in plan and "Join Cross" not in plan and "CartesianProduct" not in plan
 
 
+def test_only_the_nearest_places_of_a_point_are_moved(globe):
+    *_, point_table, place_table = globe
+    plan = nearest_places(point_table, place_table, 3, ["name"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search("WindowGroupLimit .*distancia_km.* Partial", plan) and "collect_set" not in plan
+
+
 def test_latest_reading_as_of_a_time(spark):
     rng = random.Random(6)
     start = dt.datetime(2024, 1, 30, 12)
