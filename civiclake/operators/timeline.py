@@ -21,7 +21,8 @@ def latest_at(events: DataFrame, readings: DataFrame, key: str, at: str, values:
     """
     day = F.col(at).cast("date").alias("_day")
     reading = F.struct(F.col(at).alias("reading_at"), *values).alias("_reading")
-    known = readings.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, at, day, reading)
+    # The day is tested too, so that both uses of the readings are the same and Spark computes them once.
+    known = readings.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, at, day, reading).where(F.col("_day").isNotNull())
     asked = events.select(key, at).where(F.col(key).isNotNull() & F.col(at).isNotNull()).distinct().select(key, at, day)
     # Within the day: readings come before what asks at the same time.
     both = known.withColumn("_asks", F.lit(False)).unionByName(asked.withColumn("_asks", F.lit(True)), allowMissingColumns=True)

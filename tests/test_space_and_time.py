@@ -64,6 +64,19 @@ def test_only_the_nearest_places_of_a_point_are_moved(globe):
     assert re.search("WindowGroupLimit .*distancia_km.* Partial", plan) and "collect_set" not in plan
 
 
+def test_readings_are_computed_once(spark):
+    start = dt.datetime(2024, 1, 30, 12)
+    raw = spark.createDataFrame([("a", start, 1), ("a", start, 2)], "key string, at timestamp_ntz, value int")
+    events = spark.createDataFrame([(1, "a", start)], "n int, key string, at timestamp_ntz")
+    readings = raw.groupBy("key", "at").agg(F.max("value").alias("value"))
+    found = latest_at(events, readings, "key", "at", ["value"])
+    assert [tuple(r) for r in found.collect()] == [(1, "a", start, start, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # The filters below both uses are the same, which is what lets Spark reuse the first one's shuffle.
+    filters = [re.sub(r"#\d+L?", "", line).strip(" :+-") for above, line in zip(plan, plan[1:]) if "Aggregate [key" in above and "max(value" in above]
+    assert len(filters) == 2 and len(set(filters)) == 1
+
+
 def test_latest_reading_as_of_a_time(spark):
     rng = random.Random(6)
     start = dt.datetime(2024, 1, 30, 12)
