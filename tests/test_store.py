@@ -237,3 +237,16 @@ def test_a_note_cut_short_stops_nothing(spark, work_dir):
     out.close()
     upsert_monthly(spark.createDataFrame([("a", "2", dt.date(2024, 1, 31))], SCHEMA), work_dir, "k")
     assert rows(read_monthly(spark, work_dir)) == [("a", "2", dt.date(2024, 1, 31))]
+
+
+def test_an_upsert_arranges_rows_by_day_once(spark, work_dir, monkeypatch):
+    arranged = []
+    by_day = store._clustered
+    monkeypatch.setattr(store, "_clustered", lambda rows: arranged.append(1) or by_day(rows))
+    path = f"{work_dir}/table"
+    batch = lambda *rows: spark.createDataFrame(rows, "primary_key string, value int, data_particao date")
+    day = dt.date(2024, 1, 31)
+    store.upsert_monthly(batch(("a", 1, day), ("b", 1, None)), path, "primary_key")
+    store.upsert_monthly(batch(("a", 2, day)), path, "primary_key")
+    assert sorted(tuple(r) for r in store.read_monthly(spark, path).collect()) == [("a", 2, day), ("b", 1, None)]
+    assert len(arranged) == 2
