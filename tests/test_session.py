@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from civiclake import session
+from civiclake.sources import scan
 
 
 def fake(master):
@@ -44,3 +45,10 @@ def test_shuffle_partitions_are_left_to_spark(monkeypatch):
     assert "spark.sql.shuffle.partitions" not in settings
     session.build_session(shuffle_partitions=4)
     assert settings["spark.sql.shuffle.partitions"] == "4"
+
+
+@pytest.mark.parametrize("own, expected", [(None, scan.SPLIT), ("64m", "64m")])
+def test_feeds_are_read_in_small_splits_unless_the_session_says_otherwise(own, expected):
+    settings = {scan.SPLIT_CONF: own} if own else {}
+    scan._bound_splits(SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__)))
+    assert settings[scan.SPLIT_CONF] == expected
