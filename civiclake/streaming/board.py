@@ -65,7 +65,7 @@ def station_board_stream(
             # Times are few bytes each, so the store divides them by week rather than by day.
             return seen.withColumn("data_particao", F.trunc("at", "week"))
 
-        stream_distinct(read_new_files(spark, sources[feed], feed, files_per_batch), times, f"{path}/{name}", f"{checkpoint}/{name}")
+        stream_distinct(read_new_files(spark, sources[feed], feed, files_per_batch), times, "at", f"{path}/{name}", f"{checkpoint}/{name}")
         stored = read_monthly(spark, f"{path}/{name}")
         return None if stored is None else stored.select(F.lit(name).alias("tabela"), "id_estacao", "at")
 

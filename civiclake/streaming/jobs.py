@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.functions.columns import parse_date
 from civiclake.operators.clean import project_except
-from civiclake.operators.dedupe import collapse_min, latest_per_key
+from civiclake.operators.dedupe import collapse_min, distinct_rows, latest_per_key
+from civiclake.operators.ordering import in_ranges
 from civiclake.plans import activities, incidents, rain, satellite, weather
 from civiclake.sources.schemas import RAIN_15MIN_MEASURES, SCHEMAS
-from civiclake.sources.store import read_monthly, rewrite_days, upsert_monthly
+from civiclake.sources.store import read_monthly, rewrite_days, upsert_monthly, with_month
 
 
 def read_new_files(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,29 +61,37 @@ def stream_upsert(stream: DataFrame, clean: Callable[[DataFrame], DataFrame], pa
 
 def stream_collapse_min(
     stream: DataFrame,
-    clean: Callable[[DataFrame], DataFrame],
+    typed: Callable[[DataFrame], DataFrame],
     keys: list[str],
     measures: list[str],
+    time: str,
+    finish: Callable[[DataFrame], DataFrame],
     path: str,
     checkpoint: str,
 ) -> None:
-    """Keeps per-key minimums current: each batch's minimums merge with the stored ones."""
+    """Keeps per-key minimums current: each batch's typed rows merge with the stored ones.
+
+    ``time`` is the key by which rows are arranged; ``finish`` gives the stored columns of
+    the reduced rows. The batch is reduced only once, together with the stored rows.
+    """
 
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        rest = [c for c in old.columns if c not in measures and c not in keys]
-        return collapse_min(old.unionByName(new), [*keys, *rest], measures).select(*old.columns)
+        return with_month(finish(collapse_min(in_ranges(old.unionByName(new), time), keys, measures)))
 
     def apply(batch: DataFrame) -> None:
-        rewrite_days(clean(batch), path, merge)
+        rewrite_days(typed(batch), path, merge, arranged=True)
 
     run_stream(stream, checkpoint, apply)
 
 
-def stream_distinct(stream: DataFrame, clean: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
-    """Keeps a row only if no equal row was stored by this or an earlier batch."""
+def stream_distinct(stream: DataFrame, typed: Callable[[DataFrame], DataFrame], time: str, path: str, checkpoint: str) -> None:
+    """Keeps a row only if no equal row was stored by this or an earlier batch; rows are arranged by ``time``."""
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return distinct_rows(in_ranges(old.unionByName(new), time))
 
     def apply(batch: DataFrame) -> None:
-        rewrite_days(clean(batch), path, lambda old, new: old.unionByName(new).distinct())
+        rewrite_days(typed(batch), path, merge, arranged=True)
 
     run_stream(stream, checkpoint, apply)
 
@@ -118,7 +127,15 @@ def rain_stream_min(
     """Streams the 15-minute gauge feed into its table; returns the stored rows."""
     stream = read_new_files(spark, source, "rain_gauge_feed", files_per_batch)
     stream_collapse_min(
-        stream, rain.rain_15min_state, ["id_estacao", "data_medicao"], RAIN_15MIN_MEASURES, path, checkpoint
+        stream,
+        rain.typed_rain_15min,
+        rain.READING,
+        RAIN_15MIN_MEASURES,
+        "data_medicao",
+        # The raw reading time tells rows apart that have no station id.
+        lambda reduced: rain.finish_rain_15min(reduced, "data_medicao"),
+        path,
+        checkpoint,
     )
     return project_except(read_monthly(spark, path), "data_medicao")
 
@@ -128,7 +145,7 @@ def weather_stream_distinct(
 ) -> DataFrame:
     """Streams the street weather feed, dropping rows already stored."""
     stream = read_new_files(spark, source, "street_weather_feed", files_per_batch)
-    stream_distinct(stream, weather.clean_weather_street, path, checkpoint)
+    stream_distinct(stream, weather.type_weather_street, "data_medicao", path, checkpoint)
     return read_monthly(spark, path)
 
 

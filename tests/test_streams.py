@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from civiclake.operators import dedupe
 from civiclake.plans import incidents, rain, satellite, weather
 from civiclake.sources.schemas import SCHEMAS
 from civiclake.plans import reports
@@ -33,6 +34,17 @@ def test_rain_stream_keeps_minimums_across_batches_and_restarts(spark, work_dir)
     assert rows(got) == rows(batch)
 
 
+def test_a_batch_of_readings_is_reduced_once(spark, work_dir, monkeypatch):
+    reduced = []
+    collapse = dedupe.collapse_min
+    count = lambda *args: reduced.append(1) or collapse(*args)
+    monkeypatch.setattr(streams, "collapse_min", count)
+    monkeypatch.setattr(rain, "collapse_min", count)
+    _stage(spark, rain_gauge_rows(seed=3), SCHEMAS["rain_gauge_feed"], f"{work_dir}/src", 1)
+    streams.rain_stream_min(spark, f"{work_dir}/src", f"{work_dir}/table", f"{work_dir}/ckpt").count()
+    assert len(reduced) == 1
+
+
 def test_rain_stream_tells_readings_without_a_station_apart(spark, work_dir):
     times = ["not a time", "no time either", "2024-01-05 10:00:00", "2024-01-05 10:15:00"]
     data = [(None, t, "1", "1", "1", "1", "1", 2024, 1, 5) for t in times for _ in range(2)]
