@@ -112,6 +112,6 @@ def rain_monthly_layout(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     path = scratch_path(spark, "layout")
-    monthly_write(rain.rain_15min(spark, root), path)
+    monthly_write(rain.clean_rain_15min(read_feed(spark, root, "rain_gauge_feed"), by_day=True), path, arranged=True)
     stored = read_monthly(spark, path, keep_month=True)
     return stored.groupBy(MONTH).agg(F.count(F.lit(1)).alias("rows"))

@@ -7,7 +7,10 @@ import io
 import pytest
 
 from civiclake.plans import activities, incidents, rain, registries, replay, river, satellite, satellite_gauges, weather
+from civiclake.plans.jobs import JOBS
 from civiclake.sources.scan import read_feed
+from civiclake.sources.schemas import SCHEMAS
+from tests.conftest import rows
 from tests.feeds import incident_rows, rain_gauge_rows
 
 
@@ -46,6 +49,23 @@ def test_rain_reduction_is_one_shuffle_with_a_partial_step(spark, data_dir):
     assert "partial_min" in text
 
 
+@pytest.mark.parametrize("name", ["rain_15min", "rain_state_network", "weather_street", "weather_synoptic", "river_level", "satellite_rain_rate"])
+def test_a_first_load_is_arranged_by_day_in_the_shuffle_that_reduces_it(spark, data_dir, name):
+    job = JOBS[name]
+    feed = rain_state_feed(spark) if job.feed == "rain_state_feed" else read_feed(spark, f"{data_dir}/sf0.001", job.feed)
+    assert plan(job.load(feed)).count("Exchange") == 1
+    assert rows(job.load(feed)) == rows(job.transform(feed))
+
+
+def rain_state_feed(spark):
+    """Made-up readings with a repeat, a NaN and times that cannot be read."""
+    names = [f.name for f in SCHEMAS["rain_state_feed"].fields]
+    times = ["2024-01-31 10:00:00", "2024-01-31 10:00:00", "2024-02-01 00:00:00", "soon", None]
+    values = {"id_estacao": "7", "ano_particao": "2024", "mes_particao": "1", "data_particao": "2024-01-31"}
+    data = [tuple(t if n == "data_medicao" else values.get(n, "nan" if i == 1 else str(i)) for n in names) for i, t in enumerate(times)]
+    return spark.createDataFrame(data, SCHEMAS["rain_state_feed"])
+
+
 def test_rain_replay_is_one_shuffle(spark, data_dir):
     text = plan(replay.rain_daily_replay(spark, f"{data_dir}/sf0.001"))
     assert text.count("Exchange hashpartitioning") == 1
