@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.clean import project_except
 from civiclake.plans.docs import TABLE_DOCS, column_doc
-from civiclake.plans.jobs import JOBS
+from civiclake.plans.jobs import JOBS, CuratedJob
 from civiclake.sources.publish import documented_publish
 from civiclake.sources.scan import read_feed
 from civiclake.sources.store import DAY, MONTH, with_month
 
 
 def publish_all(
-    spark: SparkSession, feed_root: str, location: str, feeds: Mapping[str, DataFrame] | None = None
+    spark: SparkSession, feed_root: str, location: str, feeds: Mapping[str, DataFrame] | None = None, parallelism: int = 4
 ) -> DataFrame:
     """Builds every curated table from its feed and publishes it with descriptions.
 
     Time-series tables are stored by month. Returns the published catalog
     entries: dataset, table_name, table_comment, column_name, data_type,
-    column_comment, and the stored row count of the table.
+    column_comment, and the stored row count of the table. ``parallelism`` tables are
+    built at a time.
     """
     feeds = feeds or {}
-    rows = []
-    counts = []
-    for job in JOBS.values():
+
+    def publish(job: CuratedJob) -> tuple[list[tuple], DataFrame]:
         feed = feeds.get(job.feed)
         if feed is None:
             feed = read_feed(spark, feed_root, job.feed)
@@ -39,13 +40,18 @@ def publish_all(
         )
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {job.dataset}.{job.table}").collect()
         table_comment = next((r.data_type for r in described if r.col_name == "Comment"), None)
-        for col in spark.catalog.listColumns(f"{job.dataset}.{job.table}"):
-            rows.append((job.dataset, job.table, table_comment, col.name, col.dataType, col.description))
-        counts.append(
-            spark.table(f"{job.dataset}.{job.table}").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(job.dataset).alias("dataset"), F.lit(job.table).alias("table_name"), "rows"
-            )
+        columns = spark.catalog.listColumns(f"{job.dataset}.{job.table}")
+        count = spark.table(f"{job.dataset}.{job.table}").agg(F.count(F.lit(1)).alias("rows"))
+        return (
+            [(job.dataset, job.table, table_comment, col.name, col.dataType, col.description) for col in columns],
+            count.select(F.lit(job.dataset).alias("dataset"), F.lit(job.table).alias("table_name"), "rows"),
         )
+
+    # The tables are independent, so small ones fill the cores that a large one leaves idle.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        published = list(pool.map(publish, JOBS.values()))
+    rows = [row for described, _ in published for row in described]
+    counts = [count for _, count in published]
     catalog = spark.createDataFrame(
         rows, "dataset string, table_name string, table_comment string, column_name string, data_type string, column_comment string"
     )
