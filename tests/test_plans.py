@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.plans import activities, incidents, rain, registries, replay, river, satellite, satellite_gauges, weather
 from civiclake.plans.jobs import JOBS
@@ -57,6 +58,16 @@ def test_a_first_load_is_arranged_by_day_in_the_shuffle_that_reduces_it(spark, d
     assert rows(job.load(feed)) == rows(job.transform(feed))
 
 
+def test_a_first_load_of_rain_deals_days_evenly_to_tasks(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    day = F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).cast("string")
+    names = [f.name for f in SCHEMAS["rain_gauge_feed"].fields]
+    values = {"id_estacao": F.lit("7"), "data_medicao": F.concat(day, F.lit(" 10:00:00"))}
+    feed = spark.range(3 * tasks).select(*[values.get(n, F.lit("1")).cast(SCHEMAS["rain_gauge_feed"][n].dataType).alias(n) for n in names])
+    loaded = JOBS["rain_15min"].load(feed).groupBy(F.spark_partition_id()).count().collect()
+    assert [r[1] for r in loaded] == [3] * tasks
+
+
 def rain_state_feed(spark):
     """Made-up readings with a repeat, a NaN and times that cannot be read."""
     names = [f.name for f in SCHEMAS["rain_state_feed"].fields]
