@@ -1,6 +1,7 @@
 """Streams over files arriving in several batches end with the batch job's rows."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -108,6 +109,18 @@ def test_recent_rows_are_remembered_across_a_restart(spark, work_dir):
     assert rows(got.select(*batch.columns)) == rows(batch)
 
 
+def test_recent_rows_take_one_batch_per_delivery(spark, work_dir):
+    """No empty batch follows to forget old rows, and the session's own setting stays."""
+    before = spark.conf.get(recent.EMPTY_BATCHES_CONF)
+    places = [f"{work_dir}/{name}" for name in ("src", "table", "ckpt")]
+    for month in ("01", "03"):
+        row = ("1", f"2024-{month}-05 10:00:00", "25.1", "1012", "20", "78", "271", "2", "26", "2024", month, f"2024-{month}-05")
+        _stage(spark, [row, row], SCHEMAS["street_weather_feed"], places[0], 1)
+        assert recent.weather_stream_recent(spark, *places).count() == int(month) // 2 + 1
+    assert sorted(f for f in os.listdir(f"{places[2]}/timed/commits") if f.isdigit()) == ["0", "1"]
+    assert spark.conf.get(recent.EMPTY_BATCHES_CONF) == before
+
+
 def test_a_late_reading_splits_a_silence_on_the_board(spark, work_dir, monkeypatch):
     monkeypatch.setattr(board, "BOARD_TABLES", {"rain_15min": board.BOARD_TABLES["rain_15min"]})
     reading = lambda station, time, *delivered: (station, time, "0", "0", "0", "0", "0", *delivered)
