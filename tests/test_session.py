@@ -52,3 +52,12 @@ def test_feeds_are_read_in_small_splits_unless_the_session_says_otherwise(own, e
     settings = {scan.SPLIT_CONF: own} if own else {}
     scan._bound_splits(SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__)))
     assert settings[scan.SPLIT_CONF] == expected
+
+
+@pytest.mark.parametrize("own", [None, "64m"])
+def test_tasks_after_a_shuffle_are_bounded_unless_the_session_says_otherwise(own):
+    size, number = scan.SHUFFLE_BOUNDS
+    settings = {size: own} if own else {}
+    scan._bound_splits(SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__)))
+    assert settings[size] == (own or "8m")
+    assert int(settings[number]) == 1000
